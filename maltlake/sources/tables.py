@@ -24,6 +24,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table. A missing path raises ``FileNotFoundError``."""
+    Storage(spark, path).require(path)
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read an input table.
 

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Container, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from maltlake.storage import Storage
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -30,6 +39,14 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> dict:
+    """Apply a column function to some values, and return each value with its result."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return dict(rows.select("value", function(F.col("value"))).collect())
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Return rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -56,6 +73,25 @@ def staging_folders(root: Path | str) -> list[Path]:
     return list(Path(root).rglob("_staging-*"))
 
 
+@contextmanager
+def failing_calls(owner: object, name: str, numbers: Container[int]) -> Iterator[None]:
+    """Make the calls of a function that have the given ``numbers``, from 1, raise an OSError."""
+    original, calls = getattr(owner, name), count(1)
+
+    def unreliable(*arguments: object, **keywords: object) -> object:
+        if next(calls) in numbers:
+            raise OSError(f"{name} refused")
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, unreliable):
+        yield
+
+
+def failing_moves(numbers: Container[int]) -> AbstractContextManager[None]:
+    """Make some renames fail. Failing all from some point on is what a killed process leaves."""
+    return failing_calls(Storage, "move", numbers)
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, str(f.type).partition("[")[0].removeprefix("large_")) for f in table.schema]
 
