@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.changes.latest import effective_changes, without_deletes
+from maltlake.errors import EmptyTableError
 from maltlake.functions.folders import folder_name
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
@@ -17,6 +18,8 @@ from maltlake.sources.tables import read_partitioned
 
 log = logging.getLogger(__name__)
 
+_FEED_COLUMNS = ("change_id", "op", "published_at", "merged_into")
+
 
 def merge_changes(changes: DataFrame, silver: str, dimensions: Dimensions = BREWERIES) -> list[str]:
     """Apply inserts, updates and deletes to silver, and return the locations rewritten.
@@ -27,7 +30,7 @@ def merge_changes(changes: DataFrame, silver: str, dimensions: Dimensions = BREW
     """
     spark, key = changes.sparkSession, dimensions.location
     with staged(spark, silver) as draft:
-        listings = read_partitioned(spark, silver)
+        listings = _stored_listings(silver, changes)
         effective = effective_changes(listings, changes, [key])
         shared_columns = [name for name in listings.columns if name in changes.columns]
         added = curate(without_deletes(effective).select(*shared_columns), dimensions)
@@ -41,3 +44,11 @@ def merge_changes(changes: DataFrame, silver: str, dimensions: Dimensions = BREW
             draft.replace_folders(drop=[folder_name(key, location) for location in locations])
     log.info("Merged changes into %d folders of %s", len(locations), silver)
     return locations
+
+
+def _stored_listings(silver: str, changes: DataFrame) -> DataFrame:
+    """Read silver. Once deletes have taken all its files, its columns are those of the changes."""
+    try:
+        return read_partitioned(changes.sparkSession, silver)
+    except EmptyTableError:
+        return changes.drop(*_FEED_COLUMNS).limit(0)

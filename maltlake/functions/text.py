@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 UNKNOWN_KEY = "Unknown"
 MAX_KEY_LENGTH = 255
 
-# Characters that common file systems forbid in a name, and the ASCII control characters.
-_UNSAFE = r'/\\:*?"<>|'
+# Characters that common file systems forbid in a name.
+_UNSAFE = '/\\:*?"<>|'
+# Unicode's white space and the four ASCII separators: what Python's str.strip drops.
+_STRIPPED = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
+# Parts of regular expressions: the ASCII control characters, and Unicode's white space.
 _CONTROL = r"\x00-\x1f\x7f"
-# Unicode's White_Space property, and the four separators that Python's str.strip adds to it.
-_WHITE_SPACE = r"\p{Z}\x09-\x0d\x85"
-_STRIPPED = _WHITE_SPACE + r"\x1c-\x1f"
+_WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
 def trim_spaces(text: Column) -> Column:
@@ -23,7 +24,7 @@ def trim_spaces(text: Column) -> Column:
 
 def replace_unsafe(text: Column) -> Column:
     """Turn each character that a path cannot hold into an underscore."""
-    return F.regexp_replace(text, f"[{_UNSAFE}]", "_")
+    return F.translate(text, _UNSAFE, "_" * len(_UNSAFE))
 
 
 def drop_controls(text: Column) -> Column:
@@ -38,9 +39,7 @@ def collapse_underscores(text: Column) -> Column:
 
 def strip_white_space(value: Column) -> Column:
     """Convert to text and drop Unicode white space from both ends. Zero-width spaces stay."""
-    space = f"[{_STRIPPED}]"
-    # The look-behind keeps the search linear in texts with long inner runs of spaces.
-    return F.regexp_replace(value.cast("string"), rf"\A{space}++|(?<!{space}){space}++\z", "")
+    return F.btrim(value.cast("string"), F.lit(_STRIPPED))
 
 
 def truncate(text: Column, limit: int = MAX_KEY_LENGTH) -> Column:
@@ -76,7 +75,11 @@ def partition_key(value: Column, default: str = UNKNOWN_KEY, limit: int = MAX_KE
     """
     text = value.cast("string")
     safe = collapse_underscores(drop_controls(replace_unsafe(text)))
-    cleaned = default_if_empty(truncate(strip_white_space(safe), limit), default)
-    # Most values need no change, and one match costs a third of what four replacements do.
-    is_plain = text.rlike(rf"\A(?! )[\p{{L}}0-9 .'-]{{1,{limit}}}+(?<! )\z")
-    return F.when(is_plain, text).otherwise(cleaned)
+    # Most values need no change, and one match costs a quarter of what the rules do.
+    is_plain = text.rlike(rf"\A(?! )[\p{{L}}0-9 .&'-]{{1,{limit}}}+(?<! )\z")
+    is_visible = text.rlike(f"[^{_CONTROL}{_WHITE_SPACE}]")
+    return (
+        F.when(is_plain, text)
+        .when(is_visible, truncate(strip_white_space(safe), limit))
+        .otherwise(default)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from enum import StrEnum
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from maltlake.errors import UnreadableJsonError
-from maltlake.session import settings
+from maltlake.session import scratch_path, settings
+from maltlake.sources.records import envelope, explode_records, with_record_count
+from maltlake.sources.tables import read_parquet
 from maltlake.storage import Storage
 
 _NO_RECORD = "A bronze line holds no readable record"
+_NO_ARRAY = "Not a whole JSON array of objects: "
 _PARSE_FAILURES = ("MALFORMED_RECORD_IN_PARSING", "INVALID_JSON_RECORD_TYPE", _NO_RECORD)
 
 
@@ -45,12 +49,10 @@ def read_json(
     """
     Storage(spark, path).require(path)
     with explaining_json_errors(path):
-        if layout == JsonLayout.ENVELOPES:
-            return _read_enveloped(spark, path, schema, text_columns)
-        options = {"mode": "FAILFAST", "multiLine": layout == JsonLayout.ARRAYS}
-        if schema is None:
-            schema = _as_text(spark.read.json(path, **options).schema, text_columns)
-        return spark.read.json(path, schema, **options)
+        if layout == JsonLayout.LINES:
+            return _read_lines(spark, path, schema, text_columns)
+        envelopes = _unpack(spark, path) if layout == JsonLayout.ARRAYS else path
+        return _read_envelopes(spark, envelopes, schema, text_columns)
 
 
 def read_payloads(spark: SparkSession, path: str, origin: str) -> DataFrame:
@@ -66,9 +68,9 @@ def read_whole_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     ``path`` holds the files themselves, whose ids are their URIs, or with ``packed`` a Parquet
     table of those two columns, which is how very many small files are best kept.
     """
-    Storage(spark, path).require(path)
     if packed:
-        return spark.read.parquet(path).select("file_id", "content")
+        return read_parquet(spark, path, spread=True).select("file_id", "content")
+    Storage(spark, path).require(path)
     files = spark.read.text(path, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), files.value.alias("content"))
 
@@ -79,14 +81,41 @@ def explaining_json_errors(path: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
+        if unfit_file := re.search(rf"{_NO_ARRAY}\S+", str(error)):
+            raise UnreadableJsonError(unfit_file.group()) from error
         if any(sign in str(error) for sign in _PARSE_FAILURES):
             raise UnreadableJsonError(f"{path} holds JSON that cannot be read") from error
         raise
 
 
-def _read_enveloped(
+def _unpack(spark: SparkSession, path: str) -> str:
+    """Rewrite array files as enveloped lines in the shared folder, and return their path.
+
+    Spark's multi-line reader ignores whatever follows a file's first value, and gives each file
+    to one task in every pass. Here a file is checked to its end and is read whole only once.
+    """
+    files = with_record_count(read_whole_files(spark, path), "content")
+    failure = F.raise_error(F.concat(F.lit(_NO_ARRAY), "file_id"))
+    content = F.when(F.col("records").isNull(), failure).otherwise(F.col("content"))
+    records = explode_records(files.withColumn("content", content), "content", keep=[])
+    lines = scratch_path(spark, "lines")
+    records.select(envelope(["pos"])).write.text(lines)
+    return lines
+
+
+def _read_lines(
     spark: SparkSession, path: str, schema: StructType | None, text_columns: Collection[str]
 ) -> DataFrame:
+    mode = _parse_mode(schema)
+    if schema is None:
+        schema = _as_text(spark.read.json(path, mode="FAILFAST").schema, text_columns)
+    return spark.read.json(path, schema, mode=mode)
+
+
+def _read_envelopes(
+    spark: SparkSession, path: str, schema: StructType | None, text_columns: Collection[str]
+) -> DataFrame:
+    mode = _parse_mode(schema)
     with settings(spark, {"spark.sql.caseSensitive": True}):
         if schema is None:
             found = spark.read.json(path, mode="FAILFAST").schema
@@ -94,14 +123,23 @@ def _read_enveloped(
             schema = _as_text(inferred, text_columns)
         if not schema.fields:
             return spark.read.text(path).select()
-        # Inference takes "" in a numeric field for null, and only the lenient mode reads it so.
-        lines = spark.read.json(path, StructType().add("record", schema), mode="PERMISSIVE")
+        lines = spark.read.json(path, StructType().add("record", schema), mode=mode)
         record = F.when(lines.record.isNull(), F.raise_error(_NO_RECORD)).otherwise(lines.record)
         return lines.select(record.cast(_distinct_names(schema)).alias("record")).select("record.*")
 
 
+def _parse_mode(given_schema: StructType | None) -> str:
+    """Be strict, unless inference has already found every line readable.
+
+    Inference takes ``""`` in a numeric field for null, and only the lenient mode reads it so.
+    """
+    return "PERMISSIVE" if given_schema is None else "FAILFAST"
+
+
 def _as_text(schema: StructType, columns: Collection[str]) -> StructType:
-    return StructType([StructField(f.name, StringType()) if f.name in columns else f for f in schema])
+    return StructType(
+        [StructField(f.name, StringType()) if f.name in columns else f for f in schema]
+    )
 
 
 def _distinct_names(data_type: DataType) -> DataType:
@@ -120,4 +158,6 @@ def _distinct_names(data_type: DataType) -> DataType:
             name += "_"
         taken.add(name.lower())
         renamed[original] = name
-    return StructType([StructField(renamed[f.name], _distinct_names(f.dataType)) for f in data_type])
+    return StructType(
+        [StructField(renamed[f.name], _distinct_names(f.dataType)) for f in data_type]
+    )

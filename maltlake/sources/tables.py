@@ -24,28 +24,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table. A missing path raises ``FileNotFoundError``."""
-    Storage(spark, path).require(path)
-    return spark.read.parquet(path)
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table.
+def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+    """Read a Parquet table. A missing path raises ``FileNotFoundError``.
 
     One task reads a whole row group, so a table of few row groups leaves most cores idle. Ask for
     ``spread`` before costly per-row work: such a table is then dealt out over all cores, and a
     larger one is left as it is.
     """
-    path = table_path(folder, name)
-    table = spark.read.parquet(path)
-    if spread:
-        slots = task_slots(spark)
-        if _MIN_SPREAD_BYTES < Storage(spark, path).size(path) < _ROW_GROUP_BYTES * slots // 2:
-            return table.repartition(slots)
+    storage = Storage(spark, path)
+    storage.require(path)
+    table, slots = spark.read.parquet(path), task_slots(spark)
+    if spread and _MIN_SPREAD_BYTES < storage.size(path) < _ROW_GROUP_BYTES * slots // 2:
+        # Dealing rows by their stored place is repeatable without the sort that round robin needs.
+        return table.repartition(slots, "_metadata.row_index")
     return table
 
 
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of the input tables in a folder, as :func:`read_parquet` does."""
+    return read_parquet(spark, table_path(folder, name), spread)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:

@@ -48,8 +48,8 @@ def evaluate(
 
 
 def bag(rows: DataFrame | list[tuple]) -> Counter:
-    """Return rows as a multiset of tuples."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    """Return rows as a multiset of tuples. Arrays become tuples too."""
+    return Counter(map(_frozen, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
 def final_plan(df: DataFrame) -> str:
@@ -92,6 +92,10 @@ def failing_moves(numbers: Container[int]) -> AbstractContextManager[None]:
     return failing_calls(Storage, "move", numbers)
 
 
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list | tuple) else value
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, str(f.type).partition("[")[0].removeprefix("large_")) for f in table.schema]
 
