@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.changes.latest import DELETE
-from maltlake.operators.groups import latest_per_key
 from maltlake.operators.ordered import MAX_WINDOW_ROWS, order_groups
 from maltlake.sources.records import LISTING_FIELDS
 
@@ -29,9 +28,8 @@ def listing_versions(
         "change_id",
         F.when(F.col("op") != DELETE, F.struct(*fields)).alias("content"),
     )
-    one_per_instant = latest_per_key(edits, ["id", "updated_at"], ["change_id"])
     periods = (
-        order_groups(one_per_instant, ["id"], ["updated_at"], max_rows)
+        order_groups(edits, ["id"], ["updated_at"], max_rows, tie_break=["change_id"])
         .with_previous("content_before", content)
         .where(~content.eqNullSafe(F.col("content_before")))
         .with_next("valid_to", F.col("updated_at"))

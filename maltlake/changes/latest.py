@@ -49,10 +49,12 @@ def effective_changes(listings: DataFrame, changes: DataFrame, groups: Sequence[
     columns, with its number of ``rows``. It is counted before it is collected, so it has at most
     one entry per folder or gold group however often an id repeats.
     """
-    touched = listings.join(changes.select("id").distinct(), "id", "semi")
+    # Catalyst moves the join below the count only if the changed ids are few enough to broadcast.
+    # Otherwise the count comes first, so the rows of a hot id never meet in one task.
     held = (
-        touched.groupBy("id", *groups)
+        listings.groupBy("id", *groups)
         .agg(F.count("*").alias("rows"), F.max("updated_at").alias("stored_at"))
+        .join(changes.select("id").distinct(), "id", "semi")
         .groupBy("id")
         .agg(
             F.max("stored_at").alias("stored_at"),

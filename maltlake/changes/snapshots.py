@@ -7,24 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.operators.calendar import pair_with_previous, with_calendar
+from maltlake.operators.calendar import calendar_of, pair_with_previous
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.sources.records import LISTING_FIELDS
 
+# A block of this many steps from one date to the next spans 63 dates, one for each bit of a mask.
+_STEPS_PER_BLOCK = 62
+
 
 def diff_snapshots(snapshots: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
     """Give the ids that were added, removed or changed on each date since the date before.
 
-    An id's content is its set of distinct ``fields``. The sets are compared value by value and
-    never collected or hashed, so the answer is exact for an id with any number of rows.
+    An id's content is its set of distinct ``fields``. Each such value is reduced to a bit mask of
+    the dates that have it, and the content differs wherever two neighbouring bits of any of the
+    id's masks do. Values are shuffled once and are never collected or hashed, so the answer is
+    exact for an id with any number of rows.
     """
-    was, now = F.col("before") > 0, F.col("after") > 0
-    kind = F.when(~F.bool_or(was), "added").when(~F.bool_or(now), "removed").otherwise("changed")
+    calendar, step = calendar_of(snapshots, "snapshot_date"), F.col("step")
+    # The date between two blocks is the last of one and the first of the other.
+    blocks = F.expr(f"sequence((date_index - 1) div {_STEPS_PER_BLOCK}, block_of_date)")
+    values = (
+        snapshots.join(calendar, "snapshot_date")
+        .withColumn("block_of_date", F.expr(f"date_index div {_STEPS_PER_BLOCK}"))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("block_start", F.col("block") * _STEPS_PER_BLOCK)
+        .groupBy("id", "block_start", *fields)
+        .agg(F.expr("bit_or(shiftleft(1L, int(date_index - block_start))) AS dates"))
+    )
+    listings = values.groupBy("id", "block_start").agg(
+        F.bit_or("dates").alias("listed"), F.expr("bit_or(dates ^ shiftleft(dates, 1)) AS differs")
+    )
+    kind = (
+        F.when(F.bit_get("listed", step - 1) == 0, "added")
+        .when(F.bit_get("listed", step) == 0, "removed")
+        .otherwise("changed")
+    )
     return (
-        pair_with_previous(snapshots, "snapshot_date", ["id", *fields], F.lit(1))
-        .groupBy("snapshot_date", "id", "previous_date")
-        .agg(F.when(F.bool_or(was != now), kind).alias("change_kind"))
-        .where(F.col("change_kind").isNotNull())
+        listings.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS_PER_BLOCK))))
+        .where(F.bit_get("differs", step) == 1)
+        .withColumn("date_index", F.col("block_start") + step)
+        .join(calendar, "date_index")
+        .select("snapshot_date", "id", "previous_date", kind.alias("change_kind"))
     )
 
 
@@ -48,7 +71,7 @@ def lifespans(snapshots: DataFrame) -> DataFrame:
     A listing that comes back was missed by a scan; one that is not ``still_listed`` may have left.
     Each id collects at most one entry per snapshot date.
     """
-    dated = with_calendar(snapshots.select("id", "snapshot_date"), "snapshot_date")
+    dated = snapshots.join(calendar_of(snapshots, "snapshot_date"), "snapshot_date")
     listings = dated.groupBy("id").agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),

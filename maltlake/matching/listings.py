@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from maltlake.changes.latest import DELETE, deciding_changes
 from maltlake.operators.components import MAX_REMAINING_EDGES, connected_components
-from maltlake.operators.groups import with_group_totals
 from maltlake.operators.pointers import follow_pointers
+from maltlake.operators.reuse import broadcast_if_small, store
 
 _MIN_PHONE_DIGITS = 7
 
 
 def resolve_merges(changes: DataFrame) -> DataFrame:
     """Give each merged id the ``final_id`` that it now stands for, unless its merges loop."""
-    deciding = deciding_changes(changes.select("id", "updated_at", "change_id", "op", "merged_into"))
-    merges = deciding.where((F.col("op") == DELETE) & F.col("merged_into").isNotNull())
+    narrow = changes.select("id", "updated_at", "change_id", "op", "merged_into")
+    is_merge = (F.col("op") == DELETE) & F.col("merged_into").isNotNull()
+    merges = deciding_changes(narrow).where(is_merge)
     resolved = follow_pointers(merges.select("id", "merged_into").toDF("node", "target"))
     return resolved.withColumnsRenamed({"node": "id", "target": "final_id"})
 
@@ -29,7 +30,8 @@ def phone_key(phone: Column) -> Column:
 
 def site_key(url: Column) -> Column:
     """Drop a site's case, scheme, ``www.`` and final slashes. Without a dot it gives null."""
-    site = F.rtrim(F.regexp_replace(F.trim(F.lower(url)), r"\A(https?://)?(www\.)?", ""), F.lit("/"))
+    address = F.regexp_replace(F.trim(F.lower(url)), r"\A(https?://)?(www\.)?", "")
+    site = F.rtrim(address, F.lit("/"))
     return F.when(site.contains("."), site)
 
 
@@ -41,16 +43,11 @@ def link_groups(listings: DataFrame, max_remaining_edges: int = MAX_REMAINING_ED
     cannot be confused, since only the latter hold a dot.
     """
     keys = F.array(phone_key(F.col("phone")), site_key(F.col("website_url")))
-    contacts = listings.select("id", F.explode(keys).alias("contact")).dropna().distinct()
-    links = with_group_totals(
-        contacts,
-        "contact",
-        member="id",
-        having=F.col("holders") > 1,
-        holders=F.count("*"),
-        least_id=F.min("id"),
-    )
-    groups = connected_components(links.select("id", "least_id").toDF("a", "b"), max_remaining_edges)
+    contacts = store(listings.select("id", F.explode(keys).alias("contact")).dropna())
+    holders = contacts.groupBy("contact").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    shared = holders.where(F.col("least") < F.col("most")).drop("most")
+    links = contacts.join(broadcast_if_small(shared), "contact").select("id", "least")
+    groups = connected_components(links.toDF("a", "b"), max_remaining_edges)
     ids = listings.select("id").distinct()
     return ids.join(groups, F.col("id") == F.col("node"), "left").select(
         "id",

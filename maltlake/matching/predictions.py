@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.operators.classifier import Predictions, classify, hold_out
+from maltlake.operators.classifier import Predictions, classify, hold_out, label_list
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,9 @@ def predict_states(listings: DataFrame, states: DataFrame) -> Predictions:
         "country": F.lower(F.trim("country")),
         "cell": F.when(is_plausible, F.concat_ws(",", F.floor(lat), F.floor(lon))),
     }
-    tokens = (F.concat(F.lit(f"{name}:"), F.nullif(clue, F.lit(""))) for name, clue in clues.items())
+    tokens = (
+        F.concat(F.lit(f"{name}:"), F.nullif(clue, F.lit(""))) for name, clue in clues.items()
+    )
     return _predict(
         listings,
         "state",
@@ -62,10 +64,9 @@ def _predict(
     keep: list[str],
     smoothing: float,
 ) -> Predictions:
-    labels = valid_values.toDF("label").distinct()
-    labelled = listings.join(labels, F.col(target) == F.col("label"), "left").select(
-        "id", *keep, "label", hold_out(listings).alias("held_out"), tokens.alias("tokens")
-    )
+    label = F.when(F.col(target).isin(label_list(valid_values)), F.col(target))
+    derived = {"label": label, "held_out": hold_out(listings), "tokens": tokens}
+    labelled = listings.withColumns(derived).select("id", *keep, *derived)
     predictions = classify(labelled, smoothing)
     log.info("Accuracy of %s on the held-out rows: %s", target, predictions.accuracy)
     return predictions

@@ -17,6 +17,9 @@ from maltlake.monitoring.source import (
     health_by_hour,
     sketch_changed_ids,
 )
+from maltlake.plans.journal import read_run_log
+from maltlake.plans.lake import Lake
+from maltlake.plans.refresh import refresh, snapshot_rows
 from maltlake.session import scratch_path
 from maltlake.sinks.tables import publish_table
 from maltlake.sources.tables import read_table
@@ -54,6 +57,18 @@ def approx_weekly_changed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return estimate_changed_ids(publish_table(sketches, scratch_path(spark, "changed-ids")))
 
 
+def refresh_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the daily job logs about its own stages when it refreshes a lake from the snapshot."""
+    lake = Lake.scratch(spark)
+    refresh(spark, lake, snapshot_rows(read_table(spark, sf_dir, "breweries", spread=True)))
+    return read_run_log(spark, lake.runs).select("task", "try_number", "status", "record_count")
+
+
+UNDISTURBED_RUN_SQL = """
+SELECT unnest(['ingest_bronze', 'transform_silver', 'aggregate_gold']) AS task, 1 AS try_number,
+       'success' AS status, (SELECT count(*) FROM breweries) AS record_count"""
+
+
 def task_run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The run time, records and error rate of each stage on each day, across all feeds."""
     return stage_metrics(read_table(spark, sf_dir, "task_runs"))

@@ -17,12 +17,12 @@ def latest_dates(df: DataFrame, date_column: str, count: int) -> list[date]:
     return [row[0] for row in dates.orderBy(F.desc(date_column)).take(count)]
 
 
-def with_calendar(df: DataFrame, date_column: str) -> DataFrame:
-    """Add the place of each row's date among the table's dates.
+def calendar_of(df: DataFrame, date_column: str) -> DataFrame:
+    """List a table's dates, ready to be joined.
 
-    The new columns are ``date_index``, from 0, and the nearest ``previous_date`` and ``next_date``
-    that have rows. The calendar has at most one row per day, however large the table is, which
-    bounds both the collected set and the broadcast.
+    Each has its ``date_index``, from 0, and the nearest ``previous_date`` and ``next_date`` that
+    have rows. The calendar has at most one row per day, however large the table is, which bounds
+    both the collected set and the broadcast.
     """
     dates = F.col("dates")
 
@@ -35,8 +35,7 @@ def with_calendar(df: DataFrame, date_column: str) -> DataFrame:
         )
 
     all_dates = df.agg(F.sort_array(F.collect_set(date_column)).alias("dates"))
-    calendar = all_dates.select(F.inline(F.transform(dates, describe)))
-    return df.join(F.broadcast(calendar), date_column)
+    return F.broadcast(all_dates.select(F.inline(F.transform(dates, describe))))
 
 
 def pair_with_previous(
@@ -60,6 +59,7 @@ def pair_with_previous(
 
     as_newer = side(F.col("previous_date"), day, zero, amount)
     as_older = side(day, F.col("next_date"), amount, zero)
-    sides = with_calendar(df, date_column).select(*keys, F.inline(F.array(as_newer, as_older)))
+    dated = df.join(calendar_of(df, date_column), date_column)
+    sides = dated.select(*keys, F.inline(F.array(as_newer, as_older)))
     pair = [date_column, "previous_date"]
     return sum_by(sides.dropna(subset=pair), [*pair, *keys], "before", "after")

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.errors import DataError
-from maltlake.operators.reuse import measure_and_store
 
 MAX_LABELS = 4_096
 
@@ -48,6 +47,14 @@ def hold_out(df: DataFrame, share: float = 0.2) -> Column:
     return bucket <= sizes[last][0]
 
 
+def label_list(values: DataFrame) -> list[str]:
+    """Return the sorted, distinct values of a one-column table, unless there are too many."""
+    labels = sorted(row[0] for row in values.dropna().distinct().take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise DataError(f"Cannot learn more than {MAX_LABELS} different labels")
+    return labels
+
+
 def classify(df: DataFrame, smoothing: float) -> Predictions:
     """Learn ``label`` from ``tokens`` on the labelled rows that are not ``held_out``.
 
@@ -56,11 +63,7 @@ def classify(df: DataFrame, smoothing: float) -> Predictions:
     """
     label = F.col("label")
     is_example = label.isNotNull() & ~F.col("held_out")
-    found = df.where(is_example).select(label).distinct().orderBy(label).take(MAX_LABELS + 1)
-    labels = [row.label for row in found]
-    if len(labels) > MAX_LABELS:
-        raise DataError(f"Cannot learn more than {MAX_LABELS} different labels")
-
+    labels = label_list(df.where(is_example).select(label))
     if labels:
         scored = _fit_and_score(df, is_example, labels, smoothing)
     else:
@@ -68,12 +71,14 @@ def classify(df: DataFrame, smoothing: float) -> Predictions:
         scored = df.withColumns(
             {"predicted": unknown.cast("string"), "confidence": unknown.cast("double")}
         )
-    is_right = F.when(F.col("held_out"), F.col("predicted") == label)
-    rows, measured = measure_and_store(scored.drop("tokens"), accuracy=F.avg(is_right.cast("int")))
-    return Predictions(rows, measured["accuracy"])
+    tested = scored.where(F.col("held_out") & label.isNotNull())
+    accuracy = tested.agg(F.avg((F.col("predicted") == label).cast("int"))).first()[0]
+    return Predictions(scored.drop("tokens"), accuracy)
 
 
-def _fit_and_score(df: DataFrame, is_example: Column, labels: list[str], smoothing: float) -> DataFrame:
+def _fit_and_score(
+    df: DataFrame, is_example: Column, labels: list[str], smoothing: float
+) -> DataFrame:
     names = F.lit(labels)
     features = min(max(_MODEL_WEIGHTS // len(labels), _MIN_FEATURES), _MAX_FEATURES)
     # Binary features keep every sum a whole number, so the model does not depend on task order.
@@ -83,7 +88,10 @@ def _fit_and_score(df: DataFrame, is_example: Column, labels: list[str], smoothi
         "label_index", F.array_position(names, F.col("label")) - 1
     )
     model = NaiveBayes(labelCol="label_index", smoothing=smoothing).fit(examples)
-    return model.transform(hashed).select(
+    # Asked for apart, the probabilities of all labels are computed only if confidence is read.
+    model.setRawPredictionCol("")
+    predicted = model.transform(hashed, {model.probabilityCol: ""})
+    return model.transform(predicted, {model.predictionCol: ""}).select(
         *df.columns,
         F.get(names, F.col("prediction").cast("int")).alias("predicted"),
         F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),

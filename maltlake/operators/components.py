@@ -51,8 +51,11 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Return ``(node, leader)``, where the leader has the least hash around the node."""
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    """Return ``(node, leader)``, where the leader has the least hash around the node.
+
+    The first pass ranks by the ids themselves, which folds a star around its least id at once.
+    """
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),

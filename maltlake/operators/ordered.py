@@ -14,7 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from maltlake.operators.reuse import broadcast_if_small, store
+from maltlake.operators.counts import count_by, groups_above
+from maltlake.operators.groups import latest_per_key
+from maltlake.operators.reuse import broadcast_if_small, measure_and_store, store
 
 MAX_WINDOW_ROWS = 250_000
 
@@ -106,7 +108,7 @@ class OrderedRows:
             rows = Window.partitionBy(*place).orderBy(*self.order)
             slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
             edges = df.groupBy(*place).agg(edge.alias(_EDGE))
-            carries = edges.select(*place, carried(slices).alias(_CARRIED))
+            carries = broadcast_if_small(edges.select(*place, carried(slices).alias(_CARRIED)))
             joined = _join_null_safe(df.withColumn(_LOCAL, local(rows)), carries, place, "inner")
             value = combine(F.col(_LOCAL), F.col(_CARRIED))
             return joined.withColumn(name, value).drop(_LOCAL, _CARRIED)
@@ -122,20 +124,36 @@ class OrderedRows:
 
 
 def order_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int = MAX_WINDOW_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    max_rows: int = MAX_WINDOW_ROWS,
+    tie_break: Sequence[str] = (),
 ) -> OrderedRows:
-    """Order each group of ``keys``, after one narrow pass that looks for oversized groups."""
-    oversized = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows)
-    oversized_rows = oversized.agg(F.sum("_rows")).first()[0]
-    if not oversized_rows:
-        return OrderedRows(keys, order, whole=df, sliced=None)
+    """Order each group of ``keys``, after one narrow pass that looks for oversized groups.
+
+    If rows of a group can tie in ``order``, only the one with the greatest ``tie_break`` is kept.
+    """
+
+    def without_ties(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*keys, *order], tie_break) if tie_break else rows
+
+    def whole(rows: DataFrame) -> DataFrame:
+        # One shuffle on the keys then serves both the choice among ties and the windows.
+        return without_ties(rows.repartition(*keys))
+
+    oversized, measured = measure_and_store(
+        groups_above(count_by(df, keys, "_rows"), "_rows", max_rows), total=F.sum("_rows")
+    )
+    if not measured["rows"]:
+        return OrderedRows(keys, order, whole=whole(df), sliced=None)
     hot_keys = broadcast_if_small(oversized.select(*keys))
-    hot_rows = _join_null_safe(df, hot_keys, keys, "left_semi")
+    hot_rows = without_ties(_join_null_safe(df, hot_keys, keys, "left_semi"))
     return OrderedRows(
         keys,
         order,
-        whole=_join_null_safe(df, hot_keys, keys, "left_anti"),
-        sliced=_slice(hot_rows, [*keys, *order], math.ceil(oversized_rows / max_rows)),
+        whole=whole(_join_null_safe(df, hot_keys, keys, "left_anti")),
+        sliced=_slice(hot_rows, [*keys, *order], math.ceil(measured["total"] / max_rows)),
     )
 
 

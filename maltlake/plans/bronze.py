@@ -23,6 +23,9 @@ from maltlake.storage import Storage
 
 log = logging.getLogger(__name__)
 
+# The columns that say where a landed record came from.
+SCAN_ORIGIN = "scan_id bigint, page int, pos int"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -86,7 +89,7 @@ def land_feeds(feeds: DataFrame, bronze: str, fetcher: Fetcher = DEFAULT_FETCHER
 
 def read_landed_scans(spark: SparkSession, bronze: str) -> DataFrame:
     """Read what :func:`land_scans` stored, as ``scan_id, page, pos, payload``."""
-    return read_payloads(spark, bronze, "scan_id bigint, page int, pos int").drop("load")
+    return read_payloads(spark, bronze, SCAN_ORIGIN).drop("load")
 
 
 def read_scan_log(spark: SparkSession, bronze: str) -> DataFrame:

@@ -7,8 +7,10 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from maltlake.functions.instants import utc_date
 from maltlake.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -17,6 +19,8 @@ INGEST, TRANSFORM, AGGREGATE = STAGES = ("ingest_bronze", "transform_silver", "a
 STAGE_RETRIES = 1
 SUCCESS, FAILED = "success", "failed"
 
+_ENTRY = "task string, started_at timestamp, ended_at timestamp, status string, record_count bigint"
+
 
 class RunJournal:
     """The tries of one run, as one small JSON file each in ``folder``."""
@@ -61,5 +65,28 @@ class RunJournal:
         return entry["record_count"]
 
 
+def read_run_log(spark: SparkSession, runs: str, feed_id: int = 0) -> DataFrame:
+    """Read the journals of all a lake's runs as the log of tries that ``monitoring.runs`` takes.
+
+    A run is dated by the UTC day on which it began, and the tries of one date are numbered
+    together. Give each lake its own ``feed_id`` to report on several at once.
+    """
+    Storage(spark, runs).require(runs)
+    entries = spark.read.json(runs, f"{_ENTRY}, error string", recursiveFileLookup=True)
+    run_folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    in_order = Window.partitionBy("run_date", "task").orderBy("started_at")
+    return (
+        entries.withColumn("run", run_folder)
+        .withColumn("run_date", utc_date(F.min("started_at").over(Window.partitionBy("run"))))
+        .select(
+            F.xxhash64("run", "task", "started_at").alias("task_run_id"),
+            F.lit(feed_id).cast("bigint").alias("feed_id"),
+            "run_date",
+            F.row_number().over(in_order).alias("try_number"),
+            *entries.columns,
+        )
+    )
+
+
 def _now() -> str:
     return datetime.now(UTC).isoformat()

@@ -45,23 +45,29 @@ def rejected_lines(sorted_lines: DataFrame) -> DataFrame:
     return sorted_lines.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
 
 
-def curate_lines(lines: DataFrame, silver: str, quarantine: str) -> dict[str, int]:
-    """Replace silver and the quarantine, and return the number of lines per outcome.
-
-    Lines are parsed once, and both tables are written in full before either is switched.
-    """
-    spark = lines.sparkSession
+def write_sorted_lines(lines: DataFrame, silver: str, quarantine: str) -> dict[str, int]:
+    """Parse the lines once, fill two new paths and return the number of lines per outcome."""
     reasons = {name: F.count_if(F.col("reason") == name) for name in (MALFORMED, LONG_STATE)}
     sorted_lines = sort_lines(lines).persist(StorageLevel.DISK_ONLY)
     try:
-        with staged(spark, silver) as kept, staged(spark, quarantine) as set_aside:
-            accepted = write_partitioned(accepted_lines(sorted_lines), kept.path, "state")
-            rejected = rejected_lines(sorted_lines).hint("rebalance")
-            counts = write_parquet(rejected, set_aside.path, **reasons)
-            set_aside.replace_table()
-            kept.replace_table()
+        accepted = write_partitioned(accepted_lines(sorted_lines), silver, "state")
+        rejected = rejected_lines(sorted_lines).hint("rebalance")
+        counts = write_parquet(rejected, quarantine, **reasons)
     finally:
         sorted_lines.unpersist()
     outcomes = {ACCEPTED: accepted} | {name: counts[name] for name in reasons}
     log.info("Lines per outcome: %s", outcomes)
     return outcomes
+
+
+def curate_lines(lines: DataFrame, silver: str, quarantine: str) -> dict[str, int]:
+    """Replace silver and the quarantine, and return the number of lines per outcome.
+
+    Both tables are written in full before either is switched.
+    """
+    spark = lines.sparkSession
+    with staged(spark, silver) as kept, staged(spark, quarantine) as set_aside:
+        outcomes = write_sorted_lines(lines, kept.path, set_aside.path)
+        set_aside.replace_table()
+        kept.replace_table()
+    return outcomes

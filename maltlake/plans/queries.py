@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.operators.calendar import latest_dates
-from maltlake.plans.bronze import land_scans, read_landed_scans, unpack_arrays
+from maltlake.plans.bronze import SCAN_ORIGIN, land_scans, unpack_arrays
 from maltlake.plans.gold import build_gold, read_gold
 from maltlake.plans.lake import Dimensions, Lake
 from maltlake.plans.quarantine import ACCEPTED, curate_lines
@@ -19,7 +19,7 @@ from maltlake.plans.refresh import (
 )
 from maltlake.plans.silver import build_silver, publish_silver
 from maltlake.sinks.tables import publish_json_rows
-from maltlake.sources.json_files import read_payloads
+from maltlake.sources.json_files import read_fields, read_payloads
 from maltlake.sources.records import LISTING_FIELDS, with_fields
 from maltlake.sources.tables import read_in_file_order, read_partitioned, read_table, table_path
 from maltlake.sql import (
@@ -42,8 +42,7 @@ def ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze layer after landing every recorded scan that completes."""
     bronze = Lake.scratch(spark).bronze
     land_scans(read_table(spark, sf_dir, "api_responses", spread=True), bronze)
-    records = with_fields(read_landed_scans(spark, bronze))
-    return records.select("scan_id", "page", "pos", "id", *LISTING_FIELDS)
+    return read_fields(spark, bronze, SCAN_ORIGIN)
 
 
 LANDED_RECORDS_SQL = f"""{SCAN_WALK}

@@ -15,6 +15,7 @@ from maltlake.operators.groups import top_per_group
 
 # A frequent-items sketch of this size is off by less than 0.04 percent of the rows.
 _TRACKED_VALUES = 10_000
+_TASKS_PER_MERGE = 1_000
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -65,15 +66,24 @@ def profile_text(df: DataFrame) -> DataFrame:
 def hot_values(df: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
     """Estimate which values hold at least ``share`` of the rows, in memory of a fixed size.
 
-    Every such value is returned, and none that holds less than half that share.
+    Every such value is returned, and none that holds less than half that share. Each task fills
+    one sketch per column. They are merged in two steps, so no task gets those of all the others.
     """
     most = math.ceil(2 / share) + 1
     tracked = max(_TRACKED_VALUES, 20 * most)
-    sketches = (
-        F.expr(f"approx_top_k(cast(`{name}` AS string), {most}, {tracked})").alias(name)
-        for name in columns
+
+    def per_column(aggregate: str) -> list[Column]:
+        return [F.expr(aggregate.format(f"`{name}`")).alias(name) for name in columns]
+
+    sketches = df.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).agg(
+        F.count("*").alias("_rows"),
+        *per_column(f"approx_top_k_accumulate(cast({{}} AS string), {tracked})"),
+    )
+    # The constant key gives an empty table no group, where there would be no sketch to read.
+    tops = sketches.groupBy(F.lit(True)).agg(
+        F.sum("_rows").alias("_rows"),
+        *per_column(f"approx_top_k_estimate(approx_top_k_combine({{}}, {tracked}), {most})"),
     )
-    tops = df.agg(F.count("*").alias("_rows"), *sketches)
     candidates = tops.unpivot("_rows", list(columns), "column_name", "top").select(
         "column_name", "_rows", F.inline("top").alias("hot_value", "approx_count")
     )

@@ -9,24 +9,26 @@ from pyspark.sql import functions as F
 
 from maltlake.functions.text import is_filled
 from maltlake.operators.counts import count_by, total_metrics
+from maltlake.quality.profiles import rows_where
 
 
-def check_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Test all rules in one scan. A row fails a rule whose condition is false or null."""
+def check_groups(groups: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Test rules on groups of like rows, each given with its ``row_count`` and least ``id``.
+
+    All rows of a group fail a rule whose condition is false or null for the group.
+    """
 
     def outcome(name: str, holds: Column) -> Column:
-        fails = ~F.coalesce(holds, F.lit(False))
-        return F.struct(*_outcome(name, F.count("*"), F.count_if(fails), fails))
+        fails, zero = ~F.coalesce(holds, F.lit(False)), F.lit(0)
+        return F.struct(
+            F.lit(name).alias("rule_name"),
+            F.coalesce(F.sum("row_count"), zero).alias("row_count"),
+            F.coalesce(rows_where(fails), zero).alias("failed_rows"),
+            F.min(F.when(fails, F.col("id"))).alias("example_id"),
+        )
 
     outcomes = F.array(*(outcome(name, holds) for name, holds in rules.items()))
-    return df.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
-
-
-def check_unique_ids(df: DataFrame) -> DataFrame:
-    """Fail every row whose id occurs more than once."""
-    copies, zero = F.col("row_count"), F.lit(0)
-    rows, failed = (F.coalesce(F.sum(n), zero) for n in (copies, F.when(copies > 1, copies)))
-    return count_by(df, ["id"]).agg(*_outcome("id_unique", rows, failed, copies > 1))
+    return groups.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
 def check_listings(
@@ -34,22 +36,30 @@ def check_listings(
 ) -> DataFrame:
     """Run the standard rules. One has ``passed`` if at most ``tolerated_percent`` of rows fail.
 
-    The two lists are joined without a hint, so Spark broadcasts them only if they measure small.
+    Rows are counted before the two lists are looked up, so no join sees a hot type or state.
     """
-    type_list = types.select("brewery_type").distinct().withColumn("type_listed", F.lit(True))
-    state_list = states.select(F.col("state_name").alias("state")).distinct()
-    marked = listings.join(type_list, "brewery_type", "left").join(
-        state_list.withColumn("state_listed", F.lit(True)), "state", "left"
-    )
     lat, lon = F.col("geo.lat"), F.col("geo.lon")
-    rules = {
-        "name_filled": is_filled(F.col("name")),
-        "type_listed": F.col("type_listed"),
-        "state_listed": F.col("state_listed"),
-        "geo_valid": (lat.isNull() & lon.isNull()) | (lat.between(-90, 90) & lon.between(-180, 180)),
+    is_on_earth = lat.between(-90, 90) & lon.between(-180, 180)
+    like_rows = listings.groupBy(
+        "brewery_type",
+        "state",
+        is_filled(F.col("name")).alias("name_filled"),
+        (is_on_earth | (lat.isNull() & lon.isNull())).alias("geo_valid"),
+    ).agg(F.count("*").alias("row_count"), F.min("id").alias("id"))
+    listed_types = types.select(F.col("brewery_type").alias("listed_type")).distinct()
+    listed_states = states.select(F.col("state_name").alias("listed_state")).distinct()
+    looked_up = like_rows.join(listed_types, F.expr("brewery_type = listed_type"), "left").join(
+        listed_states, F.expr("state = listed_state"), "left"
+    )
+    value_rules = {
+        "name_filled": F.col("name_filled"),
+        "type_listed": F.col("listed_type").isNotNull(),
+        "state_listed": F.col("listed_state").isNotNull(),
+        "geo_valid": F.col("geo_valid"),
     }
+    unique_ids = check_groups(count_by(listings, ["id"]), {"id_unique": F.col("row_count") == 1})
     passed = F.col("failed_rows") * 100 <= F.col("row_count") * tolerated_percent
-    return check_unique_ids(listings).union(check_rows(marked, rules)).withColumn("passed", passed)
+    return unique_ids.union(check_groups(looked_up, value_rules)).withColumn("passed", passed)
 
 
 def check_daily_totals(
@@ -79,12 +89,3 @@ def check_daily_totals(
         .withColumn("baseline", F.percentile(F.when(F.col("passed"), total), 0.5).over(recent))
         .withColumn("reasonable", F.abs(total - baseline) * 100 <= baseline * tolerated_percent)
     )
-
-
-def _outcome(name: str, rows: Column, failed_rows: Column, fails: Column) -> list[Column]:
-    return [
-        F.lit(name).alias("rule_name"),
-        rows.alias("row_count"),
-        failed_rows.alias("failed_rows"),
-        F.min(F.when(fails, F.col("id"))).alias("example_id"),
-    ]

@@ -92,14 +92,15 @@ class Draft:
     def replace_folders(self, drop: Iterable[str] = ()) -> None:
         """Swap in the draft's folders, and take out those in ``drop`` that the draft lacks.
 
-        The table's other folders are not touched.
+        The table's other folders are not touched. If it has no others, it is switched as a whole.
         """
         table = self._table
-        if not table.storage.exists(table.path):
+        names = {*table.storage.names(self.path), *drop}
+        if names.issuperset(table.storage.names(table.path)):
             self.replace_table()
             return
         moves = []
-        for name in sorted({*table.storage.names(self.path), *drop}):
+        for name in sorted(names):
             moves.append((f"{table.path}/{name}", f"{table.pending('folders')}/{name}"))
             moves.append((f"{self.path}/{name}", f"{table.path}/{name}"))
         table.switch(moves)

@@ -26,7 +26,7 @@ _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 _LONG_KEY = f"Partition key too long for a folder name of {MAX_FOLDER_BYTES} bytes: "
 # Opening a file per folder costs more than the rows of a small table do, so small shuffle
 # partitions are left apart instead of being merged into one task.
-KEEP_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_KEEP_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -78,7 +78,7 @@ def write_partitioned(df: DataFrame, path: str, key: str, append: bool = False)
     rows, observation = observed(_reject_long_keys(df, key).hint("rebalance", key))
     writer = rows.write.mode("append" if append else "errorifexists").partitionBy(key)
     try:
-        with settings(df.sparkSession, KEEP_TASKS_APART):
+        with settings(df.sparkSession, _KEEP_TASKS_APART):
             writer.parquet(path, compression=COMPRESSION)
     except (PySparkException, Py4JJavaError) as error:
         if long_key := re.search(f"{_LONG_KEY}.*", str(error)):

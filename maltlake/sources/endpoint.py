@@ -46,6 +46,7 @@ cloudpickle.register_pickle_by_value(paging)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAX_RETRY_AFTER = 6 * 3_600
+_RESPONSES_PER_BATCH = 64
 _LOG_SCHEMA = pa.schema(
     {
         "scan_id": pa.int64(),
@@ -166,10 +167,14 @@ def fetch_feeds(feeds: DataFrame, fetcher: Fetcher = DEFAULT_FETCHER) -> DataFra
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for feed in batch.to_pylist():
-                for entry in fetcher.walk_lane(feed["url"], feed["lane"]):
-                    yield pa.RecordBatch.from_pylist([feed | entry], _LOG_SCHEMA)
+        entries = (
+            feed | entry
+            for batch in batches
+            for feed in batch.to_pylist()
+            for entry in fetcher.walk_lane(feed["url"], feed["lane"])
+        )
+        while chunk := list(itertools.islice(entries, _RESPONSES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, _LOG_SCHEMA)
 
     lanes = feeds.select("scan_id", "url", F.explode(F.lit([*range(fetcher.lanes)])).alias("lane"))
     tasks = max(task_slots(feeds.sparkSession), fetcher.lanes)

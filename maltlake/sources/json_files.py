@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from enum import StrEnum
 
@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from maltlake.errors import UnreadableJsonError
+from maltlake.functions.json_text import integer_value
 from maltlake.session import scratch_path, settings
-from maltlake.sources.records import envelope, explode_records, with_record_count
+from maltlake.sources.records import (
+    LISTING_FIELDS,
+    envelope,
+    explode_records,
+    record_layout,
+    with_record_count,
+)
 from maltlake.sources.tables import read_parquet
 from maltlake.storage import Storage
 
@@ -62,6 +69,23 @@ def read_payloads(spark: SparkSession, path: str, origin: str) -> DataFrame:
     return lines.withColumnRenamed("record", "payload")
 
 
+def read_fields(
+    spark: SparkSession, path: str, origin: str, fields: Sequence[str] = LISTING_FIELDS
+) -> DataFrame:
+    """Read enveloped lines as their ``origin`` columns, the record's ``id`` and text ``fields``.
+
+    Each line is parsed once, by the scan itself. An absent field is null, and one that is not a
+    string gives its JSON text. The id is null unless it is a JSON integer within 64 bits.
+    """
+    Storage(spark, path).require(path)
+    schema = f"{origin}, record struct<{record_layout(fields)}>"
+    return spark.read.json(path, schema, mode="FAILFAST").select(
+        *StructType.fromDDL(origin).names,
+        integer_value(F.col("record.id")).alias("id"),
+        *(F.col("record")[name].alias(name) for name in fields),
+    )
+
+
 def read_whole_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Read one row per landed file: a ``file_id`` and the file's text as ``content``.
 

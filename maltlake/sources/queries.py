@@ -21,7 +21,7 @@ _ADDRESS_FIELDS = ("street", "city", "postal_code", "country")
 
 def page_scan_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each recorded scan ends under the paging rules, and what it costs."""
-    return scan_outcomes(read_table(spark, sf_dir, "api_responses"))
+    return scan_outcomes(read_table(spark, sf_dir, "api_responses", spread=True))
 
 
 SCAN_OUTCOMES_SQL = f"""{SCAN_WALK}

@@ -32,6 +32,11 @@ def explode_records(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     return df.select(*keep, F.posexplode(split_records(F.col(text))).alias("pos", "payload"))
 
 
+def record_layout(fields: Sequence[str]) -> str:
+    """Return DDL for a record's id and text ``fields``, in types that accept any JSON value."""
+    return ", ".join(["id variant", *(f"`{name}` string" for name in fields)])
+
+
 def with_fields(df: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFrame:
     """Parse ``payload`` once, adding ``is_object``, the record's ``id`` and its text ``fields``.
 
@@ -39,13 +44,12 @@ def with_fields(df: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFr
     unless it is a JSON integer within 64 bits. All are null if the payload is no valid object.
     """
     payload, record = F.col("payload"), F.col("_record")
-    layout = ", ".join(["id variant", *(f"`{name}` string" for name in fields)])
     columns = {
         "is_object": record.isNotNull(),
         "id": integer_value(record["id"]),
         **{name: field_text(payload, record, name) for name in fields},
     }
-    parsed = with_column_once(df, "_record", parse_object(payload, layout))
+    parsed = with_column_once(df, "_record", parse_object(payload, record_layout(fields)))
     return parsed.withColumns(columns).drop("_record")
 
 

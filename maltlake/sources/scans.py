@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from maltlake.functions.json_text import count_records, is_empty_object
 from maltlake.operators.groups import top_per_group
+from maltlake.operators.reuse import broadcast_if_small
 from maltlake.sources.paging import (
     DEFAULT_POLICY,
     FIRST_ERROR_STATUS,
@@ -53,11 +54,10 @@ def completed_records(responses: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give ``scan_id, page, pos, payload`` for every record of the scans that completed.
 
     In such a scan, each page's records came from its first response without an error status. Those
-    responses are picked from the narrow columns, and their bodies are then fetched by unique id.
+    responses are picked from the narrow columns, joined by block so that a long scan stays split.
     """
-    blocks = outcomes.where("completed").select(
-        "scan_id", "last_page", F.explode(F.sequence(F.lit(0), _block_of("last_page"))).alias("block")
-    )
+    block = F.explode(F.sequence(F.lit(0), _block_of("last_page")))
+    blocks = outcomes.where("completed").select("scan_id", "last_page", block.alias("block"))
     accepted = (
         _first_per_page(responses.where(_answered()))
         .withColumn("block", _block_of("page"))
@@ -72,6 +72,17 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return with_record_count(responses.where(_answered()), "body").where("records IS NOT NULL")
 
 
+def chosen_responses(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Keep the responses without an error status whose ``response_id`` is among the ``chosen``.
+
+    Nearly all of them are, so it is the others that are listed. While that list measures small,
+    the bodies are filtered where they are read. Beyond that they are shuffled by their unique id.
+    """
+    answered = responses.where(_answered())
+    passed_over = answered.select("response_id").join(chosen, "response_id", "anti")
+    return answered.join(broadcast_if_small(passed_over), "response_id", "anti")
+
+
 def repeated_records(responses: DataFrame) -> DataFrame:
     """Find the ids that one scan received more than once, with their ``copies`` and pages.
 
@@ -143,8 +154,7 @@ def _first_per_page(responses: DataFrame) -> DataFrame:
 
 
 def _records_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    bodies = responses.where(_answered()).join(chosen.select("response_id"), "response_id", "semi")
-    return explode_records(bodies, "body", keep=["scan_id", "page"])
+    return explode_records(chosen_responses(responses, chosen), "body", keep=["scan_id", "page"])
 
 
 def _answered() -> Column:

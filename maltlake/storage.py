@@ -54,6 +54,14 @@ class Storage:
         if not self._fs.rename(self._path(source), new):
             raise OSError(f"Could not move {source} to {destination}")
 
+    def move_contents(self, source: str, destination: str) -> None:
+        """Move what ``source`` holds into ``destination``, merging folders that both have."""
+        self._fs.mkdirs(self._path(destination))
+        for name in self.names(source):
+            is_shared = self.exists(f"{destination}/{name}")
+            move = self.move_contents if is_shared else self.move
+            move(f"{source}/{name}", f"{destination}/{name}")
+
     def create_work_folder(self, parent: str) -> str:
         """Create a uniquely named folder that table readers ignore, and return its path."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from maltlake.operators.defaults import fill_nulls
 from maltlake.operators.counts import largest_first
+from maltlake.operators.defaults import fill_nulls
 from maltlake.plans.lake import BREWERIES, Dimensions
-from maltlake.plans.quarantine import accepted_lines, rejected_lines, sort_lines
+from maltlake.plans.quarantine import write_sorted_lines
 from maltlake.plans.silver import curate
-from maltlake.session import settings
+from maltlake.sinks.append import append_once
 from maltlake.sinks.publish import staged
-from maltlake.sinks.writers import COMPRESSION, KEEP_TASKS_APART, observed, write_sorted_file
+from maltlake.sinks.writers import observed, write_sorted_file
 from maltlake.sources.records import with_fields
 from maltlake.streaming.batches import run_batches
 
@@ -25,25 +25,15 @@ log = logging.getLogger(__name__)
 def append_to_silver(lines: DataFrame, silver: str, quarantine: str, checkpoint: str) -> None:
     """Append each line to its state's folder in silver, or to the quarantine with its reason.
 
-    Both tables use Spark's file sink, whose commit log hides the files of a batch that failed.
+    Both stay plain Parquet tables, so silver's small files can be compacted between two runs.
     """
 
-    def start(writer: DataStreamWriter, path: str, name: str) -> StreamingQuery:
-        options = {"checkpointLocation": f"{checkpoint}/{name}", "compression": COMPRESSION}
-        return writer.trigger(availableNow=True).start(path, format="parquet", **options)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        receipt = f"{checkpoint}/appended/{batch_id}.json"
+        write = partial(write_sorted_lines, batch)
+        append_once(batch.sparkSession, [silver, quarantine], receipt, write)
 
-    sorted_lines = sort_lines(lines)
-    kept = accepted_lines(sorted_lines).hint("rebalance", "state").writeStream.partitionBy("state")
-    running = []
-    try:
-        with settings(lines.sparkSession, KEEP_TASKS_APART):
-            running.append(start(kept, silver, "silver"))
-        running.append(start(rejected_lines(sorted_lines).writeStream, quarantine, "quarantine"))
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
+    run_batches(lines, append, checkpoint, silver)
 
 
 def count_into_gold(

@@ -36,7 +36,8 @@ def merge_into_listings(
     """Merge each batch into the table. Changes may be late, out of order or delivered twice."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge(curate(deciding_changes(batch), dimensions), table, batch_id)
+        part = _add_part(curate(deciding_changes(batch), dimensions), table, batch_id)
+        _fold_if_due(batch.sparkSession, table, part.schema, batch_id)
 
     recover(changes.sparkSession, table)
     run_batches(changes, merge, checkpoint, table)
@@ -44,7 +45,7 @@ def merge_into_listings(
 
 def read_listings(spark: SparkSession, table: str) -> DataFrame:
     """Read one row per listing that exists now, with the values of its deciding change."""
-    stored = _read_parts(spark, table)
+    stored = read_partitioned(spark, table).drop("part")
     is_folded = len(Storage(spark, table).names(table)) == 1
     return without_deletes(stored if is_folded else deciding_changes(stored))
 
@@ -55,46 +56,46 @@ def count_listings_into_gold(
     """Publish the counts of the listings that exist after each batch.
 
     Only the batch's ids are counted: once where they stood and once where they stand now. Gold is
-    published before the batch is merged, so a repeated batch either finds gold done or still
-    finds the listings as they were.
+    published before the batch is folded in, so a repeated batch either finds gold done or can
+    still tell the listings as they were.
     """
     table = f"{checkpoint}/listings"
 
     def counted(deciding: DataFrame) -> DataFrame:
         return without_deletes(deciding).withColumn("rows", F.lit(1))
 
-    def new_counts(batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        if not Storage(spark, table).names(table):
-            listings = without_deletes(deciding_changes(batch))
+    def new_counts(part: DataFrame, batch_id: int) -> DataFrame:
+        spark = part.sparkSession
+        if not Storage(spark, gold).exists(gold):
+            listings = read_listings(spark, table)
             return count_by(listings, dimensions.keys, dimensions.measure, dimensions.null_labels)
-        stored = _read_parts(spark, table, batch.schema)
-        before = deciding_changes(stored.join(batch.select("id").distinct(), "id", "semi"))
-        after = deciding_changes(before.unionByName(batch))
+        stored = read_partitioned(spark, table, part.schema)
+        earlier = stored.where(F.col("part") != f"batch-{batch_id}").drop("part")
+        before = deciding_changes(earlier.join(part, "id", "semi"))
+        after = deciding_changes(before.unionByName(part))
         old_counts = read_gold(spark, gold, dimensions)
         return shift_counts(old_counts, counted(before), counted(after), dimensions)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not includes_batch(batch.sparkSession, gold, batch_id):
-            publish_counts(new_counts(batch), gold, batch_note(batch_id), dimensions)
-        _merge(deciding_changes(batch), table, batch_id)
+        spark, part = batch.sparkSession, _add_part(deciding_changes(batch), table, batch_id)
+        if not includes_batch(spark, gold, batch_id):
+            publish_counts(new_counts(part, batch_id), gold, batch_note(batch_id), dimensions)
+        _fold_if_due(spark, table, part.schema, batch_id)
 
     recover(changes.sparkSession, table)
     needed = changes.select("id", "change_id", "op", "updated_at", *dimensions.keys)
     run_batches(curate(needed, dimensions), apply, checkpoint, gold)
 
 
-def _merge(deciding: DataFrame, table: str, batch_id: int) -> None:
-    spark = deciding.sparkSession
-    publish_table(deciding, f"{table}/part=batch-{batch_id}")
+def _add_part(deciding: DataFrame, table: str, batch_id: int) -> DataFrame:
+    return publish_table(deciding, f"{table}/part=batch-{batch_id}")
+
+
+def _fold_if_due(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> None:
     storage = Storage(spark, table)
     sizes = [storage.size(f"{table}/{name}") for name in storage.names(table)]
     if sum(sizes) > 2 * max(sizes) or len(sizes) > MAX_PARTS:
         with staged(spark, table) as draft:
-            folded = deciding_changes(_read_parts(spark, table, deciding.schema))
+            folded = deciding_changes(read_partitioned(spark, table, schema).drop("part"))
             write_parquet(folded, f"{draft.path}/part=through-{batch_id}")
             draft.replace_table()
-
-
-def _read_parts(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
-    return read_partitioned(spark, table, schema).drop("part")

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from maltlake.sinks.tables import publish_lines
 from maltlake.sources.json_files import read_payloads
 from maltlake.sources.records import envelope, explode_records
-from maltlake.sources.scans import usable_responses
+from maltlake.sources.scans import chosen_responses, usable_responses
 from maltlake.streaming.batches import first_arrivals, not_before, run_batches
 
+# The columns that say where a landed record came from.
+PAGE_ORIGIN = "scan_id bigint, page int, pos int, response_id bigint"
+
 _PAGE = ["scan_id", "page"]
 
 
@@ -22,17 +25,18 @@ def land_pages(responses: DataFrame, bronze: str, checkpoint: str) -> None:
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        firsts = usable_responses(batch).groupBy(*_PAGE).agg(F.min("response_id").alias("response_id"))
+        first = F.min("response_id").alias("response_id")
+        firsts = usable_responses(batch).groupBy(*_PAGE).agg(first)
         ledger = f"{checkpoint}/landed_pages"
         new = first_arrivals(firsts, _PAGE, ledger, batch_id, not_before(batch, "scan_id"))
-        bodies = batch.join(new.select("response_id"), "response_id", "semi")
+        bodies = chosen_responses(batch, new)
         records = explode_records(bodies, "body", keep=[*_PAGE, "response_id"])
-        publish_lines(records, envelope([*_PAGE, "pos", "response_id"]), f"{bronze}/batch={batch_id}")
+        line = envelope([*_PAGE, "pos", "response_id"])
+        publish_lines(records, line, f"{bronze}/batch={batch_id}")
 
     run_batches(responses, land, checkpoint, bronze)
 
 
 def read_landed_pages(spark: SparkSession, bronze: str) -> DataFrame:
     """Read what :func:`land_pages` stored, as ``scan_id, page, pos, response_id, payload``."""
-    origin = "scan_id bigint, page int, pos int, response_id bigint"
-    return read_payloads(spark, bronze, origin).drop("batch")
+    return read_payloads(spark, bronze, PAGE_ORIGIN).drop("batch")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from maltlake.plans.gold import read_gold
 from maltlake.plans.lake import Lake
 from maltlake.session import scratch_path
-from maltlake.sources.records import LISTING_FIELDS, with_fields
-from maltlake.sources.tables import read_table
+from maltlake.sources.json_files import read_fields
+from maltlake.sources.records import LISTING_FIELDS
+from maltlake.sources.tables import read_partitioned, read_table
 from maltlake.sql import (
     DECIDING_CHANGES,
     LINE_RECORDS,
@@ -24,7 +25,7 @@ from maltlake.sql import (
 from maltlake.streaming.activity import count_activity
 from maltlake.streaming.lines import append_to_silver, count_into_gold
 from maltlake.streaming.listings import count_listings_into_gold, merge_into_listings, read_listings
-from maltlake.streaming.pages import land_pages, read_landed_pages
+from maltlake.streaming.pages import PAGE_ORIGIN, land_pages
 from maltlake.streaming.replay import arrivals
 
 _CURATED_LINES = curated_sql(
@@ -34,7 +35,8 @@ _LIVE_CHANGES = f"(SELECT * FROM {DECIDING_CHANGES} WHERE op <> 'delete')"
 
 
 def _waves(spark: SparkSession, folder: str, table: str, order: Column) -> Iterator[DataFrame]:
-    return arrivals(read_table(spark, folder, table), order, scratch_path(spark, "landing"))
+    rows = read_table(spark, folder, table, spread=True)
+    return arrivals(rows, order, scratch_path(spark, "landing"))
 
 
 def _line_waves(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
@@ -50,9 +52,7 @@ def stream_page_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze, checkpoint = Lake.scratch(spark).bronze, scratch_path(spark, "checkpoint")
     for responses in _waves(spark, sf_dir, "api_responses", F.col("response_id")):
         land_pages(responses, bronze, checkpoint)
-    fields = ("name", "brewery_type", "state")
-    records = with_fields(read_landed_pages(spark, bronze), fields)
-    return records.select("scan_id", "page", "pos", "response_id", "id", *fields)
+    return read_fields(spark, bronze, PAGE_ORIGIN, ("name", "brewery_type", "state"))
 
 
 LANDED_PAGES_SQL = f"""
@@ -71,8 +71,8 @@ def stream_bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake, checkpoint = Lake.scratch(spark), scratch_path(spark, "checkpoint")
     for lines in _line_waves(spark, sf_dir):
         append_to_silver(lines, lake.silver, lake.quarantine, checkpoint)
-    layout = "line_id bigint, id bigint, name string, brewery_type string, city string, state string"
-    return spark.read.schema(layout).parquet(lake.silver)
+    fields = ", ".join(f"{name} string" for name in LISTING_FIELDS)
+    return read_partitioned(spark, lake.silver, f"line_id bigint, id bigint, {fields}")
 
 
 ACCEPTED_LINES_SQL = f"""

@@ -3,22 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maltlake.storage import Storage
+from maltlake.streaming.landing import watch_parquet
+
 
 def arrivals(rows: DataFrame, order: Column, landing: str, waves: int = 3) -> Iterator[DataFrame]:
-    """Land all rows as files in ``waves`` of about equal size, by rising numeric ``order``.
+    """Land all rows as files in up to ``waves`` of about equal size, by rising numeric ``order``.
 
-    After each wave the stream over the ``landing`` folder is yielded. A job that is run on it each
-    time therefore stops after every batch, and restarts from its checkpoint for the next.
+    The table is written once, and its waves are then renamed into view one by one. After each the
+    stream over them is yielded, so a job that is run on it each time stops after every batch and
+    restarts from its checkpoint for the next.
     """
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = (rows.agg(F.percentile_approx(order, shares)).first()[0] if shares else None) or []
-    for after, through in pairwise([None, *cuts, None]):
-        wave = rows if after is None else rows.where(order > after)
-        wave = wave if through is None else wave.where(order <= through)
-        wave.write.mode("append").parquet(landing)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(landing)
+    spark = rows.sparkSession
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    cuts = rows.agg(F.percentile_approx(order, shares)).first()[0]
+    waiting, landed = f"{landing}/waiting", f"{landing}/landed"
+    if cuts:
+        wave = sum(((order > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+    else:
+        rows.write.parquet(f"{waiting}/wave=0")
+
+    storage = Storage(spark, landing)
+    for number in range(waves):
+        if storage.exists(f"{waiting}/wave={number}"):
+            storage.move(f"{waiting}/wave={number}", f"{landed}/{number}")
+            yield watch_parquet(spark, landed, rows.schema)

@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from maltlake.plans.compaction import compact
 from maltlake.plans.gold import read_gold
 from maltlake.sinks.publish import attached_note
 from maltlake.sources.records import LISTING_FIELDS
-from maltlake.sources.tables import read_table
+from maltlake.sources.tables import read_partitioned, read_table
 from maltlake.streaming import activity, batches, lines, listings, pages, queries
 from maltlake.streaming.replay import arrivals
-from tests.support import assert_matches_sql, bag, failing_calls, folders
+from tests.support import assert_matches_sql, bag, data_files, failing_calls, failing_moves, folders
 
 LINE_LAYOUT = "line_id bigint, payload string"
 
@@ -59,7 +60,8 @@ def test_current_listings_with_every_batch_repeated(spark, odd_tables, places, t
     for changes in shuffled_changes(spark, odd_tables, landing):
         twice(listings, listings.merge_into_listings, changes, table, checkpoint)
 
-    current = listings.read_listings(spark, table).select("id", "change_id", *LISTING_FIELDS, "updated_at")
+    columns = ("id", "change_id", *LISTING_FIELDS, "updated_at")
+    current = listings.read_listings(spark, table).select(*columns)
     assert_matches_sql(current, odd_tables, queries.CURRENT_LISTINGS_SQL)
     assert any("through" in name for name in folders(table))
 
@@ -67,8 +69,9 @@ def test_current_listings_with_every_batch_repeated(spark, odd_tables, places, t
 def test_gold_from_changes_with_every_batch_repeated(spark, odd_tables, places, twice):
     landing, gold, checkpoint = places
     for changes in shuffled_changes(spark, odd_tables, landing):
-        with failing_calls(listings, "_merge", {1}), pytest.raises(StreamingQueryException):
-            listings.count_listings_into_gold(changes, gold, checkpoint)
+        for step in ("publish_counts", "_fold_if_due"):
+            with failing_calls(listings, step, {1}), pytest.raises(StreamingQueryException):
+                listings.count_listings_into_gold(changes, gold, checkpoint)
         twice(listings, listings.count_listings_into_gold, changes, gold, checkpoint)
     assert_matches_sql(read_gold(spark, gold), odd_tables, queries.GOLD_OF_CHANGES_SQL)
 
@@ -135,6 +138,31 @@ def test_lines_go_once_to_silver_or_to_the_quarantine(spark, lake, places):
     )
 
 
+@pytest.mark.parametrize("move", [1, 3])
+def test_an_append_cut_short_loses_and_doubles_no_line(spark, lake, places, twice, move):
+    landing, _, checkpoint = places
+    outputs = (lake.silver, lake.quarantine, checkpoint)
+    rows = lines_of(spark, *['{"state":"Ohio"}', '{"state":"Utah"}', "{"] * 2)
+    for stream in arrivals(rows, F.col("line_id"), landing, waves=2):
+        with failing_moves(range(move, 99)), pytest.raises(StreamingQueryException):
+            lines.append_to_silver(stream, *outputs)
+        twice(lines, lines.append_to_silver, stream, *outputs)
+
+    silver = read_partitioned(spark, lake.silver).select("line_id", "state")
+    assert bag(silver) == bag([(0, "Ohio"), (1, "Utah"), (3, "Ohio"), (4, "Utah")])
+    assert bag(spark.read.parquet(lake.quarantine).select("line_id")) == bag([(2,), (5,)])
+
+
+def test_streamed_silver_can_be_compacted_between_runs(spark, lake, places):
+    landing, _, checkpoint = places
+    for stream in arrivals(lines_of(spark, *['{"state":"Ohio"}'] * 3), F.col("line_id"), landing):
+        lines.append_to_silver(stream, lake.silver, lake.quarantine, checkpoint)
+        compact(spark, lake.silver, "state")
+
+    assert len(data_files(lake.silver)) == 1
+    assert bag(read_partitioned(spark, lake.silver).select("line_id")) == bag([(0,), (1,), (2,)])
+
+
 def test_a_failed_batch_keeps_the_last_good_table(spark, odd_tables, places):
     landing, table, checkpoint = places
     waves = shuffled_changes(spark, odd_tables, landing)
