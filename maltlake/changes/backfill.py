@@ -49,7 +49,9 @@ def backfill(
     return due
 
 
-def read_history(spark: SparkSession, history: str, dimensions: Dimensions = BREWERIES) -> DataFrame:
+def read_history(
+    spark: SparkSession, history: str, dimensions: Dimensions = BREWERIES
+) -> DataFrame:
     """Read the gold counts of every summarized date."""
     stored = read_partitioned(spark, history, f"{dimensions.gold_schema}, {_DATE} date")
     return stored.select(_DATE, *dimensions.keys, dimensions.measure)

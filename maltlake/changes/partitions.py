@@ -44,7 +44,9 @@ def compare_partitions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
-def refresh_partitions(rows: DataFrame, silver: str, dimensions: Dimensions = BREWERIES) -> DataFrame:
+def refresh_partitions(
+    rows: DataFrame, silver: str, dimensions: Dimensions = BREWERIES
+) -> DataFrame:
     """Make silver hold the curated ``rows``, and return what was done to each folder.
 
     The comparison is with what is stored, so a rerun after a stop does just what is left.
@@ -54,7 +56,8 @@ def refresh_partitions(rows: DataFrame, silver: str, dimensions: Dimensions = BR
     with staged(spark, silver) as draft:
         is_filled = bool(Storage(spark, silver).names(silver))
         old = read_partitioned(spark, silver) if is_filled else new.limit(0)
-        actions, totals = measure_and_store(compare_partitions(old, new, key), new=F.sum("new_rows"))
+        compared = compare_partitions(old, new, key)
+        actions, totals = measure_and_store(compared, new=F.sum("new_rows"))
         require_count(totals["new"], None, silver)
 
         stale = [row[0] for row in actions.where(F.col("action") != KEEP).select(key).collect()]

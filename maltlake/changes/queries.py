@@ -30,7 +30,8 @@ _WEEKLY_CUTOFFS = [datetime(2025, 3, day, tzinfo=UTC) for day in (8, 15, 22)]
 
 _EFFECTIVE_CHANGES = f"""(
     SELECT * FROM {DECIDING_CHANGES} c
-    WHERE NOT EXISTS (SELECT 1 FROM breweries b WHERE b.id = c.id AND b.updated_at > c.updated_at))"""
+    WHERE NOT EXISTS (
+        SELECT 1 FROM breweries b WHERE b.id = c.id AND b.updated_at > c.updated_at))"""
 _SNAPSHOT_DATES = """(
     SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date,
            row_number() OVER (ORDER BY snapshot_date DESC) AS age
@@ -115,7 +116,8 @@ def brewery_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LISTING_VERSIONS_SQL = """
 WITH edits AS (
-    SELECT *, CASE WHEN op <> 'delete' THEN to_json([name, brewery_type, city, state]) END AS content
+    SELECT *,
+           CASE WHEN op <> 'delete' THEN to_json([name, brewery_type, city, state]) END AS content
     FROM brewery_changes
     QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY change_id DESC) = 1
 ), turns AS (
@@ -169,7 +171,8 @@ def refresh_changed_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 FOLDER_ACTIONS_SQL = f"""
 SELECT state,
        CASE WHEN min(age) = 2 THEN 'drop' WHEN max(age) = 1 THEN 'create'
-            WHEN list_sort(list(content) FILTER (age = 1)) = list_sort(list(content) FILTER (age = 2))
+            WHEN list_sort(list(content) FILTER (age = 1))
+                 = list_sort(list(content) FILTER (age = 2))
             THEN 'keep' ELSE 'rewrite' END AS action,
        count(*) FILTER (age = 2) AS old_rows, count(*) FILTER (age = 1) AS new_rows
 FROM (SELECT *, to_json([id::VARCHAR, name, brewery_type, city])::VARCHAR AS content

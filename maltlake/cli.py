@@ -5,21 +5,49 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from maltlake.catalog import all_queries, summary
+from maltlake.changes.backfill import backfill
+from maltlake.changes.marks import load_new_changes
 from maltlake.changes.upsert import merge_changes
 from maltlake.errors import DataError, ScanFailedError
 from maltlake.plans.compaction import MAX_FILE_ROWS, compact
 from maltlake.plans.gold import build_gold
 from maltlake.plans.lake import BREWERIES, Dimensions, Lake
-from maltlake.plans.refresh import live_endpoint, rebuild, recorded_scans, refresh, snapshot_rows
+from maltlake.plans.refresh import (
+    Source,
+    live_endpoint,
+    rebuild,
+    recorded_scans,
+    refresh,
+    snapshot_rows,
+)
 from maltlake.plans.silver import build_silver
 from maltlake.sinks.publish import restore_previous
+from maltlake.sinks.tables import publish_table
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher
 from maltlake.sources.json_files import JsonLayout
+from maltlake.sources.paging import DEFAULT_POLICY, PagingPolicy
 from maltlake.sources.tables import read_parquet
+from maltlake.streaming.activity import count_activity
+from maltlake.streaming.landing import CHANGES, RESPONSES, watch_lines, watch_parquet
+from maltlake.streaming.lines import append_to_silver, count_into_gold
+from maltlake.streaming.listings import count_listings_into_gold, merge_into_listings
+from maltlake.streaming.pages import land_pages
+
+_EXPECTED_ERRORS = (DataError, ScanFailedError, FileNotFoundError, FileExistsError)
+_PAGING_OPTIONS = {
+    "page_size": "records asked for per page",
+    "retries": "further tries of a page",
+    "backoff": "scale of the seconds between tries",
+    "delay": "seconds between pages",
+    "timeout": "seconds of silence that end a try",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -29,71 +57,143 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("maltlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"maltlake {options.command}").getOrCreate()
     try:
-        print(options.job(spark, options))
-    except (DataError, ScanFailedError, FileNotFoundError) as error:
+        report = options.job(spark, options)
+    except _EXPECTED_ERRORS as error:
         print(f"maltlake {options.command}: {error}", file=sys.stderr)
         return 1
+    if report is not None:
+        print(report)
     return 0
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> object:
+def _refresh(spark: SparkSession, options: Namespace) -> object:
     """Replace bronze, silver and gold from a source."""
-    if options.url:
-        source = live_endpoint(spark, options.url, Fetcher(lanes=options.lanes))
-    elif options.responses:
-        source = recorded_scans(read_parquet(spark, options.responses))
-    else:
-        source = snapshot_rows(read_parquet(spark, options.snapshot))
+    source = _source(spark, options)
     return refresh(spark, Lake(options.lake), source, options.run_id, _dimensions(options))
 
 
-def _rebuild(spark: SparkSession, options: argparse.Namespace) -> object:
+def _rebuild(spark: SparkSession, options: Namespace) -> object:
     """Replace silver and gold from landed JSON array files."""
     return rebuild(spark, options.bronze, Lake(options.lake), options.packed, _dimensions(options))
 
 
-def _silver(spark: SparkSession, options: argparse.Namespace) -> object:
+def _bronze(spark: SparkSession, options: Namespace) -> object:
+    """Replace a bronze layer from a source."""
+    source = _source(spark, options)
+    return f"{source.land(options.bronze)} records in the layout {source.layout}"
+
+
+def _silver(spark: SparkSession, options: Namespace) -> object:
     """Replace a silver table from bronze JSON."""
     paths = (options.bronze, options.silver)
     return f"{build_silver(spark, *paths, options.layout, dimensions=_dimensions(options))} rows"
 
 
-def _gold(spark: SparkSession, options: argparse.Namespace) -> object:
+def _gold(spark: SparkSession, options: Namespace) -> object:
     """Replace a gold table from a silver table."""
     return build_gold(spark, options.silver, options.gold, _dimensions(options))
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> object:
+def _load(spark: SparkSession, options: Namespace) -> object:
+    """Append to a table the changes that were published since its last load."""
+    return load_new_changes(read_parquet(spark, options.changes), options.table, options.cutoff)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> object:
     """Merge a Parquet table of changes into a silver table."""
     changes = read_parquet(spark, options.changes)
     return f"{len(merge_changes(changes, options.silver, _dimensions(options)))} folders changed"
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> object:
+def _backfill(spark: SparkSession, options: Namespace) -> object:
+    """Summarize the snapshot dates that a gold history lacks."""
+    snapshots = read_parquet(spark, options.snapshots)
+    dates = backfill(snapshots, options.history, options.redo, dimensions=_dimensions(options))
+    return f"{len(dates)} dates summarized"
+
+
+def _compact(spark: SparkSession, options: Namespace) -> object:
     """Rewrite a silver table into the fewest files."""
     folders = compact(spark, options.silver, options.location, options.max_rows)
     return f"{folders.count()} folders are compact"
 
 
-def _restore(spark: SparkSession, options: argparse.Namespace) -> object:
+def _restore(spark: SparkSession, options: Namespace) -> object:
     """Put a table's previous version back."""
     restore_previous(spark, options.table)
     return f"Restored {options.table}"
 
 
-def _dimensions(options: argparse.Namespace) -> Dimensions:
+def _stream_pages(spark: SparkSession, options: Namespace) -> None:
+    """Land in bronze the pages among the responses that arrived since the last run."""
+    land_pages(watch_parquet(spark, options.landing, RESPONSES), options.bronze, options.checkpoint)
+
+
+def _stream_silver(spark: SparkSession, options: Namespace) -> None:
+    """Curate the JSON Lines that landed since the last run into silver or the quarantine."""
+    lines = watch_lines(spark, options.landing)
+    append_to_silver(lines, options.silver, options.quarantine, options.checkpoint)
+
+
+def _stream_gold(spark: SparkSession, options: Namespace) -> None:
+    """Add the JSON Lines that landed since the last run to the gold counts."""
+    lines = watch_lines(spark, options.landing)
+    count_into_gold(lines, options.gold, options.checkpoint, _dimensions(options))
+
+
+def _stream_listings(spark: SparkSession, options: Namespace) -> None:
+    """Merge the changes that arrived since the last run into the current listings."""
+    changes = watch_parquet(spark, options.landing, CHANGES)
+    merge_into_listings(changes, options.table, options.checkpoint, _dimensions(options))
+
+
+def _stream_listing_counts(spark: SparkSession, options: Namespace) -> None:
+    """Shift the gold counts by the changes that arrived since the last run."""
+    changes = watch_parquet(spark, options.landing, CHANGES)
+    count_listings_into_gold(changes, options.gold, options.checkpoint, _dimensions(options))
+
+
+def _stream_activity(spark: SparkSession, options: Namespace) -> None:
+    """Count per hour the changes that arrived since the last run, and set late ones aside."""
+    changes = watch_parquet(spark, options.landing, CHANGES)
+    count_activity(changes, options.hourly, options.late, options.checkpoint)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a report or any other ready-made query on a folder of tables."""
+    result = all_queries()[options.name](spark, options.tables)
+    if options.output:
+        result = publish_table(result, options.output)
+    result.show(truncate=40)
+
+
+def _source(spark: SparkSession, options: Namespace) -> Source:
+    policy = PagingPolicy(**{name: getattr(options, name) for name in _PAGING_OPTIONS})
+    if options.url:
+        return live_endpoint(spark, options.url, Fetcher(policy, options.lanes))
+    if options.responses:
+        return recorded_scans(read_parquet(spark, options.responses, spread=True), policy)
+    return snapshot_rows(read_parquet(spark, options.snapshot, spread=True))
+
+
+def _dimensions(options: Namespace) -> Dimensions:
     return Dimensions(options.location, options.category, options.measure)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="maltlake", description=__doc__)
     parser.add_argument("--location", default=BREWERIES.location, help="column that splits silver")
     parser.add_argument("--category", default=BREWERIES.category, help="column that gold counts by")
     parser.add_argument("--measure", default=BREWERIES.measure, help="name of gold's count")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def add(job: Callable, *paths: str) -> argparse.ArgumentParser:
-        name = job.__name__.removeprefix("_")
+        name = job.__name__.removeprefix("_").replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for path in paths:
@@ -101,21 +201,50 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     daily = add(_refresh, "lake")
-    source = daily.add_mutually_exclusive_group(required=True)
-    source.add_argument("--url", help="page-numbered HTTP endpoint")
-    source.add_argument("--responses", help="Parquet log of recorded responses")
-    source.add_argument("--snapshot", help="Parquet table of records")
-    daily.add_argument("--lanes", type=int, default=DEFAULT_FETCHER.lanes, help="parallel requests")
     daily.add_argument("--run-id", help="name of the run; repeat it to resume after a failure")
-
+    _add_source_options(daily)
     add(_rebuild, "bronze", "lake").add_argument(
         "--packed", action="store_true", help="bronze is a Parquet table of file contents"
     )
+    _add_source_options(add(_bronze, "bronze"))
     add(_silver, "bronze", "silver").add_argument(
         "--layout", type=JsonLayout, choices=list(JsonLayout), required=True
     )
     add(_gold, "silver", "gold")
+    add(_load, "changes", "table").add_argument(
+        "--cutoff", type=_instant, help="latest publication time to load; UTC unless it has a zone"
+    )
     add(_merge, "changes", "silver")
+    add(_backfill, "snapshots", "history").add_argument(
+        "--redo", type=date.fromisoformat, nargs="+", default=(), help="dates to summarize again"
+    )
     add(_compact, "silver").add_argument("--max-rows", type=int, default=MAX_FILE_ROWS)
     add(_restore, "table")
+    add(_stream_pages, "landing", "bronze", "checkpoint")
+    add(_stream_silver, "landing", "silver", "quarantine", "checkpoint")
+    add(_stream_gold, "landing", "gold", "checkpoint")
+    add(_stream_listings, "landing", "table", "checkpoint")
+    add(_stream_listing_counts, "landing", "gold", "checkpoint")
+    add(_stream_activity, "landing", "hourly", "late", "checkpoint")
+    _add_queries(add(_query))
     return parser
+
+
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="page-numbered HTTP endpoint")
+    source.add_argument("--responses", help="Parquet log of recorded responses")
+    source.add_argument("--snapshot", help="Parquet table of records")
+    command.add_argument("--lanes", type=int, default=DEFAULT_FETCHER.lanes, help="open requests")
+    for name, meaning in _PAGING_OPTIONS.items():
+        default = getattr(DEFAULT_POLICY, name)
+        flag, explanation = f"--{name.replace('_', '-')}", f"{meaning} (default {default})"
+        command.add_argument(flag, type=type(default), default=default, help=explanation)
+
+
+def _add_queries(command: argparse.ArgumentParser) -> None:
+    names = command.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, query in all_queries().items():
+        named = names.add_parser(name, help=summary(query), description=query.__doc__)
+        named.add_argument("tables", help="folder that holds the tables as NAME.parquet")
+        named.add_argument("--output", help="also publish the whole result here as Parquet")

@@ -53,10 +53,13 @@ SELECT id, {", ".join(f"{sql.replace('@', 'name')} AS {rule}" for rule, sql in _
 FROM breweries"""
 
 
-def _effect_on_states(spark: SparkSession, folder: str, rule: Callable[[Column], Column]) -> DataFrame:
+def _effect_on_states(
+    spark: SparkSession, folder: str, rule: Callable[[Column], Column]
+) -> DataFrame:
     """Each listing's raw state, what one rule makes of it, and whether that is a change."""
     state, cleaned = F.col("state"), F.col("cleaned")
-    listings = read_table(spark, folder, "breweries").select("id", state, rule(state).alias("cleaned"))
+    states = read_table(spark, folder, "breweries").select("id", state)
+    listings = states.withColumn("cleaned", rule(state))
     return listings.withColumn("changed", ~cleaned.eqNullSafe(state))
 
 

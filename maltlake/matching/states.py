@@ -9,17 +9,19 @@ from maltlake.functions.text import UNKNOWN_KEY, partition_key
 from maltlake.operators.groups import top_per_group
 from maltlake.operators.spelling import join_similar
 
+_OFFICIAL_COLUMNS = ("state_code", "state_name", "country")
+
 
 def match_official(states: DataFrame, official: DataFrame) -> DataFrame:
     """Look each key up in the official list, ignoring case: by name first, then by code."""
     spellings = F.array(partition_key(F.col("state_name")), F.col("state_code"))
     entries = official.select(
-        F.posexplode(spellings).alias("preference", "spelling"), "state_code", "state_name", "country"
+        F.posexplode(spellings).alias("preference", "spelling"), *_OFFICIAL_COLUMNS
     ).withColumn("spelling", F.lower("spelling"))
     best = top_per_group(entries, ["spelling"], ["preference", "state_code"], 1, "place")
     matched_by = F.coalesce(F.get(F.lit(["name", "code"]), "preference"), F.lit("none"))
     return states.join(best, F.lower("state") == F.col("spelling"), "left").select(
-        "state", "row_count", matched_by.alias("matched_by"), "state_code", "state_name", "country"
+        "state", "row_count", matched_by.alias("matched_by"), *_OFFICIAL_COLUMNS
     )
 
 

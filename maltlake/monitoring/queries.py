@@ -41,7 +41,8 @@ SELECT date_trunc('hour', requested_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS
        count(*) FILTER (status IS DISTINCT FROM 200) AS errors,
        count(*) FILTER (status = 429) AS throttled, count(*) FILTER (attempt > 1) AS retries,
        errors / requests AS error_rate, avg(latency_ms) AS mean_latency_ms,
-       list_sort(list(latency_ms) FILTER (latency_ms IS NOT NULL))[(count(latency_ms) * 95 + 99) // 100]
+       list_extract(list_sort(list(latency_ms) FILTER (latency_ms IS NOT NULL)),
+                    (count(latency_ms) * 95 + 99) // 100)
        AS p95_latency_ms
 FROM api_responses GROUP BY hour_start"""
 
@@ -107,7 +108,8 @@ def reconcile_layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LAYER_COUNTS_SQL = """
-SELECT *, CASE WHEN bronze_rows IS NULL OR silver_rows IS NULL OR gold_total IS NULL THEN 'incomplete'
+SELECT *, CASE WHEN bronze_rows IS NULL OR silver_rows IS NULL OR gold_total IS NULL
+               THEN 'incomplete'
                WHEN silver_rows <> bronze_rows THEN 'silver_differs'
                WHEN gold_total <> silver_rows THEN 'gold_differs' ELSE 'balanced' END AS verdict
 FROM (
@@ -118,7 +120,7 @@ FROM (
                  CASE WHEN succeeded THEN record_count END AS covered
           FROM task_runs
           QUALIFY row_number() OVER (PARTITION BY feed_id, run_date, task
-                                     ORDER BY succeeded DESC, try_number DESC, task_run_id DESC) = 1)
+                    ORDER BY succeeded DESC, try_number DESC, task_run_id DESC) = 1)
     GROUP BY feed_id, run_date)"""
 
 

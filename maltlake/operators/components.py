@@ -67,7 +67,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Move both ends of each edge to their leaders. Adaptive execution splits a hub's edges."""
     for end in ("a", "b"):
-        edges = edges.join(merge.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        joined = edges.join(merge.toDF(end, "leader"), end)
+        edges = joined.drop(end).withColumnRenamed("leader", end)
     return edges
 
 

@@ -52,7 +52,7 @@ def compact(spark: SparkSession, path: str, key: str, max_rows: int = MAX_FILE_R
 
 
 def folder_stats(table: DataFrame, key: str) -> DataFrame:
-    """Give the ``row_count``, ``distinct_ids`` and data ``files`` of each folder of a stored table."""
+    """Give each folder of a stored table its ``row_count``, ``distinct_ids`` and ``files``."""
     files = count_by(table.select(key, "_metadata.file_path").distinct(), [key], "files")
     rows = table.groupBy(key).agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")

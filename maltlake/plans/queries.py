@@ -178,7 +178,8 @@ def types_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _types_by_country_sql(rows: str) -> str:
     return f"""SELECT coalesce(brewery_type, 'unknown') AS brewery_type,
-               {key_sql("country")} AS country, count(*) AS listing_count FROM {rows} GROUP BY ALL"""
+               {key_sql("country")} AS country, count(*) AS listing_count
+               FROM {rows} GROUP BY ALL"""
 
 
 TYPES_BY_COUNTRY_SQL = _types_by_country_sql("breweries")

@@ -21,13 +21,14 @@ def key_collisions(df: DataFrame, column: str) -> DataFrame:
     Twins are separate folders here, but would clash on storage that ignores case.
     """
     spellings = count_by(df, [column]).withColumnRenamed(column, "raw")
+    is_altered = ~F.col(column).eqNullSafe(F.col("raw").cast("string"))
     keys = (
         spellings.withColumn(column, partition_key(F.col("raw")))
         .groupBy(column)
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("*").alias("spellings"),
-            rows_where(~F.col(column).eqNullSafe(F.col("raw").cast("string"))).alias("altered_rows"),
+            rows_where(is_altered).alias("altered_rows"),
         )
     )
     twins = F.count("*").over(Window.partitionBy(F.lower(column))) - 1

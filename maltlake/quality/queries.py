@@ -57,7 +57,8 @@ def check_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RULE_OUTCOMES_SQL = f"""
 WITH tested AS (
-    SELECT id, count(*) OVER (PARTITION BY id) = 1 AS id_unique, {filled_sql("name")} AS name_filled,
+    SELECT id, count(*) OVER (PARTITION BY id) = 1 AS id_unique,
+           {filled_sql("name")} AS name_filled,
            brewery_type IN (SELECT brewery_type FROM brewery_types) AS type_listed,
            state IN (SELECT state_name FROM state_codes) AS state_listed,
            (geo.lat IS NULL AND geo.lon IS NULL)
@@ -89,7 +90,8 @@ def audit_sample_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 AUDIT_SAMPLE_SQL = f"""
-SELECT state, id, (row_number() OVER (PARTITION BY state ORDER BY sha256(id::VARCHAR)))::INT AS pick,
+SELECT state, id,
+       (row_number() OVER (PARTITION BY state ORDER BY sha256(id::VARCHAR)))::INT AS pick,
        greatest(count(*) OVER (PARTITION BY state) / 20, 1) AS weight
 FROM (SELECT DISTINCT state, id FROM {SILVER}) QUALIFY pick <= 20"""
 
@@ -103,7 +105,8 @@ def gold_publish_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
 DAILY_TOTAL_CHECKS_SQL = f"""
 WITH days AS (
     SELECT check_date, count(state) AS group_count, coalesce(sum(brewery_count), 0)::BIGINT AS total
-    FROM (SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE
+    FROM (SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date),
+                                        INTERVAL 1 DAY))::DATE
           AS check_date FROM brewery_snapshots)
     LEFT JOIN {gold_sql("brewery_snapshots", "snapshot_date")} ON snapshot_date = check_date
     GROUP BY check_date

@@ -78,7 +78,8 @@ def gold_overcount(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 OVERCOUNT_SQL = f"""
-WITH listings AS (SELECT id, coalesce(brewery_type, 'unknown') AS brewery_type, state FROM {SILVER}),
+WITH listings AS (
+    SELECT id, coalesce(brewery_type, 'unknown') AS brewery_type, state FROM {SILVER}),
 shared AS (SELECT id FROM listings GROUP BY id HAVING count(DISTINCT (brewery_type, state)) > 1)
 SELECT brewery_type, state, count(*) AS brewery_count, count(DISTINCT l.id) AS distinct_ids,
        brewery_count - distinct_ids AS overcount, count(DISTINCT s.id) AS shared_ids

@@ -16,7 +16,9 @@ from maltlake.operators.reuse import measure_and_store, store, with_column_once
 def field_types_by_day(lines: DataFrame) -> DataFrame:
     """Count each field in each JSON type per UTC day, and flag the day it first appears."""
     kind = F.col("field.kind")
-    objects = with_column_once(lines, "fields", field_kinds(F.col("payload"))).dropna(subset="fields")
+    json_type = F.when(kind.isin("long", "decimal", "double"), "number").otherwise(kind)
+    described = with_column_once(lines, "fields", field_kinds(F.col("payload")))
+    objects = described.dropna(subset="fields")
     fields = objects.select(
         utc_date(F.col("landed_at")).alias("landed_on"),
         F.posexplode_outer("fields").alias("place", "field"),
@@ -26,7 +28,7 @@ def field_types_by_day(lines: DataFrame) -> DataFrame:
         fields.groupBy(
             "landed_on",
             F.col("field.field").alias("field"),
-            F.when(kind.isin("long", "decimal", "double"), "number").otherwise(kind).alias("json_type"),
+            json_type.alias("json_type"),
         ).agg(
             F.count("*").alias("records"),
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines"),

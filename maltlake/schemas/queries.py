@@ -29,8 +29,10 @@ INFERRED_FIELDS_SQL = f"""
 SELECT field,
        CASE WHEN kinds = ['BOOLEAN'] THEN 'boolean' WHEN kinds = ['ARRAY'] THEN 'array'
             WHEN kinds = ['OBJECT'] THEN 'struct'
-            WHEN kinds IS NULL OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], kinds) THEN 'string'
-            WHEN has_fraction THEN 'double' WHEN has_wide THEN 'decimal' ELSE 'long' END AS data_type,
+            WHEN kinds IS NULL THEN 'string'
+            WHEN NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], kinds) THEN 'string'
+            WHEN has_fraction THEN 'double' WHEN has_wide THEN 'decimal'
+            ELSE 'long' END AS data_type,
        data_type IN ('array', 'struct') AS nested, present, filled
 FROM (SELECT field, count(*) AS present, count(*) FILTER (kind <> 'NULL') AS filled,
              list(DISTINCT kind) FILTER (kind <> 'NULL') AS kinds,
@@ -56,9 +58,11 @@ SELECT file_id,
        CASE WHEN records IS NULL THEN 'unreadable' WHEN records = 0 THEN 'empty'
             WHEN len(missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS verdict,
        records,
-       CASE WHEN records >= 0 THEN coalesce(array_to_string(missing, ','), '') END AS missing_columns,
+       CASE WHEN records >= 0 THEN coalesce(array_to_string(missing, ','), '')
+            END AS missing_columns,
        CASE WHEN records >= 0 THEN coalesce(array_to_string(nested, ','), '') END AS nested_columns
-FROM (SELECT *, list_filter(['brewery_type', 'state'], lambda c: NOT list_contains(names, c)) AS missing
+FROM (SELECT *,
+             list_filter(['brewery_type', 'state'], lambda c: NOT list_has(names, c)) AS missing
       FROM files)"""
 
 

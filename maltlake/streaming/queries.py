@@ -102,7 +102,8 @@ def stream_upsert_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CURRENT_LISTINGS_SQL = f"""
-SELECT id, change_id, name, brewery_type, city, state, updated_at FROM {curated_sql(_LIVE_CHANGES)}"""
+SELECT id, change_id, name, brewery_type, city, state, updated_at
+FROM {curated_sql(_LIVE_CHANGES)}"""
 
 
 def stream_gold_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,9 +22,10 @@ STATES = [
     *("Käarnt", "KÄARNT", "🍺 land", "L'Orv", "__HIVE_DEFAULT_PARTITION__", "x" * 249),
 ]
 TYPES = ["micro", "micro", "nano", "closed", None, "", "unknown", "Unknown", "micro ", "ALL"]
-NAMES = [None, "", " ", "Oar", "oar", 'The "Oar" }, {', "a\\", "Two\nlines", "é🍺", "n" * 300]
+NAMES = [None, "", "\u2003", "Oar", "oar", 'The "Oar" }, {', "a\\", "Two\nlines", "é🍺", "n" * 300]
 CITIES = [None, "", " ", "Unknown", "Elb", " Elb", "elb", "Orv", "Zeb", "Ulv", "é" * 130, "%" * 90]
 
+_HOUR = timedelta(hours=1)
 _TEXT, _LONG, _INT, _TIME = pa.string(), pa.int64(), pa.int32(), pa.timestamp("us", "UTC")
 _LISTING = {"name": _TEXT, "brewery_type": _TEXT, "city": _TEXT, "state": _TEXT}
 _NOT_ARRAYS = ["", "<html>busy</html>", '{"message":"no"}', "null", "[1]", '[{"id":1},null]']
@@ -116,11 +117,12 @@ def bronze_files(random: Random) -> tuple[dict, list[dict]]:
 
 def bronze_lines(random: Random) -> tuple[dict, list[dict]]:
     whole = [json.dumps(_record(random), ensure_ascii=random.random() < 0.5) for _ in range(150)]
-    too_long = [json.dumps({"state": state}) for state in ("x" * 250, "é" * 125, "%" * 84, "%" * 83)]
+    long_states = ("x" * 250, "é" * 125, "%" * 84, "%" * 83)
+    too_long = [json.dumps({"state": state}) for state in long_states]
     broken = ["", " ", "null", "[]", '"{}"', "[{}]", "{'id':1}", whole[0][:-1], whole[1] + whole[1]]
     payloads = [*whole, *whole[:5], *too_long, *broken, "{}", '{"id":1},"name":"torn"']
     rows = [
-        {"line_id": n, "landed_at": START + timedelta(hours=random.randrange(0, 96, 7)), "payload": p}
+        {"line_id": n, "landed_at": START + random.randrange(0, 96, 7) * _HOUR, "payload": p}
         for n, p in enumerate(payloads)
     ]
     return {"line_id": _LONG, "landed_at": _TIME, "payload": _TEXT}, rows
@@ -161,7 +163,8 @@ def brewery_snapshots(random: Random) -> tuple[dict, list[dict]]:
 def task_runs(random: Random) -> tuple[dict, list[dict]]:
     rows = []
     for task_run_id in range(400):
-        task = random.choice(["ingest_bronze", "transform_silver", "aggregate_gold"] * 5 + ["other"])
+        stages = ["ingest_bronze", "transform_silver", "aggregate_gold"]
+        task = random.choice(stages * 5 + ["other"])
         seconds = random.choice([None, -1, 0, 2.5, 2.5, 400, random.random() * 9])
         rows.append(
             {

@@ -40,7 +40,10 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
 ) -> dict:
     """Apply a column function to some values, and return each value with its result."""
     rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")

@@ -37,7 +37,8 @@ def changes_of(spark, *changes: tuple):
 
 def listings_of(spark, *listings: tuple):
     rows = [(listing, "micro", day(5), state) for listing, state in listings]
-    return spark.createDataFrame(rows, "id bigint, brewery_type string, updated_at timestamp, state string")
+    layout = "id bigint, brewery_type string, updated_at timestamp, state string"
+    return spark.createDataFrame(rows, layout)
 
 
 def stored(spark, silver: str):
@@ -93,7 +94,8 @@ def test_a_merge_cut_short_is_finished_by_running_it_again(spark, silver, batch,
 
 
 def test_a_table_emptied_by_deletes_can_be_filled_again(spark, silver):
-    merge_changes(changes_of(spark, *((listing, "delete", 9, None) for listing in range(5))), silver)
+    deletes = ((listing, "delete", 9, None) for listing in range(5))
+    merge_changes(changes_of(spark, *deletes), silver)
     assert folders(silver) == set()
     merge_changes(changes_of(spark, (1, "insert", 10, "Utah")), silver)
     assert stored(spark, silver) == bag([(1, "Utah")])
@@ -115,7 +117,12 @@ def test_only_changed_folders_are_refreshed(spark, silver):
     untouched = data_files(f"{silver}/state=Iowa")
     new = [(1, "Iowa"), (2, "Ohio"), (3, "Ohio"), (3, "Ohio"), (4, "Utah")]
     assert bag(refresh_partitions(listings_of(spark, *new), silver)) == bag(
-        [("Iowa", "keep", 1, 1), ("Ohio", "rewrite", 3, 3), ("Utah", "create", 0, 1), ("a=b", "drop", 1, 0)]
+        [
+            ("Iowa", "keep", 1, 1),
+            ("Ohio", "rewrite", 3, 3),
+            ("Utah", "create", 0, 1),
+            ("a=b", "drop", 1, 0),
+        ]
     )
     assert stored(spark, silver) == bag(new)
     assert data_files(f"{silver}/state=Iowa") == untouched

@@ -97,7 +97,8 @@ def test_the_fetch_log_feeds_the_health_report(spark):
 
 
 def test_a_failed_live_scan_leaves_the_lake_as_it_was(spark, lake):
-    healthy = live_endpoint(spark, URL, fetcher_of({1: page_of("Ohio", "Utah"), 2: page_of("Ohio")}))
+    served = {1: page_of("Ohio", "Utah"), 2: page_of("Ohio")}
+    healthy = live_endpoint(spark, URL, fetcher_of(served))
     assert refresh(spark, lake, healthy) == RefreshReport(3, 3, 3)
     bronze_files = data_files(lake.bronze)
 
@@ -126,7 +127,7 @@ def answer(monkeypatch, status: int, content: bytes, headers: dict[str, str]) ->
 @pytest.mark.parametrize(
     ("status", "content", "headers", "reply"),
     [
-        (200, "﻿é".encode(), {}, Reply(200, "é")),
+        (200, "\ufeffé".encode(), {}, Reply(200, "é")),
         (200, b"\xe9", {"Content-Type": "application/json; charset=latin-1"}, Reply(200, "é")),
         (200, b"\xe9", {}, Reply(200, None)),
         (429, b"slow down", {"Retry-After": " 7 "}, Reply(429, "slow down", 7)),
@@ -139,7 +140,8 @@ def test_http_responses_become_replies(monkeypatch, status, content, headers, re
 
 
 def test_a_retry_date_becomes_seconds(monkeypatch):
-    reply = answer(monkeypatch, 503, b"", {"Retry-After": formatdate(time.time() + 60, usegmt=True)})
+    in_a_minute = formatdate(time.time() + 60, usegmt=True)
+    reply = answer(monkeypatch, 503, b"", {"Retry-After": in_a_minute})
     assert 55 <= reply.retry_after <= 60
 
 

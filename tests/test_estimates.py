@@ -28,7 +28,8 @@ def is_near(estimate: int, truth: int) -> bool:
 def test_distinct_counts_per_state(spark, tables):
     truth = exact(
         tables,
-        f"SELECT state, count(*), count(DISTINCT id), count(DISTINCT city) FROM {SILVER} GROUP BY 1",
+        f"""SELECT state, count(*), count(DISTINCT id), count(DISTINCT city)
+            FROM {SILVER} GROUP BY 1""",
     )
     estimates = approx_distinct_by_state(spark, tables).collect()
     assert sorted(row.state for row in estimates) == sorted(truth)
@@ -39,7 +40,8 @@ def test_distinct_counts_per_state(spark, tables):
 
 
 def test_distinct_counts_of_many_values_of_nulls_and_of_the_empty_string(spark):
-    rows = spark.range(500_000).withColumns({"none": F.lit(None).cast("string"), "empty": F.lit("")})
+    constants = {"none": F.lit(None).cast("string"), "empty": F.lit("")}
+    rows = spark.range(500_000).withColumns(constants)
     row = estimate_distinct(rows, "empty", ids="id", nones="none", empties="empty").first()
     assert is_near(row.ids, 500_000) and (row.nones, row.empties) == (0, 1)
 
@@ -82,17 +84,21 @@ def test_daily_latency_percentiles(spark, tables):
         for percent in (50, 95, 99):
             estimate = day[f"p{percent}_ms"]
             places = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
-            assert min(abs(p - percent / 100 * len(values)) for p in places) <= 1 + len(values) / 100
+            rank_error = min(abs(place - percent / 100 * len(values)) for place in places)
+            assert rank_error <= 1 + len(values) / 100
 
 
 def test_changed_ids_per_day_and_week(spark, tables):
     truth = exact(
-        tables, "SELECT (updated_at AT TIME ZONE 'UTC')::DATE, list(id) FROM brewery_changes GROUP BY 1"
+        tables,
+        "SELECT (updated_at AT TIME ZONE 'UTC')::DATE, list(id) FROM brewery_changes GROUP BY 1",
     )
     days = approx_weekly_changed_ids(spark, tables).collect()
     assert sorted(day.change_date for day in days) == sorted(truth)
     for day in days:
         (ids,) = truth[day.change_date]
-        week = {i for d, (each,) in truth.items() if 0 <= (day.change_date - d).days < 7 for i in each}
+        days = (d for d in truth if 0 <= (day.change_date - d).days < 7)
+        week = {listing for d in days for listing in truth[d][0]}
         assert day.deliveries == len(ids)
-        assert is_near(day.approx_day_ids, len(set(ids))) and is_near(day.approx_week_ids, len(week))
+        assert is_near(day.approx_day_ids, len(set(ids)))
+        assert is_near(day.approx_week_ids, len(week))

@@ -12,7 +12,7 @@ from maltlake.sources.records import with_fields
 from tests.support import evaluate
 
 NOT_OBJECTS = [
-    *(None, "", " ", "null", "7", '""', '"{}"', "[]", "[{}]", "﻿{}"),
+    *(None, "", " ", "null", "7", '""', '"{}"', "[]", "[{}]", "\ufeff{}"),
     *('{"a":1', '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"x\ty"}', '{"a":"\\q"}'),
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},"b":2', '{"a":1},"b":{}', '{"a":1}}}', '{"a":1}]'),
 ]
@@ -34,7 +34,9 @@ def damaged_copies(text: str, count: int) -> set[str]:
     """Return copies of a text with a stretch replaced by a piece of JSON syntax, or by nothing."""
     random, pieces = Random(1), ["", "", '"', "\\", ",", ":", "{", "}", "[", "]", " ", "0", "null"]
     starts = (random.randrange(len(text) + 1) for _ in range(count))
-    return {text[:i] + random.choice(pieces) + text[i + random.choice([0, 1, 1, 9]) :] for i in starts}
+    return {
+        text[:i] + random.choice(pieces) + text[i + random.choice([0, 1, 1, 9]) :] for i in starts
+    }
 
 
 @pytest.mark.parametrize(
@@ -47,7 +49,8 @@ def test_anything_but_one_whole_object_gives_null(spark, read):
 
 
 def test_damaged_objects_are_judged_as_a_strict_parser_judges_them(spark):
-    texts = damaged_copies('{"id": -1.5e3, "na\\"me":"a \\"}\\\\ é","geo":{"t":[1,null,true]}}', 3_000)
+    whole = '{"id": -1.5e3, "na\\"me":"a \\"}\\\\ é","geo":{"t":[1,null,true]}}'
+    texts = damaged_copies(whole, 3_000)
     names = {t: sorted(parse(t)) if isinstance(parse(t), dict) else None for t in texts}
     kinds = evaluate(spark, json_text.field_kinds, texts)
 

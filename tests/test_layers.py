@@ -107,7 +107,7 @@ def test_nested_columns_are_reported_and_kept(load, caplog):
         ('[{"state": "Ohio"}]', PartitionKeyError),
         (json.dumps([{"id": 1, "state": "é" * 125}]), PartitionKeyError),
     ],
-    ids=["no records", "no bytes", "cut", "no objects", "two arrays", "lines", "only key", "long key"],
+    ids=["empty", "no bytes", "cut", "no objects", "two arrays", "lines", "only key", "long key"],
 )
 def test_unfit_bronze_keeps_the_old_silver(load, lake, content, error):
     load(LISTINGS)

@@ -102,7 +102,8 @@ def test_pointers_end_where_a_walk_ends_and_loops_are_found(spark, length):
     loops = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), *((node, node + 1) for node in range(-40, -4))]
     pointers = spark.createDataFrame(chain + loops, "node bigint, target bigint")
     assert bag(follow_pointers(pointers)) == bag(
-        [(node, 0, node, False) for node, _ in chain] + [(node, None, None, True) for node, _ in loops]
+        [(node, 0, node, False) for node, _ in chain]
+        + [(node, None, None, True) for node, _ in loops]
     )
 
 
@@ -121,7 +122,8 @@ def test_suggested_spellings_match_a_comparison_of_all_pairs(spark, tables):
     sizes = [(state, rows) for state, rows in sizes if len(state) >= 5 and state != "Unknown"]
     expected = []
     for state, rows in sizes:
-        options = [(edit_distance(state.lower(), s.lower()), -n, s) for s, n in sizes if n >= 10 * rows]
+        common = ((s, n) for s, n in sizes if n >= 10 * rows)
+        options = [(edit_distance(state.lower(), s.lower()), -n, s) for s, n in common]
         distance, minus_rows, suggestion = min(options, default=(3, 0, ""))
         if distance <= 2:
             expected.append((state, rows, suggestion, -minus_rows, distance))

@@ -95,6 +95,7 @@ SQL_OF_QUERY = {
     reports.gold_overcount: reports.OVERCOUNT_SQL,
     reports.top_cities_per_state: reports.TOP_CITIES_SQL,
     monitoring.api_health_by_hour: monitoring.HOURLY_HEALTH_SQL,
+    monitoring.refresh_run_log: monitoring.UNDISTURBED_RUN_SQL,
     monitoring.task_run_metrics: monitoring.STAGE_METRICS_SQL,
     monitoring.run_restart_points: monitoring.RESTART_POINTS_SQL,
     monitoring.reconcile_layer_counts: monitoring.LAYER_COUNTS_SQL,

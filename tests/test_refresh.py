@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from maltlake.cli import main
 from maltlake.errors import EmptyTableError, TotalsError
+from maltlake.monitoring.runs import reconcile_counts, restart_points
 from maltlake.plans import refresh as refresh_module
 from maltlake.plans.gold import read_gold
-from maltlake.plans.journal import STAGES, RunJournal
+from maltlake.plans.journal import STAGES, RunJournal, read_run_log
 from maltlake.plans.refresh import (
     RefreshReport,
     rebuild,
@@ -99,7 +99,8 @@ def test_a_rebuild_unites_the_fields_of_its_files_and_reports_unreadable_ones(
 
     assert rebuild(spark, bronze, lake) == RefreshReport(3, 3, 3)
     assert "1 unreadable files" in caplog.text and "2.json" in caplog.text
-    assert bag(read_partitioned(spark, lake.silver).select("state", "State_", "lat", "geo.X_")) == bag(
+    silver = read_partitioned(spark, lake.silver)
+    assert bag(silver.select("state", "State_", "lat", "geo.X_")) == bag(
         [("1", None, 1.5, 2), ("1.5", "other", None, None), ("Unknown", None, None, None)]
     )
     assert staging_folders(lake.root) == []
@@ -111,24 +112,16 @@ def test_a_rebuild_without_any_record_publishes_nothing(spark, lake, tmp_path):
     assert not Path(lake.silver).exists()
 
 
-def test_the_command_line_reports_a_missing_path_and_changes_nothing(spark, lake, capsys):
-    assert main(["rebuild", f"{lake.root}/nowhere", lake.root]) == 1
-    assert "Nothing is stored at" in capsys.readouterr().err
-    assert not Path(lake.root).exists()
+def test_the_run_log_shows_where_a_run_must_restart(spark, lake, listings):
+    def lose_a_row(rows):
+        return rows.limit(2)
 
-
-def test_the_command_line_runs_the_stages_with_other_columns(spark, lake, tmp_path):
-    bronze = land_files(tmp_path / "raw", [{"kind": "inn", "town": "a/b"}, {"town": None}])
-    columns = ["--location", "town", "--category", "kind", "--measure", "n"]
-    assert main([*columns, "silver", bronze, lake.silver, "--layout", "arrays"]) == 0
-    assert main([*columns, "gold", lake.silver, lake.gold]) == 0
-    assert [row.asDict() for row in spark.read.parquet(lake.gold).collect()] == [
-        {"kind": "inn", "town": "a_b", "n": 1},
-        {"kind": "unknown", "town": "Unknown", "n": 1},
-    ]
-
-
-def test_the_command_line_refreshes_a_lake(spark, lake, listings, tmp_path, capsys):
-    listings.write.parquet(str(tmp_path / "snapshot"))
-    assert main(["refresh", lake.root, "--snapshot", str(tmp_path / "snapshot")]) == 0
-    assert "gold_total=3" in capsys.readouterr().out
+    with pytest.raises(TotalsError):
+        refresh(spark, lake, snapshot_rows(listings), "monday", prepare=lose_a_row)
+    stopped = restart_points(read_run_log(spark, lake.runs)).drop("run_date")
+    assert bag(stopped) == bag([(0, "transform_silver", 2, True)])
+
+    refresh(spark, lake, snapshot_rows(listings), "monday")
+    tries = read_run_log(spark, lake.runs, feed_id=5)
+    assert restart_points(tries).isEmpty()
+    assert bag(reconcile_counts(tries).drop("run_date")) == bag([(5, 3, 3, 3, "balanced")])

@@ -1,4 +1,4 @@
-"""The paging rules applied to recorded responses, and landing the result. All bodies are made up."""
+"""The paging rules on recorded responses, and landing the result. All bodies are made up."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ CASES = {
         (True, 2, 5, 3, 1, 2300),
     ),
     "a fourth retry is not made": ([[*[error(504)] * 4, END]], (False, 1, 4, 3, 0, 1800)),
-    "the source may name the wait": ([[error(429, 7), error(503, 0), END]], (True, 1, 3, 2, 0, 7600)),
+    "the source sets the wait": ([[error(429, 7), error(503, 0), END]], (True, 1, 3, 2, 0, 7600)),
     "an overload without a wait is final": ([[error(503), END]], (False, 1, 1, 0, 0, 0)),
     "a missing retry is not waited for": ([[error(429, 7)]], (False, 1, 1, 0, 0, 0)),
     "a page is missing": ([[records(1)], [], [END]], (False, 2, 1, 0, 1, 500)),
@@ -91,7 +91,8 @@ def test_scans_that_span_several_blocks_of_pages(spark):
     assert bag(outcomes.select("scan_id", "completed", "last_page")) == bag(
         [*((scan, True, n + 1) for scan, n in full_pages.items()), (4, False, PAGES_PER_BLOCK + 1)]
     )
-    assert dict(completed_records(responses, outcomes).groupBy("scan_id").count().collect()) == full_pages
+    records_per_scan = completed_records(responses, outcomes).groupBy("scan_id").count()
+    assert dict(records_per_scan.collect()) == full_pages
 
 
 def test_records_land_exactly_as_they_were_served(spark, lake):
@@ -108,7 +109,8 @@ def test_only_a_completed_scan_replaces_its_old_records(spark, lake):
 
     assert land_scans(log_of(spark, again), lake.bronze) == IngestReport(2, 1, 1)
     assert landed_ids(spark, lake.bronze) == [(1, 10), (2, 2), (4, 4)]
-    assert bag(read_scan_log(spark, lake.bronze).where("NOT completed").select("scan_id")) == bag([(2,)])
+    failed = read_scan_log(spark, lake.bronze).where("NOT completed")
+    assert bag(failed.select("scan_id")) == bag([(2,)])
 
 
 def test_new_scans_do_not_rewrite_earlier_loads(spark, lake):

@@ -29,9 +29,9 @@ KEYS = {
     "a_\x01_b": "a_b",
     "New\tYork": "NewYork",
     "\x01 Ohio": "Ohio",
-    "\xa0Ohio　": "Ohio",
-    "Ohio  ": "Ohio",
-    "​Ohio": "​Ohio",
+    "\xa0Ohio\u3000": "Ohio",
+    "Ohio \u2028": "Ohio",
+    "\u200bOhio": "\u200bOhio",
     "Kärnten": "Kärnten",
     "a=b%c": "a=b%c",
     "__HIVE_DEFAULT_PARTITION__": "_HIVE_DEFAULT_PARTITION_",
@@ -41,6 +41,7 @@ KEYS = {
     "🍺" * 300: "🍺" * 255,
     "𠀀" * 256: "𠀀" * 255,
 }
+TRICKY = " _/:\x00\t\x1f\x7f\x85\xa0\u200baé.-&"
 
 
 def test_partition_keys(spark):
@@ -48,20 +49,21 @@ def test_partition_keys(spark):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from(" _/:\x00\t\x1f\x7f\x85\xa0​aé.-") | st.characters(codec="utf-8")), min_size=30))
+@given(st.lists(st.text(st.sampled_from(TRICKY) | st.characters(codec="utf-8")), min_size=30))
 def test_partition_key_agrees_with_the_rules_applied_one_by_one(spark, values):
     sql = f"SELECT value, {key_sql('value')} FROM (SELECT unnest(?::VARCHAR[]) AS value)"
-    assert evaluate(spark, text.partition_key, values) == dict(duckdb.execute(sql, [values]).fetchall())
+    expected = dict(duckdb.execute(sql, [values]).fetchall())
+    assert evaluate(spark, text.partition_key, values) == expected
 
 
 def test_partition_key_takes_any_type_default_and_limit(spark):
-    keys = evaluate(spark, lambda c: text.partition_key(c, "none", limit=3), [7, 12345, None], "int")
+    keys = evaluate(spark, lambda c: text.partition_key(c, "none", 3), [7, 12345, None], "int")
     assert keys == {7: "7", 12345: "123", None: "none"}
 
 
 def test_stripping_agrees_with_python_for_every_white_space_character(spark):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
-    values = [f"{space}{space}a{space}b{space}" for space in [*spaces, "​", "﻿", "\x00"]]
+    values = [f"{space}{space}a{space}b{space}" for space in [*spaces, "\u200b", "\ufeff", "\x00"]]
     assert evaluate(spark, text.strip_white_space, values) == {v: v.strip() for v in values}
 
 
@@ -75,7 +77,7 @@ def test_trimming_drops_plain_spaces_only(spark):
 
 
 def test_only_white_space_is_not_filled(spark):
-    filled = {None: False, "": False, " \t\xa0\x85": False, "​": True, " n/a ": True}
+    filled = {None: False, "": False, " \t\xa0\x85": False, "\u200b": True, " n/a ": True}
     assert evaluate(spark, text.is_filled, filled) == filled
 
 
