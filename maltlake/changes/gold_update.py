@@ -42,9 +42,10 @@ def update_gold(
         log.warning("Batch %s is already part of %s", batch_id, gold)
         changes = changes.limit(0)
 
-    effective = effective_changes(listings, changes, dimensions.keys)
-    removed = effective.select(F.inline("replaced"))
-    added = curate(without_deletes(effective), dimensions).withColumn("rows", F.lit(1))
+    needed = changes.select("id", "change_id", "op", "updated_at", *dimensions.keys)
+    effective = effective_changes(listings, needed)
+    removed = listings.join(effective, "id", "semi")
+    added = curate(without_deletes(effective), dimensions)
     shifted = store(shift_counts(read_gold(spark, gold, dimensions), removed, added, dimensions))
     if batch_id not in applied:
         publish_counts(shifted, gold, {"batches": [*applied, batch_id]}, dimensions)
@@ -54,11 +55,12 @@ def update_gold(
 def shift_counts(
     counts: DataFrame, removed: DataFrame, added: DataFrame, dimensions: Dimensions = BREWERIES
 ) -> DataFrame:
-    """Take the ``rows`` of ``removed`` from gold counts, and add those of ``added``."""
+    """Count the ``removed`` rows out of gold ``counts``, and the ``added`` rows into them."""
     keys, measure = dimensions.keys, dimensions.measure
     parts = (
-        part.select(*keys, F.col(amount).alias(name))
-        for part, amount, name in zip((counts, removed, added), (measure, "rows", "rows"), _AMOUNTS)
+        counts.select(*keys, F.col(measure).alias("old_count")),
+        removed.select(*keys, F.lit(1).alias("removed")),
+        added.select(*keys, F.lit(1).alias("added")),
     )
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     sums = sum_by(fill_nulls(together, dimensions.null_labels).fillna(0), keys, *_AMOUNTS)

@@ -42,25 +42,19 @@ def without_deletes(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("op") != DELETE)
 
 
-def effective_changes(listings: DataFrame, changes: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Return, stored, the deciding changes that are not older than their listing's rows.
+def effective_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Return the deciding changes that are not older than any row of their listing.
 
-    ``replaced`` says where those rows are: one entry for each combination of the ``groups``
-    columns, with its number of ``rows``. It is counted before it is collected, so it has at most
-    one entry per folder or gold group however often an id repeats.
+    The result is stored. A join with it is then a broadcast if it measures small, and otherwise
+    one in which adaptive execution can split the rows of a hot id.
     """
-    # Catalyst moves the join below the count only if the changed ids are few enough to broadcast.
-    # Otherwise the count comes first, so the rows of a hot id never meet in one task.
-    held = (
-        listings.groupBy("id", *groups)
-        .agg(F.count("*").alias("rows"), F.max("updated_at").alias("stored_at"))
+    # Catalyst moves this join below the aggregate only if the ids are few enough to broadcast.
+    # Otherwise the aggregate comes first, so the rows of a hot id never meet in one task.
+    edit_times = (
+        listings.groupBy("id")
+        .agg(F.max("updated_at").alias("stored_at"))
         .join(changes.select("id").distinct(), "id", "semi")
-        .groupBy("id")
-        .agg(
-            F.max("stored_at").alias("stored_at"),
-            F.collect_list(F.struct(*groups, "rows")).alias("replaced"),
-        )
     )
     is_current = F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("updated_at"))
-    matched = deciding_changes(changes).join(held, "id", "left")
+    matched = deciding_changes(changes).join(edit_times, "id", "left")
     return store(matched.where(is_current).drop("stored_at"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.folders import folder_name
-from maltlake.operators.checks import require_count
+from maltlake.operators.checks import nested_columns, require_count
 from maltlake.operators.counts import sum_by
-from maltlake.operators.reuse import measure_and_store
+from maltlake.operators.reuse import measure_and_store, store
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
 from maltlake.sinks.publish import staged
@@ -22,26 +22,35 @@ log = logging.getLogger(__name__)
 
 CREATE, DROP, KEEP, REWRITE = "create", "drop", "keep", "rewrite"
 
+_SIZES = ("old_rows", "new_rows")
+
 
 def compare_partitions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Give each key's ``action``, with its ``old_rows`` and ``new_rows``.
 
-    Rows are compared by value and by number of copies, not by a checksum that could collide.
+    A checksum needs no shuffle of the rows, and proves most changed keys changed. Checksums can
+    collide, so the keys that look alike are then compared by value and by number of copies.
     """
     sides = old.withColumns({"old_rows": F.lit(1), "new_rows": F.lit(0)}).unionByName(
         new.withColumns({"old_rows": F.lit(0), "new_rows": F.lit(1)}), allowMissingColumns=True
     )
-    copies = sum_by(sides, sides.drop("old_rows", "new_rows").columns, "old_rows", "new_rows")
-    old_rows, new_rows = F.sum("old_rows"), F.sum("new_rows")
+    content = sides.drop(*_SIZES)
+    checksum = F.bit_xor(F.xxhash64(*content.drop(*nested_columns(content)).columns))
+    sizes = (F.sum(name).alias(name) for name in _SIZES)
+    keys = store(sides.groupBy(key).agg(*sizes, checksum.alias("checksum")))
+
+    old_rows, new_rows = map(F.col, _SIZES)
+    looks_alike = (old_rows == new_rows) & (F.col("checksum") == 0)
+    alike = [row[key] for row in keys.where(looks_alike).collect()]
+    copies = sum_by(sides.where(F.col(key).isin(alike)), content.columns, *_SIZES)
+    verdicts = copies.groupBy(key).agg(F.bool_and(old_rows == new_rows).alias("is_equal"))
     action = (
         F.when(old_rows == 0, CREATE)
         .when(new_rows == 0, DROP)
-        .when(F.bool_and(F.col("old_rows") == F.col("new_rows")), KEEP)
+        .when(F.col("is_equal"), KEEP)
         .otherwise(REWRITE)
     )
-    return copies.groupBy(key).agg(
-        action.alias("action"), old_rows.alias("old_rows"), new_rows.alias("new_rows")
-    )
+    return keys.join(verdicts, key, "left").select(key, action.alias("action"), *_SIZES)
 
 
 def refresh_partitions(

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.changes.latest import effective_changes, without_deletes
 from maltlake.errors import EmptyTableError
 from maltlake.functions.folders import folder_name
+from maltlake.operators.reuse import measure_and_store
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
 from maltlake.sinks.publish import staged
@@ -18,37 +20,65 @@ from maltlake.sources.tables import read_partitioned
 
 log = logging.getLogger(__name__)
 
+MAX_SWAPPED_FILES = 10_000
+
 _FEED_COLUMNS = ("change_id", "op", "published_at", "merged_into")
+_FILE = "_file"
+
 
+def merge_changes(
+    changes: DataFrame,
+    silver: str,
+    dimensions: Dimensions = BREWERIES,
+    max_files: int = MAX_SWAPPED_FILES,
+) -> list[str]:
+    """Apply inserts, updates and deletes to silver, and return the locations that changed.
 
-def merge_changes(changes: DataFrame, silver: str, dimensions: Dimensions = BREWERIES) -> list[str]:
-    """Apply inserts, updates and deletes to silver, and return the locations rewritten.
+    An id's deciding change replaces all its rows, unless one of them is newer, so merging the same
+    changes again ends in the same table. Columns that the feed lacks are null in the new row.
 
-    An id's deciding change replaces all its rows, unless one of them is newer. Only folders that
-    lose or gain a row are rewritten. Merging the same changes again, even after a stop halfway
-    through the switch, ends in the same table.
+    Only the files that lose a row are rewritten. Files are swapped one at a time, so beyond
+    ``max_files`` of them it is quicker to rewrite and swap their whole folders.
     """
     spark, key = changes.sparkSession, dimensions.location
     with staged(spark, silver) as draft:
-        listings = _stored_listings(silver, changes)
-        effective = effective_changes(listings, changes, [key])
+        listings = _listings_with_files(silver, changes)
+        effective = effective_changes(listings, changes)
         shared_columns = [name for name in listings.columns if name in changes.columns]
         added = curate(without_deletes(effective).select(*shared_columns), dimensions)
 
-        vacated = effective.select(F.explode(f"replaced.{key}"))
-        locations = sorted(row[0] for row in vacated.union(added.select(key)).distinct().collect())
-        if locations:
-            kept = listings.where(F.col(key).isin(locations)).join(effective, "id", "anti")
-            merged = kept.select(*listings.columns).unionByName(added, allowMissingColumns=True)
+        def write_draft(is_rewritten: Column) -> None:
+            kept = listings.where(is_rewritten).join(effective, "id", "anti")
+            merged = kept.unionByName(added, allowMissingColumns=True).drop(_FILE)
             write_partitioned(merged, draft.path, key)
+
+        vacated = listings.join(effective, "id", "semi").select(key, _FILE)
+        places, measured = measure_and_store(
+            vacated.unionByName(added.select(key), allowMissingColumns=True).distinct(),
+            files=F.count(_FILE),
+            locations=F.collect_set(key),
+        )
+        locations = sorted(measured["locations"])
+        if measured["files"] > max_files:
+            write_draft(F.col(key).isin(locations))
             draft.replace_folders(drop=[folder_name(key, location) for location in locations])
+        elif locations:
+            files = [row[_FILE] for row in places.dropna(subset=_FILE).collect()]
+            write_draft(F.col(_FILE).isin(files))
+            draft.replace_files(drop=map(_folder_and_name, files))
     log.info("Merged changes into %d folders of %s", len(locations), silver)
     return locations
 
 
-def _stored_listings(silver: str, changes: DataFrame) -> DataFrame:
+def _listings_with_files(silver: str, changes: DataFrame) -> DataFrame:
     """Read silver. Once deletes have taken all its files, its columns are those of the changes."""
     try:
-        return read_partitioned(changes.sparkSession, silver)
+        listings = read_partitioned(changes.sparkSession, silver)
     except EmptyTableError:
-        return changes.drop(*_FEED_COLUMNS).limit(0)
+        return changes.drop(*_FEED_COLUMNS).withColumn(_FILE, F.lit("")).limit(0)
+    return listings.withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def _folder_and_name(file_uri: str) -> tuple[str, str]:
+    *_, folder, name = file_uri.split("/")
+    return unquote(folder), unquote(name)

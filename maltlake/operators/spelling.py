@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maltlake.operators.reuse import with_column_once
+
 
 def join_similar(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int
@@ -20,7 +22,7 @@ def join_similar(
         _shortened(right, right_text, max_distance), "_form"
     )
     distance = F.levenshtein(left_text, right_text, max_distance)
-    measured = pairs.drop("_form").distinct().withColumn("distance", distance)
+    measured = with_column_once(pairs.drop("_form").distinct(), "distance", distance)
     return measured.where(F.col("distance") >= 0)
 
 

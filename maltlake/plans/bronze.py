@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maltlake.session import dated_name
 from maltlake.sinks.publish import staged
 from maltlake.sinks.tables import publish_lines
 from maltlake.sinks.writers import observed, write_lines, write_parquet
@@ -59,7 +58,7 @@ def land_scans(
     provided there is one. How every scan ended is kept for :func:`read_scan_log`.
     """
     spark = responses.sparkSession
-    load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    load = f"load={dated_name()}"
     outcomes, scans, completed = _log_outcomes(scan_outcomes(responses, policy), bronze, load)
     if completed < scans:
         log.warning("%d of %d scans failed; see %s", scans - completed, scans, _scan_log(bronze))
@@ -131,18 +130,26 @@ def _log_outcomes(outcomes: DataFrame, bronze: str, load: str) -> tuple[DataFram
 
 
 def _write_surviving_lines(outcomes: DataFrame, bronze: str, draft: str) -> list[str]:
-    """Copy the loads that hold a newly completed scan, less those scans. Return their folders."""
+    """Return the folders of the loads that hold a newly completed scan, and copy their other scans.
+
+    The scan log tells which loads those are, so one that is replaced in full is not even read.
+    """
     spark = outcomes.sparkSession
     loads = [name.removeprefix("load=") for name in Storage(spark, bronze).names(bronze)]
     if not loads:
         return []
-    replaced = outcomes.where("completed").select("scan_id")
+    replaced = outcomes.where("completed").select("scan_id", F.lit(True).alias("is_replaced"))
     earlier = read_partitions(spark, _scan_log(bronze), "load", loads).where("completed")
-    holding = earlier.join(replaced, "scan_id", "semi").select("load").distinct()
-    folders = [f"load={row.load}" for row in holding.collect()]
-    if folders:
-        lines = spark.read.option("basePath", bronze).text([f"{bronze}/{f}" for f in folders])
+    outdated = (
+        earlier.join(replaced, "scan_id", "left")
+        .groupBy("load")
+        .agg(F.count("*").alias("scans"), F.count("is_replaced").alias("replaced"))
+        .where(F.col("replaced") > 0)
+        .collect()
+    )
+    if mixed := [f"{bronze}/load={row.load}" for row in outdated if row.replaced < row.scans]:
+        lines = spark.read.option("basePath", bronze).text(mixed)
         scan_id = F.get_json_object("value", "$.scan_id").cast("bigint")
         surviving = lines.withColumn("scan_id", scan_id).join(replaced, "scan_id", "anti")
         surviving.drop("scan_id").write.partitionBy("load").text(draft)
-    return folders
+    return [f"load={row.load}" for row in outdated]

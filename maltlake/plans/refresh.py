@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from maltlake.plans.gold import build_gold
 from maltlake.plans.journal import AGGREGATE, INGEST, STAGE_RETRIES, TRANSFORM, RunJournal
 from maltlake.plans.lake import BREWERIES, Dimensions, Lake
 from maltlake.plans.silver import build_silver
+from maltlake.session import dated_name
 from maltlake.sinks.publish import staged
 from maltlake.sinks.tables import publish_json_rows
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher, fetch_feeds
@@ -96,7 +96,7 @@ def refresh(
     with the same ``run_id``, from any process, resumes at that stage. ``prepare`` may add or
     change columns on the way from bronze to silver.
     """
-    run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_id = run_id or dated_name()
     log.info("Refreshing %s as run %s", lake.root, run_id)
     journal = RunJournal(spark, f"{lake.runs}/{run_id}", retries)
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/maltlake/{label}-{uuid.uuid4().hex}"
 
 
+def dated_name() -> str:
+    """Return a new, unique name that sorts after the ones made before it."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def task_slots(spark: SparkSession) -> int:
     """Return the number of tasks that the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,75 +1,84 @@
-"""Replace a table, or some of its folders, only after the new data is written and checked.
+"""Replace a table, or parts of it, only after the new data is written and checked.
 
 New data goes to a hidden folder beside the table and is then renamed into place, so a table stays
 a plain folder that any reader can open. What it replaces is kept under ``_replaced/<table>/``
 beside the table: published data is never deleted here, and how long old versions are kept is for
 the lake's owner to decide.
 
-A table has one writer at a time. Between two renames a reader can miss a folder for a moment, and
-on object stores without a real rename the switch copies the data.
+A switch that fails is undone at once, and one whose process is killed is undone by the table's
+next writer. A table has one writer at a time. A reader can see a switch half done while it runs,
+and on object stores without a real rename the switch copies the data.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from maltlake.session import dated_name
 from maltlake.storage import Storage
 
 log = logging.getLogger(__name__)
 
 _NOTE = "_note.json"
+# A part is a folder or a file, named by its path within the table. This one is the table itself.
+_WHOLE = ""
 
 
 class _Table:
-    """A table's place in storage, and the places where its replaced data goes."""
+    """A table's place in storage, and the place where its replaced parts go."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.storage = Storage(spark, path)
         self.parent, name = self.storage.split(path)
         self.path = f"{self.parent}/{name}"
         self.history = f"{self.parent}/_replaced/{name}"
-
-    def pending(self, kind: str) -> str:
-        """Return where an outgoing ``table``, or outgoing ``folders``, wait during a switch."""
-        return f"{self.history}/_pending-{kind}"
-
-    def switch(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Make the moves whose source exists, and undo them all if one fails."""
-        done = []
+        self._pending = f"{self.history}/_pending"
+
+    def switch(self, source: str, parts: Collection[str]) -> None:
+        """Make the table's ``parts`` those under ``source``: all of them, or none."""
+        exists, move = self.storage.exists, self.storage.move
+        outgoing = {part for part in parts if exists(f"{self.path}/{part}")}
+        incoming = {part for part in parts if exists(f"{source}/{part}")}
+        if _WHOLE in parts and not outgoing:
+            move(source, self.path)
+            return
+        intent = {"source": source, "outgoing": sorted(outgoing), "incoming": sorted(incoming)}
+        self.storage.write_note(f"{self._pending}/intent.json", intent)
         try:
-            for source, destination in moves:
-                if self.storage.exists(source):
-                    self.storage.move(source, destination)
-                    done.append((source, destination))
+            for part in sorted(parts):
+                if part in outgoing:
+                    move(f"{self.path}/{part}", f"{self._pending}/data/{part}")
+                if part in incoming:
+                    move(f"{source}/{part}", f"{self.path}/{part}")
+            self._close("table" if _WHOLE in parts else "parts")
         except BaseException:
-            for source, destination in reversed(done):
-                self.storage.move(destination, source)
+            self.recover()
             raise
-        self._archive()
 
     def recover(self) -> None:
-        """Put back what a killed process moved out and did not get to replace."""
-        outgoing = self.pending("folders")
-        moves = [(self.pending("table"), self.path)]
-        moves += [(f"{outgoing}/{n}", f"{self.path}/{n}") for n in self.storage.names(outgoing)]
-        for source, destination in moves:
-            if self.storage.exists(source) and not self.storage.exists(destination):
-                log.warning("Restoring %s after an interrupted switch", destination)
-                self.storage.move(source, destination)
-        self._archive()
-
-    def _archive(self) -> None:
-        for kind in ("table", "folders"):
-            if self.storage.exists(self.pending(kind)):
-                stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-                self.storage.move(self.pending(kind), f"{self.history}/{stamp}-{kind}")
+        """Undo a switch that was begun and not closed. This too may be cut short and repeated."""
+        intent = self.storage.read_note(f"{self._pending}/intent.json")
+        if not intent:
+            return
+        log.warning("Undoing an unfinished switch of %s", self.path)
+        exists, move = self.storage.exists, self.storage.move
+        moved_out = {part for part in intent["outgoing"] if exists(f"{self._pending}/data/{part}")}
+        still_old = set(intent["outgoing"]) - moved_out
+        for part in intent["incoming"]:
+            if part not in still_old and exists(f"{self.path}/{part}"):
+                move(f"{self.path}/{part}", f"{intent['source']}/{part}")
+        for part in moved_out:
+            move(f"{self._pending}/data/{part}", f"{self.path}/{part}")
+        self._close("undone")
+
+    def _close(self, outcome: str) -> None:
+        self.storage.move(self._pending, f"{self.history}/{dated_name()}-{outcome}")
 
 
 class Draft:
@@ -77,33 +86,48 @@ class Draft:
 
     def __init__(self, table: _Table, path: str) -> None:
         self._table = table
+        self._storage = table.storage
         self.path = path
 
     def attach_note(self, note: dict[str, Any]) -> None:
         """Store facts about the written data that must change in the same rename as the data."""
-        self._table.storage.write_note(f"{self.path}/{_NOTE}", note)
+        self._storage.write_note(f"{self.path}/{_NOTE}", note)
 
     def replace_table(self) -> None:
         """Make the draft the whole table. Folders that the draft lacks leave the table."""
-        table = self._table
-        table.storage.require(self.path)
-        table.switch([(table.path, table.pending("table")), (self.path, table.path)])
+        self._storage.require(self.path)
+        self._table.switch(self.path, [_WHOLE])
 
     def replace_folders(self, drop: Iterable[str] = ()) -> None:
         """Swap in the draft's folders, and take out those in ``drop`` that the draft lacks.
 
-        The table's other folders are not touched. If it has no others, it is switched as a whole.
+        The table's other folders are not touched.
         """
-        table = self._table
-        names = {*table.storage.names(self.path), *drop}
-        if names.issuperset(table.storage.names(table.path)):
+        self._replace_parts({*self._storage.names(self.path), *drop})
+
+    def replace_files(self, drop: Iterable[tuple[str, str]]) -> None:
+        """Add the draft's files to their folders, and take out each ``(folder, file)`` in ``drop``.
+
+        A folder that is left without files leaves the table.
+        """
+        dropped, parts = defaultdict(set), set()
+        for folder, file in drop:
+            self._storage.require(f"{self._table.path}/{folder}/{file}")
+            dropped[folder].add(file)
+        for folder in {*dropped, *self._storage.names(self.path)}:
+            if dropped[folder].issuperset(self._storage.names(f"{self._table.path}/{folder}")):
+                parts.add(folder)
+            else:
+                files = {*dropped[folder], *self._storage.names(f"{self.path}/{folder}")}
+                parts.update(f"{folder}/{file}" for file in files)
+        self._replace_parts(parts)
+
+    def _replace_parts(self, parts: set[str]) -> None:
+        """Switch some parts. If they are all that the table has, two renames will do."""
+        if parts.issuperset(self._storage.names(self._table.path)):
             self.replace_table()
-            return
-        moves = []
-        for name in sorted(names):
-            moves.append((f"{table.path}/{name}", f"{table.pending('folders')}/{name}"))
-            moves.append((f"{self.path}/{name}", f"{table.path}/{name}"))
-        table.switch(moves)
+        else:
+            self._table.switch(self.path, parts)
 
 
 @contextmanager
@@ -118,10 +142,7 @@ def staged(spark: SparkSession, target: str) -> Iterator[Draft]:
 
 
 def recover(spark: SparkSession, target: str) -> None:
-    """Repair a switch that was cut short. A job that reads its own target calls this first.
-
-    Afterwards each folder of the table is whole, in its old or in its new version.
-    """
+    """Undo a switch that was cut short. A job that reads its own target calls this first."""
     _Table(spark, target).recover()
 
 
@@ -137,5 +158,4 @@ def restore_previous(spark: SparkSession, target: str) -> None:
     versions = [name for name in table.storage.names(table.history) if name.endswith("-table")]
     if not versions:
         raise FileNotFoundError(f"No earlier version of {target} is kept")
-    previous = f"{table.history}/{versions[-1]}"
-    table.switch([(table.path, table.pending("table")), (previous, table.path)])
+    table.switch(f"{table.history}/{versions[-1]}/data", [_WHOLE])

@@ -13,6 +13,7 @@ from maltlake.operators.defaults import fill_nulls
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.quarantine import write_sorted_lines
 from maltlake.plans.silver import curate
+from maltlake.session import settings
 from maltlake.sinks.append import append_once
 from maltlake.sinks.publish import staged
 from maltlake.sinks.writers import observed, write_sorted_file
@@ -21,6 +22,9 @@ from maltlake.streaming.batches import run_batches
 
 log = logging.getLogger(__name__)
 
+# Lines are counted before the shuffle, and every partition of the state writes files in each batch.
+_STATE_PARTITIONS = 8
+
 
 def append_to_silver(lines: DataFrame, silver: str, quarantine: str, checkpoint: str) -> None:
     """Append each line to its state's folder in silver, or to the quarantine with its reason.
@@ -62,4 +66,5 @@ def count_into_gold(
     totals = listings.groupBy("is_object", *keys).agg(
         F.count("*").alias(measure), F.max("landed_at").alias("last_landed_at")
     )
-    run_batches(totals, publish, checkpoint, gold, mode="complete")
+    with settings(lines.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        run_batches(totals, publish, checkpoint, gold, mode="complete")

@@ -61,9 +61,6 @@ def count_listings_into_gold(
     """
     table = f"{checkpoint}/listings"
 
-    def counted(deciding: DataFrame) -> DataFrame:
-        return without_deletes(deciding).withColumn("rows", F.lit(1))
-
     def new_counts(part: DataFrame, batch_id: int) -> DataFrame:
         spark = part.sparkSession
         if not Storage(spark, gold).exists(gold):
@@ -74,7 +71,7 @@ def count_listings_into_gold(
         before = deciding_changes(earlier.join(part, "id", "semi"))
         after = deciding_changes(before.unionByName(part))
         old_counts = read_gold(spark, gold, dimensions)
-        return shift_counts(old_counts, counted(before), counted(after), dimensions)
+        return shift_counts(old_counts, without_deletes(before), without_deletes(after), dimensions)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark, part = batch.sparkSession, _add_part(deciding_changes(batch), table, batch_id)

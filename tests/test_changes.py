@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise, product
+from random import Random
 
 import pytest
 
@@ -12,10 +14,12 @@ from maltlake.changes.gold_update import update_gold
 from maltlake.changes.history import listing_versions
 from maltlake.changes.marks import load_new_changes, read_loaded_changes
 from maltlake.changes.partitions import refresh_partitions
+from maltlake.changes.snapshots import diff_snapshots
 from maltlake.changes.upsert import merge_changes
 from maltlake.errors import EmptyTableError, PartitionKeyError
 from maltlake.plans.gold import build_gold, read_gold
 from maltlake.plans.silver import publish_silver
+from maltlake.sinks.writers import write_partitioned
 from maltlake.sources.tables import read_partitioned
 from tests.support import bag, data_files, failing_calls, failing_moves, folders
 
@@ -79,6 +83,25 @@ def test_a_merge_rewrites_only_the_folders_it_changes(spark, silver, batch):
     assert stored(spark, silver) == bag(AFTER)
 
 
+@pytest.mark.parametrize(("max_files", "keeps_other_files"), [(3, True), (2, False)])
+def test_a_small_merge_rewrites_only_the_files_that_lose_a_row(
+    spark, silver, max_files, keeps_other_files
+):
+    state = "é +%20#"
+    write_partitioned(listings_of(spark, (6, state), (7, state)), silver, "state", append=True)
+    earlier_files = data_files(silver)
+    write_partitioned(listings_of(spark, (8, "Ohio"), (9, state)), silver, "state", append=True)
+    other_files = data_files(silver) - earlier_files
+
+    edits = [(2, "update", 7, state), (4, "delete", 7, None), (6, "update", 7, "Iowa")]
+    merge_changes(changes_of(spark, *edits), silver, max_files=max_files)
+    assert stored(spark, silver) == bag(
+        [(1, "Iowa"), (6, "Iowa"), (3, "Ohio"), (8, "Ohio"), (2, state), (7, state), (9, state)]
+    )
+    assert len(folders(silver)) == 3
+    assert (other_files <= data_files(silver)) == keeps_other_files
+
+
 def test_a_merge_that_fails_keeps_the_table(spark, silver):
     with pytest.raises(PartitionKeyError):
         merge_changes(changes_of(spark, (2, "update", 9, "x" * 250)), silver)
@@ -128,6 +151,12 @@ def test_only_changed_folders_are_refreshed(spark, silver):
     assert data_files(f"{silver}/state=Iowa") == untouched
 
 
+def test_a_folder_is_refreshed_although_its_checksum_is_unchanged(spark, silver):
+    new = [(9, state) if listing == 2 else (listing, state) for listing, state in BEFORE]
+    assert ("Ohio", "rewrite", 3, 3) in bag(refresh_partitions(listings_of(spark, *new), silver))
+    assert stored(spark, silver) == bag(new)
+
+
 @pytest.mark.parametrize("move", [2, 4])
 def test_a_folder_refresh_cut_short_is_finished_by_running_it_again(spark, silver, move):
     with failing_moves(range(move, 99)), pytest.raises(OSError, match="refused"):
@@ -187,3 +216,23 @@ def test_versions_open_on_a_difference_and_close_on_a_delete(spark):
     assert bag(versions.selectExpr("version", "state", "day(valid_from)", "day(valid_to)")) == bag(
         [(1, None, 2, 4), (2, "Ohio", 4, 5), (3, "Ohio", 7, None)]
     )
+
+
+def test_differences_over_more_dates_than_one_mask_holds(spark):
+    random = Random(5)
+    dates = [date(2024, 1, 1) + timedelta(days) for days in sorted(random.sample(range(400), 140))]
+    contents = {(each, listing): set() for each in dates for listing in range(1, 9)}
+    rows = [(each, 0, "always there") for each in dates]
+    for (each, listing), content in contents.items():
+        for name in random.choices([None, "", "Oar"], [1, 1, 6], k=random.randrange(3)):
+            content.add(name)
+            rows.append((each, listing, name))
+
+    expected = []
+    for (before, after), listing in product(pairwise(dates), range(1, 9)):
+        was, now = contents[before, listing], contents[after, listing]
+        if was != now:
+            kind = "added" if not was else "removed" if not now else "changed"
+            expected.append((after, listing, before, kind))
+    snapshots = spark.createDataFrame(rows, "snapshot_date date, id bigint, name string")
+    assert bag(diff_snapshots(snapshots, ["name"])) == bag(expected)

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from maltlake.changes.latest import effective_changes
 from maltlake.changes.queries import dedupe_latest_records, listing_lifespans, snapshot_diff
 from maltlake.functions.queries import clean_partition_keys
 from maltlake.monitoring.queries import feed_freshness
@@ -18,6 +19,7 @@ from maltlake.reports.queries import gold_by_country, gold_type_shares, top_citi
 from maltlake.schemas.queries import infer_bronze_schema, validate_bronze_files
 from maltlake.session import settings
 from maltlake.sources.queries import page_overlap_audit, page_scan_outcomes
+from maltlake.sources.scans import completed_records, scan_outcomes
 from maltlake.sources.tables import read_table
 from tests.support import NO_BROADCAST, bag, final_plan
 
@@ -68,3 +70,24 @@ def test_totals_are_joined_back_to_a_hot_group_in_many_tasks(spark):
         joined = with_group_totals(rows, "key", member="id", size=F.count("*"))
         rows_per_task = bag(joined.select(F.spark_partition_id()))
     assert rows_per_task.total() == 40_000 and max(rows_per_task.values()) < 8_000
+
+
+def test_response_bodies_are_not_shuffled(spark, odd_tables):
+    responses = read_table(spark, odd_tables, "api_responses")
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(completed_records(responses, scan_outcomes(responses)))
+    assert "body" in plan and "ShuffleQueryStage" not in plan
+
+
+def test_a_hot_id_is_split_where_changes_meet_the_listings(spark):
+    listings = spark.range(300_000, numPartitions=8).select(
+        F.least("id", F.lit(1_000)).alias("id"), F.timestamp_seconds("id").alias("updated_at")
+    )
+    changes = listings.withColumn("change_id", F.unix_seconds("updated_at"))
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, NO_BROADCAST | small_tasks):
+        replaced = listings.join(effective_changes(listings, changes), "id", "semi")
+        assert "skew=true" in final_plan(replaced.agg(F.max("updated_at")))

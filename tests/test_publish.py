@@ -81,14 +81,14 @@ def test_an_unfit_version_changes_nothing(spark, table, rows, error):
     assert_untouched(spark, table)
 
 
-@pytest.mark.parametrize("move", [1, 2])
+@pytest.mark.parametrize("move", range(1, 5))
 def test_a_failed_table_switch_is_undone(spark, table, move):
     with failing_moves({move}), pytest.raises(OSError, match="refused"):
         publish_partitioned(spark.createDataFrame(NEW, LAYOUT), table, "k")
     assert_untouched(spark, table)
 
 
-@pytest.mark.parametrize("move", [1, 2, 3, 4])
+@pytest.mark.parametrize("move", range(1, 7))
 def test_a_failed_folder_switch_is_undone(spark, table, move):
     with failing_moves({move}), pytest.raises(OSError, match="refused"):
         replace_some_folders(spark, table)
@@ -96,14 +96,15 @@ def test_a_failed_folder_switch_is_undone(spark, table, move):
 
 
 def test_a_table_moved_out_by_a_dying_process_is_put_back(spark, table):
-    with failing_moves(range(2, 99)), pytest.raises(OSError, match="refused"):
+    # The first rename records the intent, and the second moves the table out.
+    with failing_moves(range(3, 99)), pytest.raises(OSError, match="refused"):
         publish_partitioned(spark.createDataFrame(NEW, LAYOUT), table, "k")
     assert not Path(table).exists()
     recover(spark, table)
     assert_untouched(spark, table)
 
 
-@pytest.mark.parametrize("move", [2, 3, 4, 5])
+@pytest.mark.parametrize("move", range(1, 7))
 def test_a_folder_switch_cut_short_is_finished_by_running_it_again(spark, table, move):
     with failing_moves(range(move, 99)), pytest.raises(OSError, match="refused"):
         replace_some_folders(spark, table)
@@ -111,6 +112,25 @@ def test_a_folder_switch_cut_short_is_finished_by_running_it_again(spark, table,
     assert bag(read_partitioned(spark, table)) == bag([(1, "a"), *NEW])
 
 
+@pytest.mark.parametrize("move", range(1, 6))
+def test_a_killed_switch_is_undone_even_if_the_repair_is_killed_too(spark, table, move):
+    with failing_moves(range(6, 99)), pytest.raises(OSError, match="refused"):
+        replace_some_folders(spark, table)
+    with failing_moves(range(move, 99)), pytest.raises(OSError, match="refused"):
+        recover(spark, table)
+    recover(spark, table)
+    assert bag(read_partitioned(spark, table)) == bag(OLD)
+
+
+def test_a_failed_restore_keeps_both_versions(spark, table):
+    publish_partitioned(spark.createDataFrame(NEW, LAYOUT), table, "k")
+    with failing_moves({4}), pytest.raises(OSError, match="refused"):
+        restore_previous(spark, table)
+    assert bag(read_partitioned(spark, table)) == bag(NEW)
+    restore_previous(spark, table)
+    assert_untouched(spark, table)
+
+
 def test_a_note_comes_and_goes_with_its_version(spark, tmp_path):
     path = f"file:{tmp_path}/noted/"
     assert publish_table(spark.range(3), path, {"batch": 4}).count() == 3

@@ -9,7 +9,7 @@ import pytest
 from maltlake.plans.bronze import IngestReport, land_scans, read_landed_scans, read_scan_log
 from maltlake.sources.paging import PagingPolicy
 from maltlake.sources.scans import PAGES_PER_BLOCK, completed_records, scan_outcomes
-from tests.support import bag, data_files, failing_moves
+from tests.support import bag, data_files, failing_moves, folders
 
 LAYOUT = (
     "response_id bigint, scan_id bigint, page int, attempt int, status int, body string, "
@@ -120,12 +120,20 @@ def test_new_scans_do_not_rewrite_earlier_loads(spark, lake):
     assert earlier < data_files(lake.bronze)
 
 
+def test_a_load_that_is_replaced_in_full_leaves_the_layer(spark, lake):
+    land_scans(log_of(spark, {1: [[records(1)], [END]]}), lake.bronze)
+    land_scans(log_of(spark, {2: [[records(2)], [END]]}), lake.bronze)
+    land_scans(log_of(spark, {1: [[records(10)], [END]]}), lake.bronze)
+    assert landed_ids(spark, lake.bronze) == [(1, 10), (2, 2)]
+    assert len(folders(lake.bronze)) == 2
+
+
 def test_a_log_of_failed_scans_lands_an_empty_layer(spark, lake):
     assert land_scans(log_of(spark, {1: [[error(404)]]}), lake.bronze) == IngestReport(0, 1, 0)
     assert landed_ids(spark, lake.bronze) == []
 
 
-@pytest.mark.parametrize("move", [2, 3, 4])
+@pytest.mark.parametrize("move", [2, 3, 4, 5])
 def test_a_load_cut_short_doubles_nothing_when_run_again(spark, lake, move):
     land_scans(log_of(spark, {n: [[records(n)], [END]] for n in (1, 2)}), lake.bronze)
     again = log_of(spark, {1: [[records(10)], [END]]})
