@@ -98,23 +98,40 @@ def field_names(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.map_keys(_parse_whole(text, "map<string, string>"))))
 
 
-def field_kinds(text: Column) -> Column:
-    """Describe a JSON object as an array of ``(field, kind)``. Any other text gives null.
+def shape_of(text: Column) -> Column:
+    """Reduce a JSON object to its field names and the kinds of their values, else give null.
 
-    The kinds are null, boolean, long (an integer within 64 bits), decimal (a wider integer),
-    double (written with a fraction or an exponent), string, array and object.
+    Most records share a few shapes, so count by shape and only then ask for :func:`field_kinds`.
     """
-    return _let(_parse_whole(_mark_strings(text), "map<string, string>"), _kinds)
+    members = _parse_whole(_mark_strings(text), "map<string, string>")
+    return _let(members, lambda parsed: F.when(parsed.isNotNull(), _shape(parsed)))
 
 
-def field_kinds_per_record(text: Column) -> Column:
-    """Apply :func:`field_kinds` to each element of a JSON array of objects, else give null."""
+def shapes_of_records(text: Column) -> Column:
+    """Apply :func:`shape_of` to each element of a JSON array of objects, else give null."""
     records = _parse_whole(_mark_strings(text), "array<map<string, string>>")
     return _let(
-        records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), F.transform(parsed, _kinds))
+        records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), F.transform(parsed, _shape))
     )
 
 
+def field_kinds(shape: Column) -> Column:
+    """List a shape as ``(field, kind)``. Where a name is written twice, the later value counts.
+
+    The kinds are null, boolean, long (an integer within 64 bits), decimal (a wider integer),
+    double (written with a fraction or an exponent), string, array and object.
+    """
+
+    def describe(marked_name: Column, kind: Column) -> Column:
+        name = F.replace(F.substr(marked_name, F.lit(2)), F.lit('" '), F.lit('"'))
+        return F.struct(name.alias("field"), kind.alias("kind"))
+
+    names, size = shape["names"], F.size(shape["names"])
+    fields = F.zip_with(names, shape["kinds"], describe)
+    latest = F.filter(fields, lambda _, i: ~F.array_contains(F.slice(names, i + 2, size), names[i]))
+    return F.when(F.size(F.array_distinct(names)) == size, fields).otherwise(latest)
+
+
 def _parse_whole(text: Column, data_type: str) -> Column:
     """Parse a text as the first of two members, which works only if nothing trails its value."""
     enclosed = F.concat(F.lit(f'{{"members":{{"{_START}":'), text, F.lit(f',"{_END}":null}}}}'))
@@ -136,32 +153,22 @@ def _mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def _kinds(marked: Column) -> Column:
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        kind = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(" "), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(~is_integer_text(value), "double")
-            .when(value.try_cast("bigint").isNull(), "decimal")
-            .otherwise("long")
-        )
-        name = F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"'))
-        return F.struct(name.alias("field"), kind.alias("kind"))
-
-    return F.transform(_last_entry_per_name(marked), describe)
+def _shape(marked_members: Column) -> Column:
+    kinds = F.transform(F.map_values(marked_members), _kind)
+    return F.struct(F.map_keys(marked_members).alias("names"), kinds.alias("kinds"))
 
 
-def _last_entry_per_name(members: Column) -> Column:
-    """List an object's members. Where a name is written twice, the later value counts."""
-    entries, names, size = F.map_entries(members), F.map_keys(members), F.size(members)
-    latest = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, size), entry["key"])
+def _kind(marked_value: Column) -> Column:
+    return (
+        F.when(marked_value.isNull(), "null")
+        .when(marked_value.startswith(" "), "string")
+        .when(marked_value.startswith("{"), "object")
+        .when(marked_value.startswith("["), "array")
+        .when(marked_value.isin("true", "false"), "boolean")
+        .when(~is_integer_text(marked_value), "double")
+        .when(marked_value.try_cast("bigint").isNull(), "decimal")
+        .otherwise("long")
     )
-    return F.when(F.size(F.array_distinct(names)) == size, entries).otherwise(latest)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.text import is_filled
 from maltlake.operators.counts import count_by, total_metrics
+from maltlake.operators.reuse import store
 from maltlake.quality.profiles import rows_where
 
 
@@ -68,24 +69,23 @@ def check_daily_totals(
     """Check the gold summary of every calendar day that the history spans.
 
     A day has ``passed`` if it has groups and a positive total. It is ``reasonable`` if the total
-    is near the ``baseline``, the median of the passed days among the ``days`` before. The windows
-    see one row per day.
+    is near the ``baseline``, the median of the passed days among the ``days`` before.
     """
-    day, total, baseline = F.col("snapshot_date"), F.col("total"), F.col("baseline")
-    metrics = total_metrics(measure)
-    summaries = history.groupBy(day).agg(*(value.alias(name) for name, value in metrics.items()))
-    last_covered = F.coalesce(F.lead(day).over(Window.orderBy(day)) - 1, day)
-    calendar = (
-        summaries.withColumn("last_covered", last_covered)
-        .withColumn("check_date", F.explode(F.sequence(day, F.col("last_covered"))))
-        .select(
-            "check_date",
-            *(F.when(day == F.col("check_date"), F.col(n)).otherwise(0).alias(n) for n in metrics),
-        )
+    day, total, baseline = F.col("check_date"), F.col("total"), F.col("baseline")
+    passed = (F.col("group_count") > 0) & (total > 0)
+    metrics = (value.alias(name) for name, value in total_metrics(measure).items())
+    summaries = store(history.groupBy(F.col("snapshot_date").alias("check_date")).agg(*metrics))
+    calendar = summaries.agg(F.explode(F.sequence(F.min(day), F.max(day))).alias("check_date"))
+    baselines = (
+        summaries.where(passed)
+        .withColumn("check_date", F.explode(F.sequence(day + 1, day + days)))
+        .groupBy(day)
+        .agg(F.median(total).alias("baseline"))
     )
-    recent = Window.orderBy("check_date").rowsBetween(-days, -1)
     return (
-        calendar.withColumn("passed", (F.col("group_count") > 0) & (total > 0))
-        .withColumn("baseline", F.percentile(F.when(F.col("passed"), total), 0.5).over(recent))
+        calendar.join(summaries, "check_date", "left")
+        .fillna(0)
+        .withColumn("passed", passed)
+        .join(baselines, "check_date", "left")
         .withColumn("reasonable", F.abs(total - baseline) * 100 <= baseline * tolerated_percent)
     )

@@ -6,39 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maltlake.functions.instants import utc_date
-from maltlake.functions.json_text import field_kinds, field_names
+from maltlake.functions.json_text import field_kinds, field_names, shape_of
 from maltlake.functions.text import join_sorted
-from maltlake.operators.counts import sum_by
+from maltlake.operators.counts import count_by, sum_by
 from maltlake.operators.ordered import MAX_WINDOW_ROWS, order_table
 from maltlake.operators.reuse import measure_and_store, store, with_column_once
 
 
 def field_types_by_day(lines: DataFrame) -> DataFrame:
     """Count each field in each JSON type per UTC day, and flag the day it first appears."""
-    kind = F.col("field.kind")
+    day, shape, kind = utc_date(F.col("landed_at")), shape_of(F.col("payload")), F.col("kind")
+    objects = with_column_once(lines, "shape", shape).dropna(subset="shape")
+    shapes = store(count_by(objects.withColumn("landed_on", day), ["landed_on", "shape"], "lines"))
+
     json_type = F.when(kind.isin("long", "decimal", "double"), "number").otherwise(kind)
-    described = with_column_once(lines, "fields", field_kinds(F.col("payload")))
-    objects = described.dropna(subset="fields")
-    fields = objects.select(
-        utc_date(F.col("landed_at")).alias("landed_on"),
-        F.posexplode_outer("fields").alias("place", "field"),
-    )
-    # A line is counted at its first field, or at the null row that stands for an empty object.
-    counts = store(
-        fields.groupBy(
-            "landed_on",
-            F.col("field.field").alias("field"),
-            json_type.alias("json_type"),
-        ).agg(
-            F.count("*").alias("records"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("lines"),
-        )
-    )
-    one_row_per_day = F.broadcast(sum_by(counts, ["landed_on"], "lines"))
+    one_row_per_day = F.broadcast(sum_by(shapes, ["landed_on"], "lines"))
     first_day = F.min("landed_on").over(Window.partitionBy("field", "json_type"))
     return (
-        counts.dropna(subset="field")
-        .drop("lines")
+        shapes.select("landed_on", "lines", F.inline(field_kinds(F.col("shape"))))
+        .groupBy("landed_on", "field", json_type.alias("json_type"))
+        .agg(F.sum("lines").alias("records"))
         .join(one_row_per_day, "landed_on")
         .withColumn("share", F.col("records") / F.col("lines"))
         .withColumn("is_new", F.col("landed_on") == first_day)

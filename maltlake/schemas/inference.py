@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.functions.json_text import field_kinds_per_record
+from maltlake.functions.json_text import field_kinds, shapes_of_records
 from maltlake.functions.text import join_sorted
 from maltlake.operators.counts import count_by
 from maltlake.operators.reuse import with_column_once
@@ -29,8 +29,9 @@ def infer_fields(files: DataFrame) -> DataFrame:
     Unlike the JSON reader's inference, the result is a table, so the number of different field
     names is not limited by one machine's memory. Unreadable files are skipped.
     """
-    records = files.select(F.explode(field_kinds_per_record(F.col("content"))).alias("fields"))
-    census = count_by(records.select(F.inline("fields")), ["field", "kind"], "records")
+    records = files.select(F.explode(shapes_of_records(F.col("content"))).alias("shape"))
+    shapes = count_by(records, ["shape"], "records")
+    census = shapes.select("records", F.inline(field_kinds(F.col("shape"))))
     is_filled = F.col("kind") != "null"
     fields = census.groupBy("field").agg(
         F.collect_set(F.when(is_filled, F.col("kind"))).alias("kinds"),
@@ -67,10 +68,10 @@ def validate_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
         .when(F.size(missing) > 0, "missing_columns")
         .otherwise("ok")
     )
-    parsed = with_column_once(files, "kinds", field_kinds_per_record(F.col("content"))).select(
+    parsed = with_column_once(files, "shapes", shapes_of_records(F.col("content"))).select(
         "file_id",
-        F.array_size("kinds").cast("bigint").alias("records"),
-        F.flatten("kinds").alias("fields"),
+        F.array_size("shapes").cast("bigint").alias("records"),
+        F.flatten(F.transform("shapes", field_kinds)).alias("fields"),
     )
     return parsed.select(
         "file_id",

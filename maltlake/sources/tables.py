@@ -35,7 +35,7 @@ def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFr
     storage.require(path)
     table, slots = spark.read.parquet(path), task_slots(spark)
     if spread and _MIN_SPREAD_BYTES < storage.size(path) < _ROW_GROUP_BYTES * slots // 2:
-        # Dealing rows by their stored place is repeatable without the sort that round robin needs.
+        # Without a key, Spark would sort the rows first so that a repeated task deals them alike.
         return table.repartition(slots, "_metadata.row_index")
     return table
 

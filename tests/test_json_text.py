@@ -30,6 +30,10 @@ def parse(text: str) -> object:
         return None
 
 
+def kinds_of(text):
+    return json_text.field_kinds(json_text.shape_of(text))
+
+
 def damaged_copies(text: str, count: int) -> set[str]:
     """Return copies of a text with a stretch replaced by a piece of JSON syntax, or by nothing."""
     random, pieces = Random(1), ["", "", '"', "\\", ",", ":", "{", "}", "[", "]", " ", "0", "null"]
@@ -41,7 +45,7 @@ def damaged_copies(text: str, count: int) -> set[str]:
 
 @pytest.mark.parametrize(
     "read",
-    [json_text.field_names, json_text.field_kinds, lambda c: json_text.parse_object(c, "b string")],
+    [json_text.field_names, kinds_of, lambda c: json_text.parse_object(c, "b string")],
     ids=["names", "kinds", "fields"],
 )
 def test_anything_but_one_whole_object_gives_null(spark, read):
@@ -52,7 +56,7 @@ def test_damaged_objects_are_judged_as_a_strict_parser_judges_them(spark):
     whole = '{"id": -1.5e3, "na\\"me":"a \\"}\\\\ é","geo":{"t":[1,null,true]}}'
     texts = damaged_copies(whole, 3_000)
     names = {t: sorted(parse(t)) if isinstance(parse(t), dict) else None for t in texts}
-    kinds = evaluate(spark, json_text.field_kinds, texts)
+    kinds = evaluate(spark, kinds_of, texts)
 
     assert evaluate(spark, json_text.field_names, texts) == names
     assert {t: k if k is None else sorted(f.field for f in k) for t, k in kinds.items()} == names
@@ -101,13 +105,13 @@ def test_kinds_follow_how_a_value_is_written(spark):
         "{}": "object",
         **dict.fromkeys(['""', '"7"', '"true"', '"{}"', '"[1]"'], "string"),
     }
-    found = evaluate(spark, json_text.field_kinds, (f'{{"a":{value}}}' for value in kinds))
+    found = evaluate(spark, kinds_of, (f'{{"a":{value}}}' for value in kinds))
     assert {value: found[f'{{"a":{value}}}'][0].kind for value in kinds} == kinds
 
 
 def test_a_name_written_twice_counts_once_with_its_later_value(spark):
     text = '{"a":1,"A":2,"a":"x"}'
-    assert evaluate(spark, json_text.field_kinds, [text])[text] == [("A", "long"), ("a", "string")]
+    assert evaluate(spark, kinds_of, [text])[text] == [("A", "long"), ("a", "string")]
 
 
 def test_fields_are_text_as_written_and_ids_are_64_bit_integers(spark):
