@@ -30,8 +30,7 @@ def phone_key(phone: Column) -> Column:
 
 def site_key(url: Column) -> Column:
     """Drop a site's case, scheme, ``www.`` and final slashes. Without a dot it gives null."""
-    address = F.regexp_replace(F.trim(F.lower(url)), r"\A(https?://)?(www\.)?", "")
-    site = F.rtrim(address, F.lit("/"))
+    site = F.regexp_extract(F.trim(F.lower(url)), r"(?s)\A(?:https?://)?+(?:www\.)?+(.*[^/])?", 1)
     return F.when(site.contains("."), site)
 
 

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maltlake.errors import ScanFailedError
 from maltlake.session import dated_name
 from maltlake.sinks.publish import staged
-from maltlake.sinks.tables import publish_lines
+from maltlake.sinks.tables import publish_lines, publish_table
 from maltlake.sinks.writers import observed, write_lines, write_parquet
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher, fetch_feeds
 from maltlake.sources.json_files import read_payloads
@@ -54,14 +55,14 @@ def land_scans(
 
     A completed scan replaces what bronze holds under its ``scan_id``; a failed one changes
     nothing. Each call adds one ``load=`` folder, and rewrites only the earlier loads that hold a
-    replaced scan. Without ``keep_other_scans`` the completed scans become the whole layer,
-    provided there is one. How every scan ended is kept for :func:`read_scan_log`.
+    replaced scan. Without ``keep_other_scans`` the completed scans become the whole layer, and it
+    is an error if there is none. How every scan ended is kept for :func:`read_scan_log`.
     """
     spark = responses.sparkSession
     load = f"load={dated_name()}"
     outcomes, scans, completed = _log_outcomes(scan_outcomes(responses, policy), bronze, load)
-    if completed < scans:
-        log.warning("%d of %d scans failed; see %s", scans - completed, scans, _scan_log(bronze))
+    if not completed and not keep_other_scans:
+        raise ScanFailedError(f"None of {scans} scans completed; bronze is unchanged")
 
     with staged(spark, bronze) as draft:
         rewritten = _write_surviving_lines(outcomes, bronze, draft.path) if keep_other_scans else []
@@ -72,18 +73,26 @@ def land_scans(
         )
         if keep_other_scans:
             draft.replace_folders(drop=rewritten)
-        elif completed:
+        else:
             draft.replace_table()
     log.info("Landed %d records of %d scans in %s", records, completed, bronze)
     return IngestReport(completed, scans - completed, records)
 
 
-def land_feeds(feeds: DataFrame, bronze: str, fetcher: Fetcher = DEFAULT_FETCHER) -> IngestReport:
+def land_feeds(
+    feeds: DataFrame,
+    bronze: str,
+    fetcher: Fetcher = DEFAULT_FETCHER,
+    keep_other_scans: bool = True,
+) -> IngestReport:
     """Fetch the live endpoints in a table of ``scan_id, url``, and land the scans that complete.
 
     Give a feed the same ``scan_id`` every time, and bronze always holds its last complete scan.
+    What was asked and how it was answered is kept for :func:`read_request_log`.
     """
-    return land_scans(fetch_feeds(feeds, fetcher), bronze, fetcher.policy)
+    responses = fetch_feeds(feeds, fetcher)
+    publish_table(responses.drop("body"), f"{_request_log(bronze)}/fetch={dated_name()}")
+    return land_scans(responses, bronze, fetcher.policy, keep_other_scans)
 
 
 def read_landed_scans(spark: SparkSession, bronze: str) -> DataFrame:
@@ -96,6 +105,11 @@ def read_scan_log(spark: SparkSession, bronze: str) -> DataFrame:
     return read_partitioned(spark, _scan_log(bronze))
 
 
+def read_request_log(spark: SparkSession, bronze: str) -> DataFrame:
+    """Read every live request made for this layer, as the reports in ``monitoring.source`` need."""
+    return read_partitioned(spark, _request_log(bronze))
+
+
 def unpack_arrays(files: DataFrame, target: str) -> UnpackReport:
     """Rewrite JSON array files, given as ``file_id, content``, as one line per record.
 
@@ -120,13 +134,22 @@ def _scan_log(bronze: str) -> str:
     return f"{bronze.rstrip('/')}_scans"
 
 
+def _request_log(bronze: str) -> str:
+    return f"{bronze.rstrip('/')}_requests"
+
+
 def _log_outcomes(outcomes: DataFrame, bronze: str, load: str) -> tuple[DataFrame, int, int]:
     """Store a load's outcomes; return them with the numbers of all and of completed scans."""
     spark, path = outcomes.sparkSession, f"{_scan_log(bronze)}/{load}"
+    where = F.format_string("scan %d at page %d", "scan_id", "last_page")
+    failure = F.when(~F.col("completed"), where)
     with staged(spark, path) as draft:
-        counts = write_parquet(outcomes, draft.path, completed=F.count_if("completed"))
+        seen = write_parquet(outcomes, draft.path, failed=F.count(failure), example=F.min(failure))
         draft.replace_table()
-    return spark.read.schema(outcomes.schema).parquet(path), counts["rows"], counts["completed"]
+    scans, failed = seen["rows"], seen["failed"]
+    if failed:
+        log.warning("%d of %d scans failed, such as %s", failed, scans, seen["example"])
+    return spark.read.schema(outcomes.schema).parquet(path), scans, scans - failed
 
 
 def _write_surviving_lines(outcomes: DataFrame, bronze: str, draft: str) -> list[str]:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from maltlake.errors import EmptyTableError, ScanFailedError
+from maltlake.errors import EmptyTableError
 from maltlake.operators.calendar import latest_dates
-from maltlake.plans.bronze import land_scans, unpack_arrays
+from maltlake.plans.bronze import land_feeds, land_scans, unpack_arrays
 from maltlake.plans.gold import build_gold
 from maltlake.plans.journal import AGGREGATE, INGEST, STAGE_RETRIES, TRANSFORM, RunJournal
 from maltlake.plans.lake import BREWERIES, Dimensions, Lake
@@ -21,7 +21,7 @@ from maltlake.plans.silver import build_silver
 from maltlake.session import dated_name
 from maltlake.sinks.publish import staged
 from maltlake.sinks.tables import publish_json_rows
-from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher, fetch_feeds
+from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher
 from maltlake.sources.json_files import JsonLayout, read_whole_files
 from maltlake.sources.paging import DEFAULT_POLICY, PagingPolicy
 
@@ -60,20 +60,22 @@ def live_endpoint(
 ) -> Source:
     """Take the records from one pass over a page-numbered HTTP endpoint."""
     feed = spark.range(1, numPartitions=1).toDF("scan_id").withColumn("url", F.lit(url))
-    return Source(
-        lambda bronze: _land_snapshot(fetch_feeds(feed, fetcher), bronze, fetcher.policy),
-        JsonLayout.ENVELOPES,
-        schema,
-    )
+
+    def land(bronze: str) -> int:
+        return land_feeds(feed, bronze, fetcher, keep_other_scans=False).records
+
+    return Source(land, JsonLayout.ENVELOPES, schema)
 
 
 def recorded_scans(
     responses: DataFrame, policy: PagingPolicy = DEFAULT_POLICY, schema: StructType | None = None
 ) -> Source:
     """Take the records from the completed scans in a log of responses."""
-    return Source(
-        lambda bronze: _land_snapshot(responses, bronze, policy), JsonLayout.ENVELOPES, schema
-    )
+
+    def land(bronze: str) -> int:
+        return land_scans(responses, bronze, policy, keep_other_scans=False).records
+
+    return Source(land, JsonLayout.ENVELOPES, schema)
 
 
 def snapshot_rows(rows: DataFrame) -> Source:
@@ -158,10 +160,3 @@ def rebuild(
         )
     gold = build_gold(spark, lake.silver, lake.gold, dimensions, silver_rows)
     return RefreshReport(bronze_rows, silver_rows, gold.total)
-
-
-def _land_snapshot(responses: DataFrame, bronze: str, policy: PagingPolicy) -> int:
-    report = land_scans(responses, bronze, policy, keep_other_scans=False)
-    if not report.completed_scans:
-        raise ScanFailedError(f"None of {report.failed_scans} scans completed; bronze is unchanged")
-    return report.records

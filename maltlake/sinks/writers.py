@@ -24,6 +24,7 @@ COMPRESSION = "snappy"
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 _LONG_KEY = f"Partition key too long for a folder name of {MAX_FOLDER_BYTES} bytes: "
+_NO_UTF8 = "Keys beyond ASCII need a UTF-8 locale on local disks; start Spark with LC_ALL=C.UTF-8"
 # Opening a file per folder costs more than the rows of a small table do, so small shuffle
 # partitions are left apart instead of being merged into one task.
 _KEEP_TASKS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -83,6 +84,8 @@ def write_partitioned(df: DataFrame, path: str, key: str, append: bool = False)
     except (PySparkException, Py4JJavaError) as error:
         if long_key := re.search(f"{_LONG_KEY}.*", str(error)):
             raise PartitionKeyError(long_key.group().partition(" SQLSTATE")[0]) from error
+        if "unmappable characters" in str(error):
+            raise PartitionKeyError(_NO_UTF8) from error
         raise
     return observation.get["rows"]
 

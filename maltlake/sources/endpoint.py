@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import logging
 import math
 import sys
 import time
@@ -30,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from maltlake.operators.reuse import store
+from maltlake.functions.text import join_sorted
+from maltlake.operators.reuse import measure_and_store
 from maltlake.session import task_slots
 from maltlake.sources import paging
 from maltlake.sources.paging import (
@@ -41,6 +43,8 @@ from maltlake.sources.paging import (
     PagingPolicy,
 )
 
+log = logging.getLogger(__name__)
+
 # The fetching code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(paging)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -178,5 +182,16 @@ def fetch_feeds(feeds: DataFrame, fetcher: Fetcher = DEFAULT_FETCHER) -> DataFra
 
     lanes = feeds.select("scan_id", "url", F.explode(F.lit([*range(fetcher.lanes)])).alias("lane"))
     tasks = max(task_slots(feeds.sparkSession), fetcher.lanes)
-    log = lanes.repartition(tasks).mapInArrow(fetch, from_arrow_schema(_LOG_SCHEMA))
-    return store(log.withColumn("response_id", F.monotonically_increasing_id()))
+    fetched = lanes.repartition(tasks).mapInArrow(fetch, from_arrow_schema(_LOG_SCHEMA))
+    status = F.col("status")
+    error = F.when(status.isNull(), "no answer").when(
+        status >= FIRST_ERROR_STATUS, status.cast("string")
+    )
+    responses, seen = measure_and_store(
+        fetched.withColumn("response_id", F.monotonically_increasing_id()),
+        errors=F.count(error),
+        kinds=join_sorted(F.collect_set(error)),
+    )
+    if seen["errors"]:
+        log.warning("%d of %d requests failed: %s", seen["errors"], seen["rows"], seen["kinds"])
+    return responses

@@ -55,5 +55,5 @@ def with_fields(df: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFr
 
 def envelope(origin: Sequence[str]) -> Column:
     """Build a bronze line: the ``origin`` columns, then the untouched payload as ``record``."""
-    header = F.rtrim(F.to_json(F.struct(*origin)), F.lit("}"))
+    header = F.btrim(F.to_json(F.struct(*origin)), F.lit("}"))
     return F.concat(header, F.lit(',"record":'), F.col("payload"), F.lit("}"))

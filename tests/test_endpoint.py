@@ -16,7 +16,7 @@ import pytest
 
 from maltlake.errors import ScanFailedError
 from maltlake.monitoring.source import health_by_hour
-from maltlake.plans.bronze import IngestReport, land_feeds, read_landed_scans
+from maltlake.plans.bronze import IngestReport, land_feeds, read_landed_scans, read_request_log
 from maltlake.plans.gold import read_gold
 from maltlake.plans.refresh import RefreshReport, live_endpoint, refresh
 from maltlake.sources import endpoint
@@ -109,6 +109,13 @@ def test_a_failed_live_scan_leaves_the_lake_as_it_was(spark, lake):
     assert bag(read_gold(spark, lake.gold)) == bag([("micro", "Ohio", 2), ("micro", "Utah", 1)])
 
 
+def test_a_failed_live_scan_says_where_and_why(spark, lake, caplog):
+    feeds = spark.createDataFrame([(7, URL)], "scan_id bigint, url string")
+    land_feeds(feeds, lake.bronze, fetcher_of({1: PAGE, 2: Reply(403)}, lanes=1))
+    assert "1 of 2 requests failed: 403" in caplog.text and "scan 7 at page 2" in caplog.text
+    assert health_by_hour(read_request_log(spark, lake.bronze)).where("errors = 1").count() == 1
+
+
 def answer(monkeypatch, status: int, content: bytes, headers: dict[str, str]) -> Reply:
     message = Message()
     for name, value in headers.items():
