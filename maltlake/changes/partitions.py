@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.folders import folder_name
-from maltlake.operators.checks import nested_columns, require_count
+from maltlake.operators.checks import nested_columns, require_count, require_same_types
 from maltlake.operators.counts import sum_by
 from maltlake.operators.reuse import measure_and_store, store
 from maltlake.plans.lake import BREWERIES, Dimensions
@@ -65,6 +65,7 @@ def refresh_partitions(
     with staged(spark, silver) as draft:
         is_filled = bool(Storage(spark, silver).names(silver))
         old = read_partitioned(spark, silver) if is_filled else new.limit(0)
+        require_same_types(old, new, silver)
         compared = compare_partitions(old, new, key)
         actions, totals = measure_and_store(compared, new=F.sum("new_rows"))
         require_count(totals["new"], None, silver)

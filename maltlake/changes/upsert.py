@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from maltlake.changes.latest import effective_changes, without_deletes
 from maltlake.errors import EmptyTableError
 from maltlake.functions.folders import folder_name
+from maltlake.operators.checks import require_columns, require_same_types
 from maltlake.operators.reuse import measure_and_store
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
@@ -43,6 +44,8 @@ def merge_changes(
     spark, key = changes.sparkSession, dimensions.location
     with staged(spark, silver) as draft:
         listings = _listings_with_files(silver, changes)
+        require_columns(listings, ["id", "updated_at"], silver)
+        require_same_types(listings, curate(changes, dimensions), silver)
         effective = effective_changes(listings, changes)
         shared_columns = [name for name in listings.columns if name in changes.columns]
         added = curate(without_deletes(effective).select(*shared_columns), dimensions)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from maltlake.errors import EmptyTableError, MissingColumnsError, TotalsError
+from maltlake.errors import EmptyTableError, MissingColumnsError, SchemaConflictError, TotalsError
 from maltlake.operators.counts import summary_totals
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,18 @@ def require_columns(df: DataFrame, required: Iterable[str], table: str) -> None:
         raise MissingColumnsError(f"{table} lacks the columns {', '.join(missing)}")
 
 
+def require_same_types(stored: DataFrame, new: DataFrame, table: str) -> None:
+    """Raise if new rows would give a column of a stored table a second type, naming all such."""
+    types = dict(stored.dtypes)
+    conflicts = [
+        f"{name} as {types[name]}, not {kind}"
+        for name, kind in new.dtypes
+        if types.get(name, kind) != kind
+    ]
+    if conflicts:
+        raise SchemaConflictError(f"{table} holds {'; '.join(conflicts)}")
+
+
 def require_totals(totals: Mapping[str, int], min_groups: int = 1, min_total: int = 1) -> None:
     """Raise if a summary's measured ``group_count`` or ``total`` is too low to publish."""
     if totals["group_count"] < min_groups or totals["total"] < min_total:

@@ -32,10 +32,8 @@ def top_per_group(
     return df.withColumn(place, position).where(F.col(place) <= limit)
 
 
-def with_group_totals(
-    df: DataFrame, key: str, member: str, having: Column | None = None, **totals: Column
-) -> DataFrame:
-    """Attach aggregates of each row's group, keeping the groups that satisfy ``having``.
+def with_group_totals(df: DataFrame, key: str, member: str, **totals: Column) -> DataFrame:
+    """Attach aggregates of each row's group.
 
     The join back is salted by the ``member`` column. A group's totals are copied only to the
     salts that its members use, so small groups cost nothing extra. Null keys form no group.
@@ -44,6 +42,4 @@ def with_group_totals(
     groups = salted.groupBy(key).agg(
         F.collect_set("_salt").alias("_salt"), *(v.alias(name) for name, v in totals.items())
     )
-    if having is not None:
-        groups = groups.where(having)
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")

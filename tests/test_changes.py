@@ -7,6 +7,7 @@ from itertools import pairwise, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from maltlake.changes import backfill as backfill_module
 from maltlake.changes.backfill import backfill, read_history
@@ -16,7 +17,7 @@ from maltlake.changes.marks import load_new_changes, read_loaded_changes
 from maltlake.changes.partitions import refresh_partitions
 from maltlake.changes.snapshots import diff_snapshots
 from maltlake.changes.upsert import merge_changes
-from maltlake.errors import EmptyTableError, PartitionKeyError
+from maltlake.errors import EmptyTableError, PartitionKeyError, SchemaConflictError
 from maltlake.plans.gold import build_gold, read_gold
 from maltlake.plans.silver import publish_silver
 from maltlake.sinks.writers import write_partitioned
@@ -108,6 +109,15 @@ def test_a_merge_that_fails_keeps_the_table(spark, silver):
     assert stored(spark, silver) == bag(BEFORE)
 
 
+def test_no_partial_update_gives_a_column_a_second_type(spark, silver, batch):
+    as_text = {"updated_at": F.col("updated_at").cast("string")}
+    with pytest.raises(SchemaConflictError, match="updated_at as timestamp, not string"):
+        merge_changes(batch.withColumns(as_text), silver)
+    with pytest.raises(SchemaConflictError):
+        refresh_partitions(listings_of(spark, *AFTER).withColumns(as_text), silver)
+    assert stored(spark, silver) == bag(BEFORE)
+
+
 @pytest.mark.parametrize("move", [2, 3, 4])
 def test_a_merge_cut_short_is_finished_by_running_it_again(spark, silver, batch, move):
     with failing_moves(range(move, 99)), pytest.raises(OSError, match="refused"):

@@ -20,7 +20,7 @@ from maltlake.schemas.queries import infer_bronze_schema, validate_bronze_files
 from maltlake.session import settings
 from maltlake.sources.queries import page_overlap_audit, page_scan_outcomes
 from maltlake.sources.scans import completed_records, scan_outcomes
-from maltlake.sources.tables import read_table
+from maltlake.sources.tables import read_parquet, read_table
 from tests.support import NO_BROADCAST, bag, final_plan
 
 
@@ -91,3 +91,12 @@ def test_a_hot_id_is_split_where_changes_meet_the_listings(spark):
     with settings(spark, NO_BROADCAST | small_tasks):
         replaced = listings.join(effective_changes(listings, changes), "id", "semi")
         assert "skew=true" in final_plan(replaced.agg(F.max("updated_at")))
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (8, False)])
+def test_only_a_table_of_few_row_groups_is_spread(spark, tmp_path, monkeypatch, files, is_shuffled):
+    monkeypatch.setattr("maltlake.sources.tables.task_slots", lambda spark: 4)
+    path = str(tmp_path / "numbers")
+    spark.range(2_000_000, numPartitions=files).select(F.xxhash64("id").alias("n")).write.save(path)
+    plan = final_plan(read_parquet(spark, path, spread=True).agg(F.max("n")))
+    assert ("hashpartitioning" in plan) == is_shuffled
