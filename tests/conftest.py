@@ -13,8 +13,6 @@ from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,9 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tables are tiny, so call-site tracking and the optimizing compiler only cost time.
+        # Noting the call site of every column takes several calls into the JVM.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone that is half an hour off UTC exposes any result that depends on the zone.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
