@@ -25,11 +25,10 @@ def diff_snapshots(snapshots: DataFrame, fields: Sequence[str] = LISTING_FIELDS)
     """
     calendar, step = calendar_of(snapshots, "snapshot_date"), F.col("step")
     # The date between two blocks is the last of one and the first of the other.
-    blocks = F.expr(f"sequence((date_index - 1) div {_STEPS_PER_BLOCK}, block_of_date)")
+    blocks = (F.expr(f"(date_index - {back}) div {_STEPS_PER_BLOCK}") for back in (1, 0))
     values = (
         snapshots.join(calendar, "snapshot_date")
-        .withColumn("block_of_date", F.expr(f"date_index div {_STEPS_PER_BLOCK}"))
-        .withColumn("block", F.explode(blocks))
+        .withColumn("block", F.explode(F.sequence(*blocks)))
         .withColumn("block_start", F.col("block") * _STEPS_PER_BLOCK)
         .groupBy("id", "block_start", *fields)
         .agg(F.expr("bit_or(shiftleft(1L, int(date_index - block_start))) AS dates"))

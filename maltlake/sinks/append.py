@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from maltlake.sinks.publish import recover
 from maltlake.storage import Storage
 
 
@@ -21,6 +22,8 @@ def append_once(
     Spark's streaming file sink gives the same guarantee, but ties a table to a log of its files,
     so the table could no longer be compacted or merged into.
     """
+    for table in tables:
+        recover(spark, table)
     receipts, storage = Storage(spark, receipt), Storage(spark, tables[0])
     drafts = receipts.read_note(receipt).get("drafts")
     if drafts is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from maltlake.errors import EmptyTableError, PartitionKeyError
 from maltlake.session import settings
+from maltlake.sinks.append import append_once
 from maltlake.sinks.publish import attached_note, recover, restore_previous, staged
 from maltlake.sinks.tables import publish_partitioned, publish_table
 from maltlake.sinks.writers import write_partitioned
@@ -122,6 +124,16 @@ def test_a_killed_switch_is_undone_even_if_the_repair_is_killed_too(spark, table
     assert bag(read_partitioned(spark, table)) == bag(OLD)
 
 
+def test_rows_appended_after_a_killed_switch_outlive_its_repair(spark, table, tmp_path):
+    with failing_moves(range(6, 99)), pytest.raises(OSError, match="refused"):
+        replace_some_folders(spark, table)
+    write = partial(write_partitioned, spark.createDataFrame([(6, "b")], LAYOUT), key="k")
+    for _ in range(2):
+        append_once(spark, [table], str(tmp_path / "receipt.json"), write)
+    recover(spark, table)
+    assert bag(read_partitioned(spark, table)) == bag([*OLD, (6, "b")])
+
+
 def test_a_failed_restore_keeps_both_versions(spark, table):
     publish_partitioned(spark.createDataFrame(NEW, LAYOUT), table, "k")
     with failing_moves({4}), pytest.raises(OSError, match="refused"):
