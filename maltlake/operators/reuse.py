@@ -2,16 +2,55 @@
 
 from __future__ import annotations
 
-from typing import Any
+from itertools import count
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.session import scratch_path
+from maltlake.session import scratch_path, settings, shared_folder
 from maltlake.sinks.writers import write_parquet
+from maltlake.storage import Storage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Nothing reads the shuffle files behind a stored table again, so they need not wait for the
+# garbage collector.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
+
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Whatever the job returns must not read them: pass it to :func:`store` inside the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = f"{shared_folder(spark)}/maltlake"
+        self._storage = Storage(spark, self._parent)
+        self._numbers = count()
+
+    def __enter__(self) -> Self:
+        self._folder = self._storage.create_work_folder(self._parent)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._storage.remove_work_folders()
+
+    def new_path(self) -> str:
+        """Return an unused path inside the workspace."""
+        return f"{self._folder}/step-{next(self._numbers)}"
+
+    def measure_and_store(
+        self, df: DataFrame, **metrics: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Store a result here; return it with its ``rows`` and other ``metrics``."""
+        return _store_at(df, self.new_path(), metrics)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Store a result here and return it, cut off from its lineage."""
+        return self.measure_and_store(df)[0]
+
 
 def measure_and_store(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store a result in the shared folder; return it with its ``rows`` and other ``metrics``.
@@ -20,10 +59,7 @@ def measure_and_store(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
     gives the optimizer true sizes, where estimates would multiply from one pass of a loop to the
     next.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
-    measured = write_parquet(df, path, **metrics)
-    return spark.read.schema(df.schema).parquet(path), measured
+    return _store_at(df, scratch_path(df.sparkSession, "step"), metrics)
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -48,3 +84,12 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     one below a generator.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def _store_at(
+    df: DataFrame, path: str, metrics: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    spark = df.sparkSession
+    with settings(spark, _DROP_SHUFFLE_FILES):
+        measured = write_parquet(df, path, **metrics)
+    return spark.read.schema(df.schema).parquet(path), measured

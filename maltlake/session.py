@@ -1,4 +1,4 @@
-"""What jobs need from the caller's session: shared scratch space and short-lived settings."""
+"""What jobs need from the caller's session: scratch space, short-lived settings and this code."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
+from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +45,22 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, by sending it once per application.
+
+    A package that came in an archive through ``--py-files`` is there already.
+    """
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outbox", f"{package.name}-source.zip")
+    if archive.exists() or not package.is_dir():
+        return
+    archive.parent.mkdir(exist_ok=True)
+    with ZipFile(archive, "w") as sources:
+        for module in sorted(package.rglob("*.py")):
+            sources.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    spark.sparkContext.addPyFile(str(archive))
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Override SQL settings that have no reader or writer option, and restore them afterwards."""
