@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.changes.latest import DELETE, deciding_changes
-from maltlake.operators.components import MAX_REMAINING_EDGES, connected_components
+from maltlake.operators.components import connected_components
+from maltlake.operators.groups import with_group_totals
 from maltlake.operators.pointers import follow_pointers
-from maltlake.operators.reuse import broadcast_if_small, store
+from maltlake.operators.reuse import Workspace
 
 _MIN_PHONE_DIGITS = 7
 
@@ -34,7 +35,7 @@ def site_key(url: Column) -> Column:
     return F.when(site.contains("."), site)
 
 
-def link_groups(listings: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES) -> DataFrame:
+def link_groups(listings: DataFrame) -> DataFrame:
     """Give each id the ``group_id`` and ``group_size`` of the ids it shares contacts with.
 
     Links carry over any number of steps. Each holder of a contact is linked to its least holder
@@ -42,11 +43,10 @@ def link_groups(listings: DataFrame, max_remaining_edges: int = MAX_REMAINING_ED
     cannot be confused, since only the latter hold a dot.
     """
     keys = F.array(phone_key(F.col("phone")), site_key(F.col("website_url")))
-    contacts = store(listings.select("id", F.explode(keys).alias("contact")).dropna())
-    holders = contacts.groupBy("contact").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = holders.where(F.col("least") < F.col("most")).drop("most")
-    links = contacts.join(broadcast_if_small(shared), "contact").select("id", "least")
-    groups = connected_components(links.toDF("a", "b"), max_remaining_edges)
+    with Workspace(listings.sparkSession) as work:
+        contacts = work.store(listings.select("id", F.explode(keys).alias("contact")).dropna())
+        links = with_group_totals(contacts, "contact", member="id", least=F.min("id"))
+        groups = connected_components(links.select("id", "least").toDF("a", "b"))
     ids = listings.select("id").distinct()
     return ids.join(groups, F.col("id") == F.col("node"), "left").select(
         "id",

@@ -8,36 +8,36 @@ component analysis", ICDE 2020.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.operators.groups import with_group_totals
-from maltlake.operators.reuse import measure_and_store, store
+from maltlake.operators.reuse import Workspace, store
 
-MAX_REMAINING_EDGES = 100_000
+# Passes with the same ranking pull everything near a hub to one node. A new ranking in every pass
+# would only halve the hub's neighbours each time.
+_PASSES_PER_RANKING = 3
 
 
-def connected_components(
-    edges: DataFrame, max_remaining_edges: int = MAX_REMAINING_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Turn undirected edges ``(a, b)`` of 64-bit ids into ``(node, component, size)``.
 
     ``component`` is the least id that the node is connected to. A node linked only to itself is
-    left out. Contraction goes on until the graph measures at most ``max_remaining_edges``; that
-    remainder costs one task less than another pass would.
+    left out. Contraction goes on until no edge is left.
     """
-    edges, measured = measure_and_store(_simplify(edges))
-    merges = []
-    while measured["rows"] > max_remaining_edges:
-        merge = store(_choose_leaders(edges, seed=len(merges)))
-        edges, measured = measure_and_store(_simplify(_contract(edges, merge)))
-        merges.append(merge)
-
-    leaders = store(_union_find(edges))
-    for merge in reversed(merges):
-        onward = merge.join(leaders.toDF("leader", "final"), "leader", "left")
-        leaders = store(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+    with Workspace(edges.sparkSession) as work:
+        edges, measured = work.measure_and_store(_simplify(edges))
+        merges = []
+        while measured["rows"]:
+            merge = work.store(_choose_leaders(edges, seed=len(merges) // _PASSES_PER_RANKING))
+            edges, measured = work.measure_and_store(_simplify(_contract(edges, merge)))
+            merges.append(merge)
+
+        leaders = merges.pop() if merges else edges.toDF("node", "leader")
+        for merge in reversed(merges):
+            onward = merge.join(leaders.toDF("leader", "final"), "leader", "left")
+            leaders = onward.select("node", F.coalesce("final", "leader").alias("leader"))
+        leaders = store(leaders)
     components = with_group_totals(
         leaders, "leader", member="node", component=F.min("node"), size=F.count("*")
     )
@@ -53,7 +53,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Return ``(node, leader)``, where the leader has the least hash around the node.
 
-    The first pass ranks by the ids themselves, which folds a star around its least id at once.
+    Seed 0 ranks by the ids themselves, which folds a star around its least id at once.
     """
     rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
@@ -70,25 +70,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         joined = edges.join(merge.toDF(end, "leader"), end)
         edges = joined.drop(end).withColumnRenamed("leader", end)
     return edges
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Return ``(node, leader)`` for a graph that has been measured to fit one task."""
-
-    def label(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, names=["node", "leader"])
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, leader bigint")

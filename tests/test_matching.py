@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,6 +15,7 @@ from maltlake.matching.listings import link_groups, phone_key, site_key
 from maltlake.operators.components import connected_components
 from maltlake.operators.pointers import follow_pointers
 from maltlake.operators.spelling import join_similar
+from maltlake.session import shared_folder
 from maltlake.sources.tables import read_table
 from maltlake.sql import STATE_SIZES
 from tests.support import bag, evaluate, run_sql
@@ -56,8 +58,7 @@ def edit_distance(a: str, b: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_remaining_edges", [0, 150, 10_000])
-def test_components_of_a_chain_a_star_and_a_random_graph(spark, max_remaining_edges):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     random = Random(5)
     edges = [
         *pairwise(range(200)),
@@ -67,7 +68,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark, max_remaining_ed
     ]
     expected = [(node, min(g), len(g)) for g in flood(edges) if len(g) > 1 for node in g]
     graph = spark.createDataFrame(edges, "a bigint, b bigint")
-    assert bag(connected_components(graph, max_remaining_edges)) == bag(expected)
+    assert bag(connected_components(graph)) == bag(expected)
 
 
 def test_a_graph_without_edges_has_no_components(spark):
@@ -78,8 +79,9 @@ def test_linked_groups_match_a_walk_over_the_contacts(spark, tables):
     assert bag(queries.linked_listing_groups(spark, tables)) == bag(contact_groups(tables))
 
 
-def test_linked_groups_are_the_same_by_contraction_alone(spark, odd_tables):
-    groups = link_groups(read_table(spark, odd_tables, "breweries"), max_remaining_edges=0)
+def test_linking_releases_the_tables_of_its_passes(spark, odd_tables):
+    groups = link_groups(read_table(spark, odd_tables, "breweries"))
+    assert not list(Path(shared_folder(spark), "maltlake").glob("_staging-*"))
     assert bag(groups) == bag(contact_groups(odd_tables))
 
 
