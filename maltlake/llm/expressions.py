@@ -1,0 +1,34 @@
+"""Small idioms for Spark's higher-order functions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``.
+
+    Inside a higher-order function, Spark does not share repeated subexpressions by itself.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def powers_of_two(limit: Column) -> Column:
+    """Return the powers of two from 1 to the first one that exceeds ``limit``."""
+    exponents = F.sequence(F.lit(0), F.ceil(F.log2(limit + 1)).cast("int"))
+    return F.transform(exponents, lambda exponent: F.call_function("shiftleft", F.lit(1), exponent))
+
+
+def running_sums(numbers: Column) -> Column:
+    """Return the running sums of an array of integers, in n log n steps.
+
+    A fold that appended one sum at a time would copy the array for each element.
+    """
+
+    def widen(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    return let(numbers, lambda first: F.aggregate(powers_of_two(F.size(first)), first, widen))
