@@ -7,10 +7,11 @@ here give null unless the whole text is one valid value of the expected shape.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from maltlake.functions.arrays import let, running_sums
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -19,13 +20,14 @@ _STRICT = {
 }
 # Names of the members that enclose a text while it is parsed.
 _START, _END = "maltlake:start", "maltlake:end"
+# Name of the member that carries a number's spelling through the parser.
+_NUMBER = "maltlake:number"
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
-_VERBATIM_DEPTH = 6
 _INTEGER = r"\A-?\d+\z"
-# How Spark renders a number with a fraction or an exponent when it reads it as text.
-_RENDERED_FRACTION = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+# What Spark may have respelled when it read a value as text: a nested one, a fraction or -0.
+_RESPELLED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z)'
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -45,24 +47,33 @@ def is_empty_object(text: Column) -> Column:
 def count_records(text: Column) -> Column:
     """Count the elements of a JSON array of objects. Any other text gives null."""
     records = _parse_whole(text, f"array<struct<`{_START}` string>>")
-    return _let(records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), F.size(parsed)))
+    return let(records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), F.size(parsed)))
 
 
 def split_records(text: Column) -> Column:
     """Cut a valid JSON array of objects into one single-line text per record.
 
     Records are cut out verbatim, so numbers and escapes keep their spelling; only line breaks
-    and indentation go. A record that nests deeper than the pattern reaches is matched as a lone
-    brace, and Spark then re-serializes that array's records instead.
+    and indentation go. The text is cut after every brace outside strings, and a record ends
+    wherever as many have closed as have opened, however deep it nests.
     """
-    record = rf'\{{(?:[^"{{}}]+|{_STRING})*+\}}'
-    for _ in range(_VERBATIM_DEPTH - 1):
-        record = rf'\{{(?:[^"{{}}]+|{_STRING}|{record})*+\}}'
+
+    def records(pieces: Column) -> Column:
+        def record(opening: Column, closing: Column) -> Column:
+            inner = F.slice(pieces, opening + 2, closing - opening - 1)
+            return F.concat(F.lit("{"), F.array_join(inner, ""))
+
+        def between(ends: Column) -> Column:
+            return F.zip_with(F.slice(F.array_prepend(ends, 0), 1, F.size(ends)), ends, record)
+
+        steps = F.transform(pieces, lambda piece: F.when(piece.endswith("{"), 1).otherwise(-1))
+        ends = F.transform(running_sums(steps), lambda depth, place: F.when(depth == 0, place + 1))
+        return let(F.filter(ends, F.isnotnull), between)
+
     has_breaks = text.contains("\n") | text.contains("\r")
     one_line = F.when(has_breaks, F.regexp_replace(text, r"[\r\n][ \t]*", "")).otherwise(text)
-    verbatim = F.regexp_extract_all(one_line, F.lit(rf"\G{_SPACE}[\[,]{_SPACE}({record}|\{{)"), 1)
-    rewritten = F.from_json(text, "array<string>")
-    return _let(verbatim, lambda cut: F.when(F.array_contains(cut, "{"), rewritten).otherwise(cut))
+    up_to_brace = rf'\G(?:[^"{{}}]+|{_STRING})*+[{{}}]'
+    return let(F.regexp_extract_all(one_line, F.lit(up_to_brace), 0), records)
 
 
 def integer_value(value: Column) -> Column:
@@ -70,22 +81,30 @@ def integer_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def written_text(text: Column, field: str) -> Column:
-    """Return a field of a valid object as text, a number exactly as it is written."""
-    numbers_quoted = F.regexp_replace(
-        text, rf'\G((?:[^"\d-]+|{_STRING})*+)([\d.eE+-]++)', '$1"$2"'
+def written_text(text: Column, *path: str) -> Column:
+    """Return the field at a ``path`` of a valid object: a string's value, or else its JSON text.
+
+    That text has every number exactly as it is written, and no white space between its tokens.
+    """
+    numbers_wrapped = F.regexp_replace(
+        text, rf'\G((?:[^"\d-]+|{_STRING})*+)([\d.eE+-]++)', f'$1{{"{_NUMBER}":"$2"}}'
     )
-    return F.from_json(numbers_quoted, f"`{field}` string")[field]
+    layout = StringType()
+    for name in reversed(path):
+        layout = StructType([StructField(name, layout)])
+    value = F.from_json(numbers_wrapped, layout)
+    for name in path:
+        value = value[name]
+    return F.regexp_replace(value, rf'\{{"{_NUMBER}":"([^"]*)"\}}', "$1")
 
 
-def field_text(text: Column, parsed: Column, field: str) -> Column:
-    """Return a string field of ``parsed``, the struct that :func:`parse_object` made of ``text``.
+def field_text(value: Column, text: Column, *path: str) -> Column:
+    """Give :func:`written_text` cheaply, from the ``value`` that Spark read there as a string.
 
-    Spark would turn the number ``0.0001`` into ``1.0E-4``. The rare values that look like that
-    are read again from the text.
+    Spark would turn the number ``0.0001`` into ``1.0E-4``. The rare values that could have been
+    changed like that are read again from the text.
     """
-    value = parsed[field]
-    return F.when(value.rlike(_RENDERED_FRACTION), written_text(text, field)).otherwise(value)
+    return F.when(value.rlike(_RESPELLED), written_text(text, *path)).otherwise(value)
 
 
 def is_integer_text(text: Column) -> Column:
@@ -104,13 +123,13 @@ def shape_of(text: Column) -> Column:
     Most records share a few shapes, so count by shape and only then ask for :func:`field_kinds`.
     """
     members = _parse_whole(_mark_strings(text), "map<string, string>")
-    return _let(members, lambda parsed: F.when(parsed.isNotNull(), _shape(parsed)))
+    return let(members, lambda parsed: F.when(parsed.isNotNull(), _shape(parsed)))
 
 
 def shapes_of_records(text: Column) -> Column:
     """Apply :func:`shape_of` to each element of a JSON array of objects, else give null."""
     records = _parse_whole(_mark_strings(text), "array<map<string, string>>")
-    return _let(
+    return let(
         records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), F.transform(parsed, _shape))
     )
 
@@ -142,7 +161,7 @@ def _parse_whole(text: Column, data_type: str) -> Column:
         is_whole = result["error"].isNull() & (F.map_keys(members) == F.lit([_START, _END]))
         return F.when(is_whole, members[_START])
 
-    return _let(parsed, value)
+    return let(parsed, value)
 
 
 def _mark_strings(text: Column) -> Column:
@@ -169,8 +188,3 @@ def _kind(marked_value: Column) -> Column:
         .when(marked_value.try_cast("bigint").isNull(), "decimal")
         .otherwise("long")
     )
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once per row, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]

@@ -9,12 +9,14 @@ from enum import StrEnum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from maltlake.errors import UnreadableJsonError
-from maltlake.functions.json_text import integer_value
+from maltlake.functions.json_text import field_text, integer_value
+from maltlake.functions.names import claim_name
+from maltlake.operators.reuse import with_column_once
 from maltlake.session import scratch_path, settings
 from maltlake.sources.records import (
     LISTING_FIELDS,
@@ -52,14 +54,17 @@ def read_json(
     """Read one row per record. Unreadable JSON fails the job and is never skipped.
 
     Without a ``schema``, an extra pass infers one from every record. The ``text_columns`` are then
-    read as written, so a key does not change with the types of the values around it.
+    read as text, so a key does not change with the types of the values around it. In a text
+    column, a value that is no string gives its JSON text, the same as in a stream. Among
+    enveloped records, a field that differs from a text column only in case is another field.
     """
     Storage(spark, path).require(path)
     with explaining_json_errors(path):
         if layout == JsonLayout.LINES:
             return _read_lines(spark, path, schema, text_columns)
-        envelopes = _unpack(spark, path) if layout == JsonLayout.ARRAYS else path
-        return _read_envelopes(spark, envelopes, schema, text_columns)
+        if layout == JsonLayout.ARRAYS:
+            return _read_envelopes(spark, _unpack(spark, path), schema, text_columns, reserved=())
+        return _read_envelopes(spark, path, schema, text_columns, reserved=text_columns)
 
 
 def read_payloads(spark: SparkSession, path: str, origin: str) -> DataFrame:
@@ -74,15 +79,17 @@ def read_fields(
 ) -> DataFrame:
     """Read enveloped lines as their ``origin`` columns, the record's ``id`` and text ``fields``.
 
-    Each line is parsed once, by the scan itself. An absent field is null, and one that is not a
-    string gives its JSON text. The id is null unless it is a JSON integer within 64 bits.
+    Each line is parsed once. An absent field is null, and one that is not a string gives its
+    JSON text. The id is null unless it is a JSON integer within 64 bits.
     """
     Storage(spark, path).require(path)
     schema = f"{origin}, record struct<{record_layout(fields)}>"
-    return spark.read.json(path, schema, mode="FAILFAST").select(
-        *StructType.fromDDL(origin).names,
-        integer_value(F.col("record.id")).alias("id"),
-        *(F.col("record")[name].alias(name) for name in fields),
+    line, record = F.col("value"), F.col("parsed.record")
+    parsed = F.from_json(line, schema, {"mode": "FAILFAST"})
+    return with_column_once(_text_lines(spark, path), "parsed", parsed).select(
+        *(f"parsed.{name}" for name in StructType.fromDDL(origin).names),
+        integer_value(record["id"]).alias("id"),
+        *(field_text(record[name], line, "record", name).alias(name) for name in fields),
     )
 
 
@@ -133,23 +140,55 @@ def _read_lines(
     mode = _parse_mode(schema)
     if schema is None:
         schema = _as_text(spark.read.json(path, mode="FAILFAST").schema, text_columns)
-    return spark.read.json(path, schema, mode=mode)
+    lines = _text_lines(spark, path)
+    folder_keys = lines.columns[1:]
+    schema = StructType([field for field in schema if field.name not in folder_keys])
+    is_object = F.col("value").rlike(r"\A\s*\{")
+    record = F.when(is_object, F.from_json("value", schema, {"mode": mode}))
+    return _unfold(lines, record, schema, reserved=(), keep=folder_keys)
 
 
 def _read_envelopes(
-    spark: SparkSession, path: str, schema: StructType | None, text_columns: Collection[str]
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None,
+    text_columns: Collection[str],
+    reserved: Collection[str],
 ) -> DataFrame:
     mode = _parse_mode(schema)
-    with settings(spark, {"spark.sql.caseSensitive": True}):
-        if schema is None:
+    if schema is None:
+        with settings(spark, {"spark.sql.caseSensitive": True}):
             found = spark.read.json(path, mode="FAILFAST").schema
-            inferred = found["record"].dataType if "record" in found.names else StructType()
-            schema = _as_text(inferred, text_columns)
-        if not schema.fields:
-            return spark.read.text(path).select()
-        lines = spark.read.json(path, StructType().add("record", schema), mode=mode)
-        record = F.when(lines.record.isNull(), F.raise_error(_NO_RECORD)).otherwise(lines.record)
-        return lines.select(record.cast(_distinct_names(schema)).alias("record")).select("record.*")
+        inferred = found["record"].dataType if "record" in found.names else StructType()
+        schema = _as_text(inferred, text_columns)
+    record = F.from_json("value", StructType().add("record", schema), {"mode": mode})["record"]
+    return _unfold(_text_lines(spark, path), record, schema, reserved, within=["record"])
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
+
+
+def _unfold(
+    lines: DataFrame,
+    record: Column,
+    schema: StructType,
+    reserved: Collection[str],
+    within: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Give each field of the ``record``, which is parsed from ``within`` its line, a column."""
+    renamed = _distinct_names(schema, reserved)
+    record = F.coalesce(record, F.raise_error(_NO_RECORD)).cast(renamed)
+
+    def value_of(field: StructField, name: str) -> Column:
+        value = F.col("_record")[name]
+        if isinstance(field.dataType, StringType):
+            value = field_text(value, F.col("value"), *within, field.name)
+        return value.alias(name)
+
+    parsed = with_column_once(lines, "_record", record)
+    return parsed.select(*map(value_of, schema, renamed.names), *keep)
 
 
 def _parse_mode(given_schema: StructType | None) -> str:
@@ -166,22 +205,21 @@ def _as_text(schema: StructType, columns: Collection[str]) -> StructType:
     )
 
 
-def _distinct_names(data_type: DataType) -> DataType:
+def _distinct_names(data_type: DataType, reserved: Collection[str] = ()) -> DataType:
     """Rename fields that differ only in case, which Spark cannot store side by side.
 
-    The lower-case spelling keeps its name, and the others get underscores appended.
+    A ``reserved`` spelling keeps its name, even if no field has it, or else the lower-case one.
+    The others get underscores appended.
     """
     if isinstance(data_type, ArrayType):
         return ArrayType(_distinct_names(data_type.elementType))
     if not isinstance(data_type, StructType):
         return data_type
-    renamed, taken = {}, set()
-    for original in sorted(data_type.names, key=lambda name: (len(name), name), reverse=True):
-        name = original
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        renamed[original] = name
+    taken = {name.lower() for name in reserved}
+    renamed = {
+        name: name if name in reserved else claim_name(name, taken)
+        for name in sorted(data_type.names, key=lambda name: (len(name), name), reverse=True)
+    }
     return StructType(
         [StructField(renamed[f.name], _distinct_names(f.dataType)) for f in data_type]
     )

@@ -47,7 +47,7 @@ def with_fields(df: DataFrame, fields: Sequence[str] = LISTING_FIELDS) -> DataFr
     columns = {
         "is_object": record.isNotNull(),
         "id": integer_value(record["id"]),
-        **{name: field_text(payload, record, name) for name in fields},
+        **{name: field_text(record[name], payload, name) for name in fields},
     }
     parsed = with_column_once(df, "_record", parse_object(payload, record_layout(fields)))
     return parsed.withColumns(columns).drop("_record")

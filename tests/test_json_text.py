@@ -124,6 +124,9 @@ def test_fields_are_text_as_written_and_ids_are_64_bit_integers(spark):
         '{"id":5e0,"state":"1.50"}': (None, "1.50"),
         '{"id":[5],"state":[1, {"a":null}]}': (None, '[1,{"a":null}]'),
         '{"Id":5,"State":"x"}': (None, None),
+        '{"state":{"a": 1.50, "b": [1e400, "1 , 2"]}}': (None, '{"a":1.50,"b":[1e400,"1 , 2"]}'),
+        '{"state":"[1.50, 2]"}': (None, "[1.50, 2]"),
+        '{"state":-0}': (None, "-0"),
     }
     lines = spark.createDataFrame([(payload,) for payload in expected], "payload string")
     assert {r.payload: (r.id, r.state) for r in with_fields(lines, ["state"]).collect()} == expected
