@@ -172,8 +172,8 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.url:
         return live_endpoint(spark, options.url, Fetcher(policy, options.lanes))
     if options.responses:
-        return recorded_scans(read_parquet(spark, options.responses, spread=True), policy)
-    return snapshot_rows(read_parquet(spark, options.snapshot, spread=True))
+        return recorded_scans(read_parquet(spark, options.responses), policy)
+    return snapshot_rows(read_parquet(spark, options.snapshot))
 
 
 def _dimensions(options: Namespace) -> Dimensions:

@@ -55,18 +55,18 @@ SELECT id, final_id, hops, hops IS NULL AS looped FROM merges LEFT JOIN ends USI
 
 def linked_listing_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of listings that share a phone or website, directly or through others."""
-    return link_groups(read_table(spark, sf_dir, "breweries", spread=True))
+    return link_groups(read_table(spark, sf_dir, "breweries"))
 
 
 def predict_missing_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A type for every listing, predicted from its name and tags."""
-    listings = read_table(spark, sf_dir, "breweries", spread=True)
+    listings = read_table(spark, sf_dir, "breweries")
     predictions = predict_types(listings, read_table(spark, sf_dir, "brewery_types"))
     return predictions.rows.withColumnRenamed("predicted", "predicted_type")
 
 
 def predict_missing_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A state for every listing, predicted from the rest of its address."""
-    listings = read_table(spark, sf_dir, "breweries", spread=True)
+    listings = read_table(spark, sf_dir, "breweries")
     predictions = predict_states(listings, read_table(spark, sf_dir, "state_codes"))
     return predictions.rows.withColumnRenamed("predicted", "predicted_state").drop("confidence")

@@ -61,7 +61,7 @@ def approx_weekly_changed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the daily job logs about its own stages when it refreshes a lake from the snapshot."""
     lake = Lake.scratch(spark)
-    refresh(spark, lake, snapshot_rows(read_table(spark, sf_dir, "breweries", spread=True)))
+    refresh(spark, lake, snapshot_rows(read_table(spark, sf_dir, "breweries")))
     return read_run_log(spark, lake.runs).select("task", "try_number", "status", "record_count")
 
 

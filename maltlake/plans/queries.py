@@ -41,7 +41,7 @@ _BY_COUNTRY = Dimensions(location="country", measure="listing_count")
 def ingest_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze layer after landing every recorded scan that completes."""
     bronze = Lake.scratch(spark).bronze
-    land_scans(read_table(spark, sf_dir, "api_responses", spread=True), bronze)
+    land_scans(read_table(spark, sf_dir, "api_responses"), bronze)
     return read_fields(spark, bronze, SCAN_ORIGIN)
 
 
@@ -52,7 +52,7 @@ SELECT scan_id, page, pos, {fields_sql(*LISTING_FIELDS)} FROM landed"""
 def bronze_arrays_to_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of the landed array files, after rewriting them as JSON Lines."""
     bronze = Lake.scratch(spark).bronze
-    unpack_arrays(read_table(spark, sf_dir, "bronze_files", spread=True), bronze)
+    unpack_arrays(read_table(spark, sf_dir, "bronze_files"), bronze)
     records = with_fields(read_payloads(spark, bronze, "file_id bigint, pos int"))
     field_count = F.size(F.array_distinct(F.json_object_keys("payload"))).alias("field_count")
     return records.select("file_id", "pos", field_count, "id", *LISTING_FIELDS)
@@ -66,7 +66,7 @@ FROM {FILE_RECORDS}"""
 
 def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table built from the snapshot's bronze JSON, with nested columns flattened."""
-    lake, listings = Lake.scratch(spark), read_table(spark, sf_dir, "breweries", spread=True)
+    lake, listings = Lake.scratch(spark), read_table(spark, sf_dir, "breweries")
     publish_json_rows(listings, lake.bronze)
     build_silver(spark, lake.bronze, lake.silver, schema=listings.schema)
     return read_partitioned(spark, lake.silver, listings.schema).select(
@@ -99,7 +99,7 @@ FROM {GOLD}"""
 def full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold counts after running the whole daily job on the recorded scans."""
     lake = Lake.scratch(spark)
-    refresh(spark, lake, recorded_scans(read_table(spark, sf_dir, "api_responses", spread=True)))
+    refresh(spark, lake, recorded_scans(read_table(spark, sf_dir, "api_responses")))
     return read_gold(spark, lake.gold)
 
 
@@ -135,7 +135,7 @@ WHERE snapshot_date = (SELECT max(snapshot_date) FROM brewery_snapshots)"""
 def quarantine_bronze_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed line with its ``outcome``, read back from silver and from the quarantine."""
     lake = Lake.scratch(spark)
-    lines = read_table(spark, sf_dir, "bronze_lines", spread=True)
+    lines = read_table(spark, sf_dir, "bronze_lines")
     counts = curate_lines(lines, lake.silver, lake.quarantine)
     stored = spark.read.parquet(lake.quarantine).withColumnRenamed("reason", "outcome")
     if counts[ACCEPTED]:
@@ -158,7 +158,7 @@ FROM bronze_lines LEFT JOIN {curated_sql("parsed")} USING (line_id)"""
 def silver_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A silver table split by country, built from bronze JSON whose schema is inferred."""
     lake = Lake.scratch(spark)
-    publish_json_rows(read_table(spark, sf_dir, "breweries", spread=True), lake.bronze)
+    publish_json_rows(read_table(spark, sf_dir, "breweries"), lake.bronze)
     build_silver(spark, lake.bronze, lake.silver, dimensions=_BY_COUNTRY)
     silver = read_partitioned(spark, lake.silver)
     return silver.select("id", "name", "brewery_type", "state", "postal_code", "country")
@@ -187,7 +187,7 @@ TYPES_BY_COUNTRY_SQL = _types_by_country_sql("breweries")
 
 def refresh_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts per type and country after running the whole daily job with those dimensions."""
-    lake, responses = Lake.scratch(spark), read_table(spark, sf_dir, "api_responses", spread=True)
+    lake, responses = Lake.scratch(spark), read_table(spark, sf_dir, "api_responses")
     refresh(spark, lake, recorded_scans(responses), dimensions=_BY_COUNTRY)
     return read_gold(spark, lake.gold, _BY_COUNTRY)
 

@@ -22,7 +22,7 @@ _SCORED_FIELDS = ("name", "brewery_type", "street", "city", "phone", "website_ur
 
 def profile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nulls, blanks, distinct values, lengths and commonest value of each text column."""
-    return profile_text(read_table(spark, sf_dir, "breweries", spread=True))
+    return profile_text(read_table(spark, sf_dir, "breweries"))
 
 
 COLUMN_PROFILES_SQL = f"""

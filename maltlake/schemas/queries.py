@@ -22,7 +22,7 @@ def _members_sql(records: str) -> str:
 
 def infer_bronze_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One schema for the records of all landed files, with how often each field is filled."""
-    return infer_fields(read_table(spark, sf_dir, "bronze_files", spread=True))
+    return infer_fields(read_table(spark, sf_dir, "bronze_files"))
 
 
 INFERRED_FIELDS_SQL = f"""
@@ -43,7 +43,7 @@ FROM (SELECT field, count(*) AS present, count(*) FILTER (kind <> 'NULL') AS fil
 
 def validate_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each landed file is readable, has records and has the columns that gold needs."""
-    return validate_files(read_table(spark, sf_dir, "bronze_files", spread=True), BREWERIES.keys)
+    return validate_files(read_table(spark, sf_dir, "bronze_files"), BREWERIES.keys)
 
 
 FILE_VERDICTS_SQL = f"""
@@ -68,7 +68,7 @@ FROM (SELECT *,
 
 def schema_drift_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How common each field and JSON type is on each day, and the day on which it is new."""
-    return field_types_by_day(read_table(spark, sf_dir, "bronze_lines", spread=True))
+    return field_types_by_day(read_table(spark, sf_dir, "bronze_lines"))
 
 
 FIELD_TYPES_BY_DAY_SQL = f"""
@@ -88,7 +88,7 @@ SELECT *, landed_on = min(landed_on) OVER (PARTITION BY field, json_type) AS is_
 
 def schema_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored register of record layouts, numbered in the order they first landed."""
-    versions = layout_versions(read_table(spark, sf_dir, "bronze_lines", spread=True))
+    versions = layout_versions(read_table(spark, sf_dir, "bronze_lines"))
     return publish_table(versions, scratch_path(spark, "layouts"))
 
 
@@ -113,7 +113,7 @@ FROM compared"""
 def conform_record_layouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of landed records of every layout, in one typed schema."""
     target = scratch_path(spark, "conformed")
-    publish_conformed(read_table(spark, sf_dir, "bronze_lines", spread=True), target)
+    publish_conformed(read_table(spark, sf_dir, "bronze_lines"), target)
     return spark.read.parquet(target)
 
 

@@ -100,7 +100,7 @@ def read_whole_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     table of those two columns, which is how very many small files are best kept.
     """
     if packed:
-        return read_parquet(spark, path, spread=True).select("file_id", "content")
+        return read_parquet(spark, path).select("file_id", "content")
     Storage(spark, path).require(path)
     files = spark.read.text(path, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), files.value.alias("content"))

@@ -21,7 +21,7 @@ _ADDRESS_FIELDS = ("street", "city", "postal_code", "country")
 
 def page_scan_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each recorded scan ends under the paging rules, and what it costs."""
-    return scan_outcomes(read_table(spark, sf_dir, "api_responses", spread=True))
+    return scan_outcomes(read_table(spark, sf_dir, "api_responses"))
 
 
 SCAN_OUTCOMES_SQL = f"""{SCAN_WALK}
@@ -35,7 +35,7 @@ FROM tried GROUP BY scan_id"""
 
 def page_overlap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids that a scan received more than once, which inflate the gold counts."""
-    return repeated_records(read_table(spark, sf_dir, "api_responses", spread=True))
+    return repeated_records(read_table(spark, sf_dir, "api_responses"))
 
 
 PAGE_OVERLAPS_SQL = f"""
@@ -52,7 +52,7 @@ WHERE id IS NOT NULL GROUP BY ALL HAVING copies > 1"""
 
 def paged_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The address of every record of the completed scans, read straight from their pages."""
-    responses = read_table(spark, sf_dir, "api_responses", spread=True)
+    responses = read_table(spark, sf_dir, "api_responses")
     records = with_fields(completed_records(responses, scan_outcomes(responses)), _ADDRESS_FIELDS)
     return records.select("scan_id", "page", "pos", "id", *_ADDRESS_FIELDS)
 

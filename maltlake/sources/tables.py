@@ -15,36 +15,21 @@ from maltlake.functions.folders import folder_name
 from maltlake.session import settings, task_slots
 from maltlake.storage import Storage
 
-# A usual row group, the least that Spark gives a reading task, and the least that repays a shuffle.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_MIN_SPREAD_BYTES = 1024 * 1024
-
 
 def table_path(folder: str, name: str) -> str:
     """Return the path of an input table in the folder that holds them all."""
     return f"{folder}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet table. A missing path raises ``FileNotFoundError``.
-
-    One task reads a whole row group, so a table of few row groups leaves most cores idle. Ask for
-    ``spread`` before costly per-row work: such a table is then dealt out over all cores, and any
-    other is left as it is.
-    """
-    storage = Storage(spark, path)
-    storage.require(path)
-    table = spark.read.parquet(path)
-    if spread and _leaves_cores_idle(table, storage.size(path)):
-        # Without a key, Spark would sort the rows first so that a repeated task deals them alike.
-        return table.repartition(task_slots(spark), "_metadata.row_index")
-    return table
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table. A missing path raises ``FileNotFoundError``."""
+    Storage(spark, path).require(path)
+    return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the input tables in a folder, as :func:`read_parquet` does."""
-    return read_parquet(spark, table_path(folder, name), spread)
+    return read_parquet(spark, table_path(folder, name))
 
 
 def read_partitioned(
@@ -77,16 +62,6 @@ def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).withColumn("pos", F.col("_metadata.row_index"))
 
 
-def _leaves_cores_idle(table: DataFrame, size: int) -> bool:
-    """Tell whether a table is worth spreading. Between the clear cases, its tasks are counted."""
-    slots = task_slots(table.sparkSession)
-    if not _MIN_SPREAD_BYTES < size < _ROW_GROUP_BYTES * slots:
-        return False
-    if size < _MIN_SPLIT_BYTES * slots // 2:
-        return True
-    return table.select(F.spark_partition_id()).distinct().count() < slots // 2
-
-
 def _read_folders(
     spark: SparkSession, root: str, folders: list[str], schema: StructType | str | None
 ) -> DataFrame:

@@ -35,7 +35,7 @@ _LIVE_CHANGES = f"(SELECT * FROM {DECIDING_CHANGES} WHERE op <> 'delete')"
 
 
 def _waves(spark: SparkSession, folder: str, table: str, order: Column) -> Iterator[DataFrame]:
-    rows = read_table(spark, folder, table, spread=True)
+    rows = read_table(spark, folder, table)
     return arrivals(rows, order, scratch_path(spark, "landing"))
 
 

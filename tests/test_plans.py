@@ -18,9 +18,9 @@ from maltlake.quality.queries import audit_sample_by_state, check_quality_rules
 from maltlake.reports.queries import gold_by_country, gold_type_shares, top_cities_per_state
 from maltlake.schemas.queries import infer_bronze_schema, validate_bronze_files
 from maltlake.session import settings
-from maltlake.sources.queries import page_overlap_audit, page_scan_outcomes
+from maltlake.sources.queries import page_overlap_audit, page_scan_outcomes, paged_addresses
 from maltlake.sources.scans import completed_records, scan_outcomes
-from maltlake.sources.tables import read_parquet, read_table
+from maltlake.sources.tables import read_table
 from tests.support import NO_BROADCAST, bag, final_plan
 
 
@@ -93,10 +93,9 @@ def test_a_hot_id_is_split_where_changes_meet_the_listings(spark):
         assert "skew=true" in final_plan(replaced.agg(F.max("updated_at")))
 
 
-@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (8, False)])
-def test_only_a_table_of_few_row_groups_is_spread(spark, tmp_path, monkeypatch, files, is_shuffled):
-    monkeypatch.setattr("maltlake.sources.tables.task_slots", lambda spark: 4)
-    path = str(tmp_path / "numbers")
-    spark.range(2_000_000, numPartitions=files).select(F.xxhash64("id").alias("n")).write.save(path)
-    plan = final_plan(read_parquet(spark, path, spread=True).agg(F.max("n")))
-    assert ("hashpartitioning" in plan) == is_shuffled
+@pytest.mark.parametrize("query", [page_scan_outcomes, page_overlap_audit, paged_addresses])
+def test_no_query_on_the_largest_sample_shuffles_a_body(spark, sample_tables, capsys, query):
+    query(spark, f"{sample_tables}/../sf0.1").explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "body#" in plan and not any("body#" in columns for columns in shuffled)
