@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.operators.reuse import measure_and_store, store
+from maltlake.operators.reuse import Workspace, store
 
 _JUMPS_PER_PASS = 3
 
@@ -19,15 +19,20 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Each pass makes every unfinished pointer span four times as many hops. Both sides of its joins
     are stored tables, so adaptive execution can split a target that very many nodes share.
     """
+    with Workspace(pointers.sparkSession) as work:
+        return store(_follow(pointers, work))
+
+
+def _follow(pointers: DataFrame, work: Workspace) -> DataFrame:
     ended = F.col("ended")
     start = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
-    chains = store(pointers.select("node", "target").withColumns(start))
+    chains = work.store(pointers.select("node", "target").withColumns(start))
     span = 1
     while True:
         unfinished = chains.where(~ended)
         for _ in range(_JUMPS_PER_PASS):
             unfinished = _jump(unfinished, chains)
-        chains, progress = measure_and_store(
+        chains, progress = work.measure_and_store(
             chains.where(ended).unionByName(unfinished),
             unfinished=F.count_if(~ended),
             longest=F.max(F.when(ended, F.col("hops"))),

@@ -8,9 +8,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maltlake.session import scratch_path, settings, shared_folder
+from maltlake.session import scratch_path, settings, work_folder
 from maltlake.sinks.writers import write_parquet
-from maltlake.storage import Storage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -26,26 +25,21 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._parent = f"{shared_folder(spark)}/maltlake"
-        self._storage = Storage(spark, self._parent)
-        self._numbers = count()
+        self._lifetime = work_folder(spark)
 
     def __enter__(self) -> Self:
-        self._folder = self._storage.create_work_folder(self._parent)
+        folder = self._lifetime.__enter__()
+        self._paths = (f"{folder}/step-{number}" for number in count())
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._storage.remove_work_folders()
-
-    def new_path(self) -> str:
-        """Return an unused path inside the workspace."""
-        return f"{self._folder}/step-{next(self._numbers)}"
+        self._lifetime.__exit__(*error)
 
     def measure_and_store(
         self, df: DataFrame, **metrics: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Store a result here; return it with its ``rows`` and other ``metrics``."""
-        return _store_at(df, self.new_path(), metrics)
+        return _store_at(df, next(self._paths), metrics)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Store a result here and return it, cut off from its lineage."""

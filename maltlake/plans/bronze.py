@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.errors import ScanFailedError
-from maltlake.session import dated_name
+from maltlake.session import dated_name, releasing_scratch
 from maltlake.sinks.publish import staged
 from maltlake.sinks.tables import publish_lines, publish_table
 from maltlake.sinks.writers import observed, write_lines, write_parquet
@@ -64,7 +64,7 @@ def land_scans(
     if not completed and not keep_other_scans:
         raise ScanFailedError(f"None of {scans} scans completed; bronze is unchanged")
 
-    with staged(spark, bronze) as draft:
+    with releasing_scratch(spark), staged(spark, bronze) as draft:
         rewritten = _write_surviving_lines(outcomes, bronze, draft.path) if keep_other_scans else []
         records = write_lines(
             completed_records(responses, outcomes),

@@ -13,6 +13,7 @@ from maltlake.functions.text import partition_key
 from maltlake.operators.checks import require_count, require_rows, warn_of_nested_columns
 from maltlake.operators.defaults import ensure_columns
 from maltlake.plans.lake import BREWERIES, Dimensions
+from maltlake.session import releasing_scratch
 from maltlake.sinks.publish import staged
 from maltlake.sinks.writers import write_partitioned
 from maltlake.sources.json_files import JsonLayout, explaining_json_errors, read_json
@@ -64,6 +65,6 @@ def build_silver(
     Give a ``schema`` to save the pass that infers one. ``prepare`` may add or change columns
     before the rows are curated.
     """
-    rows = read_json(spark, bronze, layout, schema, text_columns=dimensions.keys)
-    with explaining_json_errors(bronze):
+    with releasing_scratch(spark), explaining_json_errors(bronze):
+        rows = read_json(spark, bronze, layout, schema, text_columns=dimensions.keys)
         return publish_silver(prepare(rows) if prepare else rows, silver, dimensions, expected_rows)

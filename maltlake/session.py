@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from pathlib import Path
 from zipfile import ZipFile
@@ -13,6 +14,10 @@ from zipfile import ZipFile
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from maltlake.storage import Storage
+
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data, which every executor can reach.
@@ -32,7 +37,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return a new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/maltlake/{label}-{uuid.uuid4().hex}"
+    return f"{_passing_folder.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """Create a folder in the shared one, and remove it when the block ends."""
+    storage = Storage(spark, _own_folder(spark))
+    try:
+        yield storage.create_work_folder(_own_folder(spark))
+    finally:
+        storage.remove_work_folders()
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch paths in a work folder, for jobs that return nothing read from it."""
+    with work_folder(spark) as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
 
 
 def dated_name() -> str:
@@ -75,3 +101,7 @@ def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[N
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/maltlake"

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maltlake.session import releasing_scratch
 from maltlake.sinks.publish import attached_note, recover
 from maltlake.sinks.tables import publish_table
 from maltlake.sources.tables import read_partitioned
@@ -28,8 +29,13 @@ def run_batches(
     spark = stream.sparkSession
     if Storage(spark, output).exists(output) and not Storage(spark, checkpoint).exists(checkpoint):
         raise FileExistsError(f"{output} was not written from the checkpoint {checkpoint}")
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch(spark):
+            handle(batch, batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(handle_and_release).trigger(availableNow=True).start().awaitTermination()
 
 
 def batch_note(batch_id: int) -> dict[str, int]:

@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from maltlake.operators.reuse import broadcast_if_small, store
-from maltlake.session import settings, shared_folder
-from tests.support import NO_BROADCAST, final_plan
+from maltlake.operators.reuse import Workspace, broadcast_if_small, store
+from maltlake.session import releasing_scratch, settings, shared_folder
+from tests.support import NO_BROADCAST, data_files, final_plan
 
 
 class UnconfiguredContext:
@@ -27,6 +27,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(folder in file for file in store(spark.range(5)).inputFiles())
 
 
+def test_a_job_releases_its_own_tables_and_no_others_even_if_it_fails(spark):
+    earlier = store(spark.range(5))
+    before = data_files(shared_folder(spark))
+    with pytest.raises(KeyError), releasing_scratch(spark), Workspace(spark) as work:
+        assert store(work.store(earlier)).count() == 5
+        raise KeyError
+    assert data_files(shared_folder(spark)) == before
+    assert store(earlier).count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=UnconfiguredContext("yarn")))
