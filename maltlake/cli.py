@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from maltlake.catalog import all_queries, summary
 from maltlake.changes.backfill import backfill
@@ -25,6 +26,7 @@ from maltlake.plans.refresh import (
     rebuild,
     recorded_scans,
     refresh,
+    reprocess,
     snapshot_rows,
 )
 from maltlake.plans.silver import build_silver
@@ -74,7 +76,14 @@ def _refresh(spark: SparkSession, options: Namespace) -> object:
 
 def _rebuild(spark: SparkSession, options: Namespace) -> object:
     """Replace silver and gold from landed JSON array files."""
-    return rebuild(spark, options.bronze, Lake(options.lake), options.packed, _dimensions(options))
+    shape = (_dimensions(options), _schema(options))
+    return rebuild(spark, options.bronze, Lake(options.lake), options.packed, *shape)
+
+
+def _reprocess(spark: SparkSession, options: Namespace) -> object:
+    """Replace silver and gold from the lake's own bronze."""
+    shape = (_dimensions(options), _schema(options))
+    return reprocess(spark, Lake(options.lake), options.layout, *shape)
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> object:
@@ -85,8 +94,8 @@ def _bronze(spark: SparkSession, options: Namespace) -> object:
 
 def _silver(spark: SparkSession, options: Namespace) -> object:
     """Replace a silver table from bronze JSON."""
-    paths = (options.bronze, options.silver)
-    return f"{build_silver(spark, *paths, options.layout, dimensions=_dimensions(options))} rows"
+    shape = (options.layout, _schema(options), _dimensions(options))
+    return f"{build_silver(spark, options.bronze, options.silver, *shape)} rows"
 
 
 def _gold(spark: SparkSession, options: Namespace) -> object:
@@ -170,9 +179,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _source(spark: SparkSession, options: Namespace) -> Source:
     policy = PagingPolicy(**{name: getattr(options, name) for name in _PAGING_OPTIONS})
     if options.url:
-        return live_endpoint(spark, options.url, Fetcher(policy, options.lanes))
+        return live_endpoint(spark, options.url, Fetcher(policy, options.lanes), _schema(options))
     if options.responses:
-        return recorded_scans(read_parquet(spark, options.responses), policy)
+        return recorded_scans(read_parquet(spark, options.responses), policy, _schema(options))
     return snapshot_rows(read_parquet(spark, options.snapshot))
 
 
@@ -180,6 +189,10 @@ def _dimensions(options: Namespace) -> Dimensions:
     return Dimensions(options.location, options.category, options.measure)
 
 
+def _schema(options: Namespace) -> StructType | None:
+    return StructType.fromDDL(options.schema) if options.schema else None
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -195,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(job: Callable, *paths: str) -> argparse.ArgumentParser:
         name = job.__name__.removeprefix("_").replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, schema=None)
         for path in paths:
             command.add_argument(path, help="path or URI")
         return command
@@ -203,13 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     daily = add(_refresh, "lake")
     daily.add_argument("--run-id", help="name of the run; repeat it to resume after a failure")
     _add_source_options(daily)
-    add(_rebuild, "bronze", "lake").add_argument(
-        "--packed", action="store_true", help="bronze is a Parquet table of file contents"
-    )
+    dumps = add(_rebuild, "bronze", "lake")
+    dumps.add_argument("--packed", action="store_true", help="bronze is a Parquet table of files")
+    layouts = {"type": JsonLayout, "choices": list(JsonLayout)}
+    again = add(_reprocess, "lake")
+    again.add_argument("--layout", default=JsonLayout.ENVELOPES, **layouts)
     _add_source_options(add(_bronze, "bronze"))
-    add(_silver, "bronze", "silver").add_argument(
-        "--layout", type=JsonLayout, choices=list(JsonLayout), required=True
-    )
+    silver = add(_silver, "bronze", "silver")
+    silver.add_argument("--layout", required=True, **layouts)
+    for command in (daily, dumps, again, silver):
+        command.add_argument("--schema", help="the records' columns as DDL; saves reading twice")
     add(_gold, "silver", "gold")
     add(_load, "changes", "table").add_argument(
         "--cutoff", type=_instant, help="latest publication time to load; UTC unless it has a zone"

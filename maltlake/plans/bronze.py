@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maltlake.errors import ScanFailedError
+from maltlake.functions.json_text import split_records
 from maltlake.session import dated_name, releasing_scratch
 from maltlake.sinks.publish import staged
 from maltlake.sinks.tables import publish_lines, publish_table
@@ -16,7 +17,7 @@ from maltlake.sinks.writers import observed, write_lines, write_parquet
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher, fetch_feeds
 from maltlake.sources.json_files import read_payloads
 from maltlake.sources.paging import DEFAULT_POLICY, PagingPolicy
-from maltlake.sources.records import envelope, explode_records, with_record_count
+from maltlake.sources.records import envelope, with_record_count
 from maltlake.sources.scans import completed_records, scan_outcomes
 from maltlake.sources.tables import read_partitioned, read_partitions
 from maltlake.storage import Storage
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 # The columns that say where a landed record came from.
 SCAN_ORIGIN = "scan_id bigint, page int, pos int"
 
+_RECORDS_PER_RUN = 1_000
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -113,21 +116,25 @@ def read_request_log(spark: SparkSession, bronze: str) -> DataFrame:
 def unpack_arrays(files: DataFrame, target: str) -> UnpackReport:
     """Rewrite JSON array files, given as ``file_id, content``, as one line per record.
 
-    An array file can be read only by one task, and only whole. A file that is not a whole array
-    of objects gives no lines at all and is reported.
+    An array file can be read only by one task, and only whole, but its records are dealt out to
+    many writers. A file that is not a whole array of objects gives no lines and is reported.
     """
-    is_unreadable = F.col("records").isNull()
-    counted, observation = observed(
-        with_record_count(files, "content"),
+    is_unreadable, pos = F.col("records").isNull(), F.col("pos")
+    # A file without records keeps one row, so that files can be counted in the writing stage.
+    cut = F.posexplode_outer(F.when(~is_unreadable, split_records(F.col("content"))))
+    files = with_record_count(files, "content")
+    rows = files.select("file_id", "records", cut.alias("pos", "payload"))
+    rows, observation = observed(
+        rows.withColumn("run", F.floor(pos / _RECORDS_PER_RUN)).hint("rebalance", "file_id", "run"),
+        files=F.count_if(F.zeroifnull(pos) == 0),
         unreadable=F.count_if(is_unreadable),
         example=F.min(F.when(is_unreadable, F.col("file_id"))),
     )
-    records = explode_records(counted.where(~is_unreadable), "content", keep=["file_id"])
-    written = publish_lines(records, envelope(["file_id", "pos"]), target)
+    written = publish_lines(rows.where(pos.isNotNull()), envelope(["file_id", "pos"]), target)
     seen = observation.get
     if seen["unreadable"]:
         log.warning("Skipped %d unreadable files, such as %s", seen["unreadable"], seen["example"])
-    return UnpackReport(seen["rows"], seen["unreadable"], written)
+    return UnpackReport(seen["files"], seen["unreadable"], written)
 
 
 def _scan_log(bronze: str) -> str:

@@ -15,6 +15,7 @@ from maltlake.plans.refresh import (
     recorded_scans,
     refresh,
     refresh_to_latest_snapshot,
+    reprocess,
     snapshot_rows,
 )
 from maltlake.plans.silver import build_silver, publish_silver
@@ -107,6 +108,14 @@ GOLD_OF_SCANS_SQL = f"""{SCAN_WALK}
 SELECT * FROM {gold_sql(f"(SELECT {fields_sql('brewery_type', 'state')} FROM landed)")}"""
 
 
+def reprocess_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold counts after rebuilding silver and gold from the bronze that the scans landed."""
+    lake = Lake.scratch(spark)
+    recorded_scans(read_table(spark, sf_dir, "api_responses")).land(lake.bronze)
+    reprocess(spark, lake)
+    return read_gold(spark, lake.gold)
+
+
 def rebuild_from_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold counts after rebuilding silver and gold from the landed array files."""
     lake = Lake.scratch(spark)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from maltlake.errors import EmptyTableError
 from maltlake.operators.calendar import latest_dates
+from maltlake.operators.defaults import ensure_columns
 from maltlake.plans.bronze import land_feeds, land_scans, unpack_arrays
 from maltlake.plans.gold import build_gold
 from maltlake.plans.journal import AGGREGATE, INGEST, STAGE_RETRIES, TRANSFORM, RunJournal
@@ -145,18 +146,51 @@ def rebuild(
     lake: Lake,
     packed: bool = False,
     dimensions: Dimensions = BREWERIES,
+    schema: StructType | None = None,
 ) -> RefreshReport:
     """Rebuild silver and gold from the JSON array files at ``bronze``, without the source.
 
     Unreadable files are reported and skipped. The others are first rewritten as JSON Lines in a
     work folder, so that the passes that follow can split even the largest of them. With ``packed``
-    the files are rows of a Parquet table.
+    the files are rows of a Parquet table. A ``schema`` saves the pass that infers one.
     """
     files = read_whole_files(spark, bronze, packed)
     with staged(spark, lake.silver) as work:
-        bronze_rows = unpack_arrays(files, work.path).records
-        silver_rows = build_silver(
-            spark, work.path, lake.silver, JsonLayout.ENVELOPES, None, dimensions, bronze_rows
-        )
-    gold = build_gold(spark, lake.silver, lake.gold, dimensions, silver_rows)
-    return RefreshReport(bronze_rows, silver_rows, gold.total)
+        records = unpack_arrays(files, work.path).records
+        layout = JsonLayout.ENVELOPES
+        return _silver_and_gold(spark, work.path, lake, layout, schema, dimensions, records)
+
+
+def reprocess(
+    spark: SparkSession,
+    lake: Lake,
+    layout: JsonLayout = JsonLayout.ENVELOPES,
+    dimensions: Dimensions = BREWERIES,
+    schema: StructType | None = None,
+) -> RefreshReport:
+    """Rebuild silver and gold, missing or stale, from the bronze that the lake itself landed.
+
+    Scans land in the default ``layout`` and snapshot rows as ``LINES``. Bronze is only read, and
+    with a ``schema`` only once: no line is ever skipped, so silver's count is also that of bronze.
+    Bronze that is missing or has no records raises, and changes nothing.
+    """
+    return _silver_and_gold(spark, lake.bronze, lake, layout, schema, dimensions, None)
+
+
+def _silver_and_gold(
+    spark: SparkSession,
+    bronze: str,
+    lake: Lake,
+    layout: JsonLayout,
+    schema: StructType | None,
+    dimensions: Dimensions,
+    expected_rows: int | None,
+) -> RefreshReport:
+    def with_category(rows: DataFrame) -> DataFrame:
+        return ensure_columns(rows, {dimensions.category: F.lit(None).cast("string")})
+
+    rows = build_silver(
+        spark, bronze, lake.silver, layout, schema, dimensions, expected_rows, with_category
+    )
+    gold = build_gold(spark, lake.silver, lake.gold, dimensions, rows)
+    return RefreshReport(rows, rows, gold.total)

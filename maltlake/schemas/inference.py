@@ -71,7 +71,7 @@ def validate_files(files: DataFrame, required: Sequence[str]) -> DataFrame:
     parsed = with_column_once(files, "shapes", shapes_of_records(F.col("content"))).select(
         "file_id",
         F.array_size("shapes").cast("bigint").alias("records"),
-        F.flatten(F.transform("shapes", field_kinds)).alias("fields"),
+        F.flatten(F.transform(F.array_distinct("shapes"), field_kinds)).alias("fields"),
     )
     return parsed.select(
         "file_id",

@@ -50,6 +50,13 @@ def test_the_stages_one_by_one_give_what_the_daily_job_gives(spark, lake, odd_ta
     assert_matches_sql(read_gold(spark, lake.gold), odd_tables, GOLD_OF_SCANS_SQL)
 
 
+def test_a_lake_is_reprocessed_with_a_given_schema(spark, lake, odd_tables):
+    run("bronze", lake.bronze, "--responses", table_path(odd_tables, "api_responses"))
+    run("reprocess", lake.root, "--schema", "brewery_type string, state string")
+    assert read_partitioned(spark, lake.silver).columns == ["brewery_type", "state"]
+    assert_matches_sql(read_gold(spark, lake.gold), odd_tables, GOLD_OF_SCANS_SQL)
+
+
 def test_a_refreshed_lake_can_be_merged_into_and_compacted(spark, lake, odd_tables, capsys):
     run("refresh", lake.root, "--snapshot", table_path(odd_tables, "breweries"))
     assert "gold_total=430" in capsys.readouterr().out

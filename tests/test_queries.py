@@ -25,6 +25,7 @@ SQL_OF_QUERY = {
     plans.silver_to_gold: plans.RANKED_GOLD_SQL,
     plans.full_refresh: plans.GOLD_OF_SCANS_SQL,
     plans.rebuild_from_bronze: plans.GOLD_OF_FILES_SQL,
+    plans.reprocess_lake: plans.GOLD_OF_SCANS_SQL,
     plans.daily_snapshot_refresh: plans.GOLD_OF_LATEST_SNAPSHOT_SQL,
     plans.quarantine_bronze_lines: plans.LINE_OUTCOMES_SQL,
     plans.silver_by_country: plans.SILVER_BY_COUNTRY_SQL,

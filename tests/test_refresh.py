@@ -19,8 +19,10 @@ from maltlake.plans.refresh import (
     rebuild,
     refresh,
     refresh_to_latest_snapshot,
+    reprocess,
     snapshot_rows,
 )
+from maltlake.sources.json_files import JsonLayout
 from maltlake.sources.tables import read_partitioned
 from tests.support import bag, data_files, failing_calls, folders, staging_folders
 
@@ -112,6 +114,24 @@ def test_a_rebuild_without_any_record_publishes_nothing(spark, lake, tmp_path):
     assert not Path(lake.silver).exists()
 
 
+def test_a_stale_lake_is_reprocessed_from_its_untouched_bronze(spark, lake, listings):
+    refresh(spark, lake, snapshot_rows(listings.limit(1)))
+    snapshot_rows(listings).land(lake.bronze)
+    landed = data_files(lake.bronze)
+    assert reprocess(spark, lake, JsonLayout.LINES) == RefreshReport(3, 3, 3)
+    assert bag(read_gold(spark, lake.gold)) == bag(COUNTS)
+    assert data_files(lake.bronze) == landed
+
+
+def test_missing_or_empty_bronze_is_not_reprocessed(spark, lake, listings):
+    with pytest.raises(FileNotFoundError):
+        reprocess(spark, lake)
+    snapshot_rows(listings.limit(0)).land(lake.bronze)
+    with pytest.raises(EmptyTableError):
+        reprocess(spark, lake)
+    assert not Path(lake.silver).exists() and not Path(lake.gold).exists()
+
+
 def test_the_run_log_shows_where_a_run_must_restart(spark, lake, listings):
     def lose_a_row(rows):
         return rows.limit(2)
