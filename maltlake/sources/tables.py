@@ -45,7 +45,11 @@ def read_partitioned(
 
 
 def read_partitions(
-    spark: SparkSession, path: str, key: str, values: Iterable[object]
+    spark: SparkSession,
+    path: str,
+    key: str,
+    values: Iterable[object],
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Read only the folders of the given key values. The others are not even listed."""
     storage = Storage(spark, path)
@@ -53,8 +57,8 @@ def read_partitions(
     wanted = {f"{path}/{folder_name(key, value)}" for value in values}
     folders = sorted(filter(storage.exists, wanted))
     if not folders:
-        return read_partitioned(spark, path).limit(0)
-    return _read_folders(spark, path, folders, None)
+        return read_partitioned(spark, path, schema).limit(0)
+    return _read_folders(spark, path, folders, schema)
 
 
 def read_in_file_order(spark: SparkSession, path: str) -> DataFrame:

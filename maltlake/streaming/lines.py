@@ -23,7 +23,7 @@ from maltlake.streaming.batches import run_batches
 log = logging.getLogger(__name__)
 
 # Lines are counted before the shuffle, and every partition of the state writes files in each batch.
-_STATE_PARTITIONS = 8
+STATE_PARTITIONS = 8
 
 
 def append_to_silver(lines: DataFrame, silver: str, quarantine: str, checkpoint: str) -> None:
@@ -41,13 +41,18 @@ def append_to_silver(lines: DataFrame, silver: str, quarantine: str, checkpoint:
 
 
 def count_into_gold(
-    lines: DataFrame, gold: str, checkpoint: str, dimensions: Dimensions = BREWERIES
+    lines: DataFrame,
+    gold: str,
+    checkpoint: str,
+    dimensions: Dimensions = BREWERIES,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> None:
     """Publish after each batch the counts of all lines so far, with their ``last_landed_at``.
 
     The state holds one row per gold group, so no watermark is needed and no line is too late.
     Lines that are not JSON objects are counted in a group of their own, which goes into the
-    table's note as ``skipped_lines`` and not into its rows.
+    table's note as ``skipped_lines`` and not into its rows. The first run fixes the number of
+    ``state_partitions``.
     """
     keys, measure = dimensions.keys, dimensions.measure
 
@@ -66,5 +71,5 @@ def count_into_gold(
     totals = listings.groupBy("is_object", *keys).agg(
         F.count("*").alias(measure), F.max("landed_at").alias("last_landed_at")
     )
-    with settings(lines.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+    with settings(lines.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
         run_batches(totals, publish, checkpoint, gold, mode="complete")

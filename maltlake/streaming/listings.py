@@ -1,98 +1,142 @@
 """Keep the current listings, and their gold counts, from a stream of changes.
 
-The table holds each id's deciding change. Deletes stay in it, so that an older change which
-arrives afterwards cannot bring a listing back.
-
-Rewriting a large table for every small batch would cost far more than the batch. A batch is
-therefore merged in as a folder of its own, in which readers find the later change of an id. Once
-such folders outweigh the largest one, or grow too many, all are folded into one.
+The table is plain Parquet with one row per live listing, in one folder per hash of the id, and a
+batch reads and rewrites only the folders of its ids. Each id's latest delete is kept in a second
+table beside it, so that an older change which arrives afterwards cannot bring a listing back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from maltlake.changes.gold_update import shift_counts
-from maltlake.changes.latest import deciding_changes, without_deletes
-from maltlake.operators.counts import count_by
+from maltlake.changes.latest import DELETE, deciding_changes, without_deletes
+from maltlake.functions.folders import folder_name
+from maltlake.operators.reuse import measure_and_store
 from maltlake.plans.gold import publish_counts, read_gold
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
 from maltlake.sinks.publish import recover, staged
-from maltlake.sinks.tables import publish_table
-from maltlake.sinks.writers import write_parquet
-from maltlake.sources.tables import read_partitioned
+from maltlake.sinks.writers import write_parquet, write_partitioned
+from maltlake.sources.tables import read_partitioned, read_partitions
 from maltlake.storage import Storage
 from maltlake.streaming.batches import batch_note, includes_batch, run_batches
 
-MAX_PARTS = 100
+ID_FOLDERS = 16
+
+_FOLDER = "id_hash"
 
 
 def merge_into_listings(
-    changes: DataFrame, table: str, checkpoint: str, dimensions: Dimensions = BREWERIES
+    changes: DataFrame,
+    table: str,
+    checkpoint: str,
+    dimensions: Dimensions = BREWERIES,
+    id_folders: int = ID_FOLDERS,
 ) -> None:
-    """Merge each batch into the table. Changes may be late, out of order or delivered twice."""
+    """Merge each batch into the table. Changes may be late, out of order or delivered twice.
+
+    The more ``id_folders``, the less a small batch rewrites. The first run fixes their number.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        part = _add_part(curate(deciding_changes(batch), dimensions), table, batch_id)
-        _fold_if_due(batch.sparkSession, table, part.schema, batch_id)
+        _Merge(batch, table, checkpoint, dimensions, id_folders).publish()
 
-    recover(changes.sparkSession, table)
     run_batches(changes, merge, checkpoint, table)
 
 
 def read_listings(spark: SparkSession, table: str) -> DataFrame:
     """Read one row per listing that exists now, with the values of its deciding change."""
-    stored = read_partitioned(spark, table).drop("part")
-    is_folded = len(Storage(spark, table).names(table)) == 1
-    return without_deletes(stored if is_folded else deciding_changes(stored))
+    return read_partitioned(spark, table).drop(_FOLDER)
 
 
 def count_listings_into_gold(
-    changes: DataFrame, gold: str, checkpoint: str, dimensions: Dimensions = BREWERIES
+    changes: DataFrame,
+    gold: str,
+    checkpoint: str,
+    dimensions: Dimensions = BREWERIES,
+    id_folders: int = ID_FOLDERS,
 ) -> None:
     """Publish the counts of the listings that exist after each batch.
 
     Only the batch's ids are counted: once where they stood and once where they stand now. Gold is
-    published before the batch is folded in, so a repeated batch either finds gold done or can
-    still tell the listings as they were.
+    published before the batch is merged, so a repeated batch either finds gold done or can still
+    tell the listings as they were.
     """
-    table = f"{checkpoint}/listings"
-
-    def new_counts(part: DataFrame, batch_id: int) -> DataFrame:
-        spark = part.sparkSession
-        if not Storage(spark, gold).exists(gold):
-            listings = read_listings(spark, table)
-            return count_by(listings, dimensions.keys, dimensions.measure, dimensions.null_labels)
-        stored = read_partitioned(spark, table, part.schema)
-        earlier = stored.where(F.col("part") != f"batch-{batch_id}").drop("part")
-        before = deciding_changes(earlier.join(part, "id", "semi"))
-        after = deciding_changes(before.unionByName(part))
-        old_counts = read_gold(spark, gold, dimensions)
-        return shift_counts(old_counts, without_deletes(before), without_deletes(after), dimensions)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark, part = batch.sparkSession, _add_part(deciding_changes(batch), table, batch_id)
+        spark = batch.sparkSession
+        merge = _Merge(batch, f"{checkpoint}/listings", checkpoint, dimensions, id_folders)
         if not includes_batch(spark, gold, batch_id):
-            publish_counts(new_counts(part, batch_id), gold, batch_note(batch_id), dimensions)
-        _fold_if_due(spark, table, part.schema, batch_id)
+            if Storage(spark, gold).exists(gold):
+                counts = read_gold(spark, gold, dimensions)
+            else:
+                counts = spark.createDataFrame([], dimensions.gold_schema).limit(0)
+            counts = shift_counts(counts, *merge.before_and_after(), dimensions)
+            publish_counts(counts, gold, batch_note(batch_id), dimensions)
+        merge.publish()
 
-    recover(changes.sparkSession, table)
     needed = changes.select("id", "change_id", "op", "updated_at", *dimensions.keys)
-    run_batches(curate(needed, dimensions), apply, checkpoint, gold)
-
-
-def _add_part(deciding: DataFrame, table: str, batch_id: int) -> DataFrame:
-    return publish_table(deciding, f"{table}/part=batch-{batch_id}")
-
-
-def _fold_if_due(spark: SparkSession, table: str, schema: StructType, batch_id: int) -> None:
-    storage = Storage(spark, table)
-    sizes = [storage.size(f"{table}/{name}") for name in storage.names(table)]
-    if sum(sizes) > 2 * max(sizes) or len(sizes) > MAX_PARTS:
-        with staged(spark, table) as draft:
-            folded = deciding_changes(read_partitioned(spark, table, schema).drop("part"))
-            write_parquet(folded, f"{draft.path}/part=through-{batch_id}")
-            draft.replace_table()
+    run_batches(needed, apply, checkpoint, gold)
+
+
+class _Merge:
+    """The deciding changes of one batch, and the folders of the two tables that they touch."""
+
+    def __init__(
+        self, batch: DataFrame, table: str, checkpoint: str, dimensions: Dimensions, id_folders: int
+    ) -> None:
+        self._spark = batch.sparkSession
+        self._storage = Storage(self._spark, table)
+        self._live, self._deleted = table, f"{table.rstrip('/')}_deleted"
+        for path in (self._live, self._deleted):
+            recover(self._spark, path)
+        folder = F.pmod(F.xxhash64("id"), F.lit(self._fixed(id_folders, checkpoint))).cast("string")
+        deciding = curate(deciding_changes(batch), dimensions).withColumn(_FOLDER, folder)
+        self._changes, self._touched = measure_and_store(
+            deciding,
+            folders=F.collect_set(_FOLDER),
+            folders_with_deletes=F.collect_set(F.when(F.col("op") == DELETE, F.col(_FOLDER))),
+        )
+
+    def before_and_after(self) -> tuple[DataFrame, DataFrame]:
+        """Return the listings of the batch's ids as they are stored, and as they will be."""
+        known = self._known().join(self._changes, "id", "semi")
+        after = deciding_changes(known.unionByName(self._changes))
+        return without_deletes(known), without_deletes(after)
+
+    def publish(self) -> None:
+        """Store the deletes and then the listings, so that a repeat after any stop ends alike."""
+        if folders := self._touched["folders_with_deletes"]:
+            deletes = self._changes.where(F.col("op") == DELETE)
+            latest = deciding_changes(self._read(self._deleted, folders).unionByName(deletes))
+            self._replace(self._deleted, latest, folders)
+        merged = deciding_changes(self._known().unionByName(self._changes))
+        self._replace(self._live, without_deletes(merged), self._touched["folders"])
+
+    def _known(self) -> DataFrame:
+        folders = self._touched["folders"]
+        return self._read(self._live, folders).unionByName(self._read(self._deleted, folders))
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        if not self._storage.exists(table):
+            return self._changes.limit(0)
+        return read_partitions(self._spark, table, _FOLDER, folders, self._changes.schema)
+
+    def _replace(self, table: str, rows: DataFrame, folders: list[str]) -> None:
+        names = {folder_name(_FOLDER, folder) for folder in folders}
+        with staged(self._spark, table) as draft:
+            written = write_partitioned(rows, draft.path, _FOLDER)
+            if not written and names.issuperset(self._storage.names(table)):
+                # A table without rows keeps one file, from which readers learn its columns.
+                empty = rows.drop(_FOLDER).limit(0)
+                write_parquet(empty, f"{draft.path}/{folder_name(_FOLDER, 0)}")
+            draft.replace_folders(drop=names)
+
+    def _fixed(self, id_folders: int, checkpoint: str) -> int:
+        """Return the number of folders that the first batch was given."""
+        notes, path = Storage(self._spark, checkpoint), f"{checkpoint}/layout.json"
+        if not notes.exists(path):
+            notes.write_note(path, {"id_folders": id_folders})
+        return notes.read_note(path)["id_folders"]

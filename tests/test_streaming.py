@@ -12,8 +12,9 @@ from maltlake.sinks.publish import attached_note
 from maltlake.sources.records import LISTING_FIELDS
 from maltlake.sources.tables import read_partitioned, read_table
 from maltlake.streaming import activity, batches, lines, listings, pages, queries
+from maltlake.streaming.landing import CHANGES, watch_parquet
 from maltlake.streaming.replay import arrivals
-from tests.support import assert_matches_sql, bag, data_files, failing_calls, failing_moves, folders
+from tests.support import assert_matches_sql, bag, data_files, failing_calls, failing_moves
 
 LINE_LAYOUT = "line_id bigint, payload string"
 
@@ -63,13 +64,34 @@ def test_current_listings_with_every_batch_repeated(spark, odd_tables, places, t
     columns = ("id", "change_id", *LISTING_FIELDS, "updated_at")
     current = listings.read_listings(spark, table).select(*columns)
     assert_matches_sql(current, odd_tables, queries.CURRENT_LISTINGS_SQL)
-    assert any("through" in name for name in folders(table))
+
+
+def test_after_each_batch_any_reader_finds_one_row_per_live_listing(spark, places):
+    landing, table, checkpoint = places
+    # Each wave has the changes (id, op, second of edit), and the live ids with their edit after it.
+    waves = [
+        ([(1, "delete", 5)], {}),
+        ([(1, "update", 4), (2, "insert", 1), (3, "insert", 1)], {2: 1, 3: 1}),
+        ([(2, "update", 2)], {2: 2, 3: 1}),
+        ([(1, "update", 6), (2, "delete", 3), (3, "delete", 0)], {1: 6, 3: 1}),
+        ([(1, "delete", 7), (3, "delete", 7)], {}),
+    ]
+    files = []
+    for wave, (changes, live) in enumerate(waves):
+        spark.createDataFrame(changes, "id bigint, op string, change_id bigint").withColumns(
+            {"updated_at": F.timestamp_seconds("change_id"), "state": F.lit("Ohio")}
+        ).write.parquet(f"{landing}/{wave}")
+        stream = watch_parquet(spark, landing, CHANGES)
+        listings.merge_into_listings(stream, table, checkpoint, id_folders=1_000 + wave)
+        assert bag(spark.read.parquet(table).select("id", "change_id")) == bag([*live.items()])
+        files.append(data_files(table))
+    assert len(files[1] & files[2]) == 1
 
 
 def test_gold_from_changes_with_every_batch_repeated(spark, odd_tables, places, twice):
     landing, gold, checkpoint = places
     for changes in shuffled_changes(spark, odd_tables, landing):
-        for step in ("publish_counts", "_fold_if_due"):
+        for step in ("publish_counts", "write_partitioned"):
             with failing_calls(listings, step, {1}), pytest.raises(StreamingQueryException):
                 listings.count_listings_into_gold(changes, gold, checkpoint)
         twice(listings, listings.count_listings_into_gold, changes, gold, checkpoint)
@@ -175,6 +197,18 @@ def test_a_failed_batch_keeps_the_last_good_table(spark, odd_tables, places):
     assert bag(listings.read_listings(spark, table)) == before
 
 
+@pytest.mark.parametrize("move", [3, 7])
+def test_a_merge_killed_between_renames_is_finished_by_the_restart(spark, odd_tables, places, move):
+    landing, table, checkpoint = places
+    for wave, changes in enumerate(shuffled_changes(spark, odd_tables, landing)):
+        if wave == 2:
+            with failing_moves(range(move, 999)), pytest.raises(StreamingQueryException):
+                listings.merge_into_listings(changes, table, checkpoint, id_folders=2)
+        listings.merge_into_listings(changes, table, checkpoint, id_folders=2)
+    current = spark.read.parquet(table).select("id", "change_id", *LISTING_FIELDS, "updated_at")
+    assert_matches_sql(current, odd_tables, queries.CURRENT_LISTINGS_SQL)
+
+
 def test_a_new_checkpoint_is_refused_for_a_filled_table(spark, odd_tables, places):
     landing, table, checkpoint = places
     changes = next(shuffled_changes(spark, odd_tables, landing))
