@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from maltlake.operators.reuse import store
 from maltlake.plans.gold import publish_counts, read_gold
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
+from maltlake.session import dated_name
 from maltlake.sinks.publish import attached_note, recover
+from maltlake.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +36,19 @@ def update_gold(
 
     ``listings`` are the silver rows that gold now counts, so call this before merging the batch
     into silver. Only rows of changed ids are counted. The ``batch_id`` is published together with
-    the counts, and a batch that gold has already seen changes nothing.
+    the counts, and becomes a small receipt beside gold before the next one replaces it. A batch
+    that gold has seen since it was last counted in full changes nothing.
     """
     spark = changes.sparkSession
     recover(spark, gold)
-    applied = attached_note(spark, gold).get("batches", [])
-    if batch_id in applied:
+    storage, note = Storage(spark, gold), attached_note(spark, gold)
+    series, latest = note.get("series") or dated_name(), note.get("batch")
+
+    def receipt(batch: str) -> str:
+        return f"{gold.rstrip('/')}_batches/{series}/{sha256(batch.encode()).hexdigest()}.json"
+
+    is_known = batch_id == latest or storage.exists(receipt(batch_id))
+    if is_known:
         log.warning("Batch %s is already part of %s", batch_id, gold)
         changes = changes.limit(0)
 
@@ -47,8 +57,10 @@ def update_gold(
     removed = listings.join(effective, "id", "semi")
     added = curate(without_deletes(effective), dimensions)
     shifted = store(shift_counts(read_gold(spark, gold, dimensions), removed, added, dimensions))
-    if batch_id not in applied:
-        publish_counts(shifted, gold, {"batches": [*applied, batch_id]}, dimensions)
+    if not is_known:
+        if latest is not None and not storage.exists(receipt(latest)):
+            storage.write_note(receipt(latest), {"batch": latest})
+        publish_counts(shifted, gold, {"series": series, "batch": batch_id}, dimensions)
     return shifted
 
 

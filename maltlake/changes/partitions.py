@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from maltlake.functions.folders import folder_name
 from maltlake.operators.checks import nested_columns, require_count, require_same_types
 from maltlake.operators.counts import sum_by
-from maltlake.operators.reuse import measure_and_store, store
+from maltlake.operators.reuse import broadcast_if_small, measure_and_store, store
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
 from maltlake.sinks.publish import staged
@@ -41,8 +41,8 @@ def compare_partitions(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     old_rows, new_rows = map(F.col, _SIZES)
     looks_alike = (old_rows == new_rows) & (F.col("checksum") == 0)
-    alike = [row[key] for row in keys.where(looks_alike).collect()]
-    copies = sum_by(sides.where(F.col(key).isin(alike)), content.columns, *_SIZES)
+    alike = broadcast_if_small(keys.where(looks_alike).select(key))
+    copies = sum_by(sides.join(alike, key, "semi"), content.columns, *_SIZES)
     verdicts = copies.groupBy(key).agg(F.bool_and(old_rows == new_rows).alias("is_equal"))
     action = (
         F.when(old_rows == 0, CREATE)
@@ -67,12 +67,16 @@ def refresh_partitions(
         old = read_partitioned(spark, silver) if is_filled else new.limit(0)
         require_same_types(old, new, silver)
         compared = compare_partitions(old, new, key)
-        actions, totals = measure_and_store(compared, new=F.sum("new_rows"))
+        action = F.col("action")
+        actions, totals = measure_and_store(
+            compared, new=F.sum("new_rows"), stale=F.count_if(action != KEEP)
+        )
         require_count(totals["new"], None, silver)
 
-        stale = [row[0] for row in actions.where(F.col("action") != KEEP).select(key).collect()]
-        if stale:
-            write_partitioned(new.where(F.col(key).isin(stale)), draft.path, key)
-            draft.replace_folders(drop=[folder_name(key, location) for location in stale])
-    log.info("Changed %d of %d folders in %s", len(stale), totals["rows"], silver)
+        if totals["stale"]:
+            stale = broadcast_if_small(actions.where(action != KEEP).select(key))
+            write_partitioned(new.join(stale, key, "semi"), draft.path, key)
+            dropped = actions.where(action == DROP).toLocalIterator()
+            draft.replace_folders(drop=(folder_name(key, row[key]) for row in dropped))
+    log.info("Changed %d of %d folders in %s", totals["stale"], totals["rows"], silver)
     return actions

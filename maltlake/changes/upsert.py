@@ -5,70 +5,56 @@ from __future__ import annotations
 import logging
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.changes.latest import effective_changes, without_deletes
 from maltlake.errors import EmptyTableError
-from maltlake.functions.folders import folder_name
 from maltlake.operators.checks import require_columns, require_same_types
-from maltlake.operators.reuse import measure_and_store
+from maltlake.operators.reuse import broadcast_if_small, store
 from maltlake.plans.lake import BREWERIES, Dimensions
 from maltlake.plans.silver import curate
+from maltlake.session import releasing_scratch
 from maltlake.sinks.publish import staged
 from maltlake.sinks.writers import write_partitioned
 from maltlake.sources.tables import read_partitioned
 
 log = logging.getLogger(__name__)
 
-MAX_SWAPPED_FILES = 10_000
-
 _FEED_COLUMNS = ("change_id", "op", "published_at", "merged_into")
 _FILE = "_file"
 
 
-def merge_changes(
-    changes: DataFrame,
-    silver: str,
-    dimensions: Dimensions = BREWERIES,
-    max_files: int = MAX_SWAPPED_FILES,
-) -> list[str]:
+def merge_changes(changes: DataFrame, silver: str, dimensions: Dimensions = BREWERIES) -> list[str]:
     """Apply inserts, updates and deletes to silver, and return the locations that changed.
 
     An id's deciding change replaces all its rows, unless one of them is newer, so merging the same
     changes again ends in the same table. Columns that the feed lacks are null in the new row.
 
-    Only the files that lose a row are rewritten. Files are swapped one at a time, so beyond
-    ``max_files`` of them it is quicker to rewrite and swap their whole folders.
+    One scan of ids and edit times finds the stored rows of the batch's ids. Only the files that
+    lose a row are then read in full and rewritten.
     """
     spark, key = changes.sparkSession, dimensions.location
-    with staged(spark, silver) as draft:
+    with releasing_scratch(spark), staged(spark, silver) as draft:
         listings = _listings_with_files(silver, changes)
         require_columns(listings, ["id", "updated_at"], silver)
         require_same_types(listings, curate(changes, dimensions), silver)
-        effective = effective_changes(listings, changes)
+        ids = broadcast_if_small(changes.select("id").distinct())
+        matches = store(listings.select("id", "updated_at", key, _FILE).join(ids, "id", "semi"))
+        effective = effective_changes(matches, changes)
         shared_columns = [name for name in listings.columns if name in changes.columns]
         added = curate(without_deletes(effective).select(*shared_columns), dimensions)
 
-        def write_draft(is_rewritten: Column) -> None:
-            kept = listings.where(is_rewritten).join(effective, "id", "anti")
+        # These are names to be renamed, and fewer than Spark has already listed to plan the scan.
+        vacated = matches.join(effective, "id", "semi").select(key, _FILE)
+        places = vacated.union(added.select(key, F.lit(None))).distinct().collect()
+        if places:
+            files = [file for _, file in places if file]
+            kept = listings.where(F.col(_FILE).isin(files)).join(effective, "id", "anti")
             merged = kept.unionByName(added, allowMissingColumns=True).drop(_FILE)
             write_partitioned(merged, draft.path, key)
-
-        vacated = listings.join(effective, "id", "semi").select(key, _FILE)
-        places, measured = measure_and_store(
-            vacated.unionByName(added.select(key), allowMissingColumns=True).distinct(),
-            files=F.count(_FILE),
-            locations=F.collect_set(key),
-        )
-        locations = sorted(measured["locations"])
-        if measured["files"] > max_files:
-            write_draft(F.col(key).isin(locations))
-            draft.replace_folders(drop=[folder_name(key, location) for location in locations])
-        elif locations:
-            files = [row[_FILE] for row in places.dropna(subset=_FILE).collect()]
-            write_draft(F.col(_FILE).isin(files))
             draft.replace_files(drop=map(_folder_and_name, files))
+    locations = sorted({location for location, _ in places})
     log.info("Merged changes into %d folders of %s", len(locations), silver)
     return locations
 

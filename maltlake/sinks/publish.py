@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from maltlake.session import dated_name
-from maltlake.storage import Storage
+from maltlake.storage import Storage, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +42,22 @@ class _Table:
 
     def switch(self, source: str, parts: Collection[str]) -> None:
         """Make the table's ``parts`` those under ``source``: all of them, or none."""
-        exists, move = self.storage.exists, self.storage.move
-        outgoing = {part for part in parts if exists(f"{self.path}/{part}")}
-        incoming = {part for part in parts if exists(f"{source}/{part}")}
+        move = self.storage.move
+        outgoing, incoming = self._present(self.path, parts), self._present(source, parts)
+
+        def swap(part: str) -> None:
+            if part in outgoing:
+                move(f"{self.path}/{part}", f"{self._pending}/data/{part}")
+            if part in incoming:
+                move(f"{source}/{part}", f"{self.path}/{part}")
+
         if _WHOLE in parts and not outgoing:
             move(source, self.path)
             return
         intent = {"source": source, "outgoing": sorted(outgoing), "incoming": sorted(incoming)}
         self.storage.write_note(f"{self._pending}/intent.json", intent)
         try:
-            for part in sorted(parts):
-                if part in outgoing:
-                    move(f"{self.path}/{part}", f"{self._pending}/data/{part}")
-                if part in incoming:
-                    move(f"{source}/{part}", f"{self.path}/{part}")
+            concurrently(swap, sorted(parts))
             self._close("table" if _WHOLE in parts else "parts")
         except BaseException:
             self.recover()
@@ -68,7 +70,7 @@ class _Table:
             return
         log.warning("Undoing an unfinished switch of %s", self.path)
         exists, move = self.storage.exists, self.storage.move
-        moved_out = {part for part in intent["outgoing"] if exists(f"{self._pending}/data/{part}")}
+        moved_out = self._present(f"{self._pending}/data", intent["outgoing"])
         still_old = set(intent["outgoing"]) - moved_out
         for part in intent["incoming"]:
             if part not in still_old and exists(f"{self.path}/{part}"):
@@ -77,6 +79,10 @@ class _Table:
             move(f"{self._pending}/data/{part}", f"{self.path}/{part}")
         self._close("undone")
 
+    def _present(self, root: str, parts: Collection[str]) -> set[str]:
+        found = concurrently(lambda part: self.storage.exists(f"{root}/{part}"), parts)
+        return set(filter(found.get, parts))
+
     def _close(self, outcome: str) -> None:
         self.storage.move(self._pending, f"{self.history}/{dated_name()}-{outcome}")
 
@@ -110,17 +116,20 @@ class Draft:
 
         A folder that is left without files leaves the table.
         """
-        dropped, parts = defaultdict(set), set()
+        dropped = defaultdict(set, {folder: set() for folder in self._storage.names(self.path)})
         for folder, file in drop:
-            self._storage.require(f"{self._table.path}/{folder}/{file}")
             dropped[folder].add(file)
-        for folder in {*dropped, *self._storage.names(self.path)}:
-            if dropped[folder].issuperset(self._storage.names(f"{self._table.path}/{folder}")):
-                parts.add(folder)
-            else:
-                files = {*dropped[folder], *self._storage.names(f"{self.path}/{folder}")}
-                parts.update(f"{folder}/{file}" for file in files)
-        self._replace_parts(parts)
+
+        def parts_of(folder: str) -> set[str]:
+            stored = set(self._storage.names(f"{self._table.path}/{folder}"))
+            if missing := dropped[folder] - stored:
+                raise FileNotFoundError(f"{self._table.path}/{folder} lacks {min(missing)}")
+            if dropped[folder] == stored:
+                return {folder}
+            files = {*dropped[folder], *self._storage.names(f"{self.path}/{folder}")}
+            return {f"{folder}/{file}" for file in files}
+
+        self._replace_parts(set().union(*concurrently(parts_of, dropped).values()))
 
     def _replace_parts(self, parts: set[str]) -> None:
         """Switch some parts. If they are all that the table has, two renames will do."""

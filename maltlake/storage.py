@@ -4,10 +4,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_CALLS = 16
+
+
+def concurrently(call: Callable[[str], Any], names: Collection[str]) -> dict[str, Any]:
+    """Return ``call(name)`` for each name, overlapping the waits for the file system.
+
+    A failure is raised only after all calls that had begun are over.
+    """
+    if len(names) < 2:
+        return {name: call(name) for name in names}
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return dict(zip(names, pool.map(call, names)))
+
 
 class Storage:
     """The Hadoop file system that holds ``path``. It moves names and notes, never table rows."""

@@ -84,10 +84,7 @@ def test_a_merge_rewrites_only_the_folders_it_changes(spark, silver, batch):
     assert stored(spark, silver) == bag(AFTER)
 
 
-@pytest.mark.parametrize(("max_files", "keeps_other_files"), [(3, True), (2, False)])
-def test_a_small_merge_rewrites_only_the_files_that_lose_a_row(
-    spark, silver, max_files, keeps_other_files
-):
+def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, silver):
     state = "é +%20#"
     write_partitioned(listings_of(spark, (6, state), (7, state)), silver, "state", append=True)
     earlier_files = data_files(silver)
@@ -95,12 +92,12 @@ def test_a_small_merge_rewrites_only_the_files_that_lose_a_row(
     other_files = data_files(silver) - earlier_files
 
     edits = [(2, "update", 7, state), (4, "delete", 7, None), (6, "update", 7, "Iowa")]
-    merge_changes(changes_of(spark, *edits), silver, max_files=max_files)
+    merge_changes(changes_of(spark, *edits), silver)
     assert stored(spark, silver) == bag(
         [(1, "Iowa"), (6, "Iowa"), (3, "Ohio"), (8, "Ohio"), (2, state), (7, state), (9, state)]
     )
     assert len(folders(silver)) == 3
-    assert (other_files <= data_files(silver)) == keeps_other_files
+    assert other_files <= data_files(silver)
 
 
 def test_a_merge_that_fails_keeps_the_table(spark, silver):
@@ -146,6 +143,17 @@ def test_updated_gold_equals_a_recount_and_takes_a_batch_once(spark, lake, silve
     assert set(bag(second.select("removed", "added"))) == {(0, 0)}
 
 
+def test_gold_remembers_older_batches_until_it_is_counted_anew(spark, lake, silver, batch):
+    def is_applied(batch_id: str, changes=batch) -> bool:
+        shifted = update_gold(read_partitioned(spark, silver), changes, lake.gold, batch_id)
+        return not shifted.where("added > 0").isEmpty()
+
+    build_gold(spark, silver, lake.gold)
+    assert is_applied("a/1") and not is_applied("b", batch.limit(0)) and not is_applied("a/1")
+    build_gold(spark, silver, lake.gold)
+    assert is_applied("a/1")
+
+
 def test_only_changed_folders_are_refreshed(spark, silver):
     untouched = data_files(f"{silver}/state=Iowa")
     new = [(1, "Iowa"), (2, "Ohio"), (3, "Ohio"), (3, "Ohio"), (4, "Utah")]
