@@ -49,6 +49,7 @@ _PAGING_OPTIONS = {
     "backoff": "scale of the seconds between tries",
     "delay": "seconds between pages",
     "timeout": "seconds of silence that end a try",
+    "max_wait": "seconds of Retry-After beyond which a scan fails",
 }
 
 

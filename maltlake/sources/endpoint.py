@@ -11,45 +11,28 @@ page and stops at its first page without records; pages fetched past the real en
 from __future__ import annotations
 
 import itertools
-import json
 import logging
 import math
-import sys
 import time
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from email.utils import mktime_tz, parsedate_tz
-from http.client import HTTPException
-from urllib.error import HTTPError
 from urllib.parse import urlencode
-from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from maltlake.functions.text import join_sorted
 from maltlake.operators.reuse import measure_and_store
-from maltlake.session import task_slots
-from maltlake.sources import paging
-from maltlake.sources.paging import (
-    DEFAULT_POLICY,
-    FIRST_ERROR_STATUS,
-    RETRIED_STATUSES,
-    RETRIED_WHEN_ASKED,
-    PagingPolicy,
-)
+from maltlake.session import ship_library, task_slots
+from maltlake.sources.http import HttpSession, Reply
+from maltlake.sources.paging import DEFAULT_POLICY, FIRST_ERROR_STATUS, PagingPolicy
 
 log = logging.getLogger(__name__)
 
-# The fetching code travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(paging)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_MAX_RETRY_AFTER = 6 * 3_600
 _RESPONSES_PER_BATCH = 64
 _LOG_SCHEMA = pa.schema(
     {
@@ -58,67 +41,13 @@ _LOG_SCHEMA = pa.schema(
         "attempt": pa.int32(),
         "requested_at": pa.timestamp("us", "UTC"),
         "status": pa.int32(),
-        "retry_after": pa.int32(),
+        "retry_after": pa.int64(),
         "latency_ms": pa.int32(),
         "body": pa.string(),
     }
 )
 
 
-@dataclass(frozen=True)
-class Reply:
-    """The answer to one request. A broken connection has no status."""
-
-    status: int | None = None
-    body: str | None = None
-    retry_after: int | None = None
-
-    def is_retryable(self) -> bool:
-        if self.status in RETRIED_WHEN_ASKED:
-            return self.retry_after is not None
-        return self.status is None or self.status in RETRIED_STATUSES
-
-    def has_records(self) -> bool:
-        if self.status is None or self.status >= FIRST_ERROR_STATUS:
-            return False
-        try:
-            page = json.loads(self.body or "")
-        except ValueError:
-            return False
-        return isinstance(page, list) and bool(page) and all(isinstance(r, dict) for r in page)
-
-
-def http_get(url: str, timeout: float) -> Reply:
-    """Send one GET request. Error statuses and broken connections are replies, not exceptions."""
-    request = Request(url, headers={"Accept": "application/json", "User-Agent": "maltlake"})
-    try:
-        try:
-            response = urlopen(request, timeout=timeout)
-        except HTTPError as error_response:
-            response = error_response
-        with response:
-            content = response.read()
-    except (OSError, HTTPException):
-        return Reply()
-    try:
-        charset = response.headers.get_content_charset("utf-8")
-        body = content.decode(charset).removeprefix("\N{BYTE ORDER MARK}")
-    except (UnicodeDecodeError, LookupError):
-        body = None
-    return Reply(response.status, body, _retry_after(response.headers.get("Retry-After", "")))
-
-
-def _retry_after(header: str) -> int | None:
-    """Read a Retry-After header, which holds either seconds or a date."""
-    if header.strip().isdecimal():
-        seconds = int(header)
-    elif moment := parsedate_tz(header):
-        seconds = max(0, math.ceil(mktime_tz(moment) - time.time()))
-    else:
-        return None
-    return min(seconds, _MAX_RETRY_AFTER)
-
-
 @dataclass(frozen=True)
 class Fetcher:
     """How feeds are fetched.
@@ -127,37 +56,43 @@ class Fetcher:
         policy: Page size, retries and pauses.
         lanes: Requests in flight per feed. Each lane pauses that many times as long, so a feed's
             request rate stays within the policy's; lanes hide the source's response time.
-        get: Sends one request. Replace it to add authentication or a proxy.
+        lanes_per_task: Lanes that a task walks in a row, once there are more lanes than cores.
+        connect: Opens the connection for a lane's row: a function of the URL and the timeout.
         sleep: Waits for a number of seconds.
     """
 
     policy: PagingPolicy = DEFAULT_POLICY
     lanes: int = 4
-    get: Callable[[str, float], Reply] = http_get
+    lanes_per_task: int = 16
+    connect: Callable[[dict], AbstractContextManager[Callable[[str, float], Reply]]] = HttpSession
     sleep: Callable[[float], None] = time.sleep
 
-    def walk_lane(self, url: str, lane: int) -> Iterator[dict]:
-        """Request one lane's pages, yielding a log entry for every try."""
-        self.sleep(self.policy.delay * lane)
-        for page in itertools.count(lane + 1, self.lanes):
-            query = urlencode({"page": page, "per_page": self.policy.page_size})
-            for attempt in itertools.count(1):
-                requested_at, started = datetime.now(UTC), time.monotonic()
-                reply = self.get(f"{url}{'&' if '?' in url else '?'}{query}", self.policy.timeout)
-                latency_ms = round((time.monotonic() - started) * 1_000)
-                yield {
-                    "page": page,
-                    "attempt": attempt,
-                    "requested_at": requested_at,
-                    "latency_ms": None if reply.status is None else latency_ms,
-                    **vars(reply),
-                }
-                if attempt > self.policy.retries or not reply.is_retryable():
-                    break
-                self.sleep(max(reply.retry_after or 0, 0) or self.policy.backoff_before(attempt))
-            if not reply.has_records():
-                return
-            self.sleep(self.policy.delay * self.lanes)
+    def walk_lane(self, row: dict) -> Iterator[dict]:
+        """Request the pages of one ``lane`` of the ``lanes`` of a ``url``, and log every try."""
+        url, lane, lanes, policy = row["url"], row["lane"], row["lanes"], self.policy
+        self.sleep(policy.delay * lane)
+        with self.connect(row) as get:
+            for page in itertools.count(lane + 1, lanes):
+                query = urlencode({"page": page, "per_page": policy.page_size})
+                for attempt in itertools.count(1):
+                    requested_at, started = datetime.now(UTC), time.monotonic()
+                    reply = get(f"{url}{'&' if '?' in url else '?'}{query}", policy.timeout)
+                    latency_ms = round((time.monotonic() - started) * 1_000)
+                    yield {
+                        "page": page,
+                        "attempt": attempt,
+                        "requested_at": requested_at,
+                        "latency_ms": None if reply.status is None else latency_ms,
+                        **vars(reply),
+                    }
+                    asked = max(reply.retry_after or 0, 0)
+                    may_retry = attempt <= policy.retries and asked <= policy.max_wait
+                    if not (may_retry and reply.is_retryable()):
+                        break
+                    self.sleep(asked or policy.backoff_before(attempt))
+                if not reply.has_records():
+                    return
+                self.sleep(policy.delay * lanes)
 
 
 DEFAULT_FETCHER = Fetcher()
@@ -166,23 +101,28 @@ DEFAULT_FETCHER = Fetcher()
 def fetch_feeds(feeds: DataFrame, fetcher: Fetcher = DEFAULT_FETCHER) -> DataFrame:
     """Scan every feed in a table of ``scan_id, url`` and return the log of responses.
 
-    The log is stored before it is returned, so no later action asks the source again. A lost
-    executor costs only the lanes that it had not finished.
+    A column ``lanes`` gives each feed its own number of them, and with a column ``lane`` too each
+    row is one lane. Further columns, such as a map of ``headers``, are for the connection.
+
+    The log is stored before it is returned, so no later action asks the source again. A task's
+    responses are stored when it ends, so a lost executor repeats the lanes of its running tasks.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (
-            feed | entry
-            for batch in batches
-            for feed in batch.to_pylist()
-            for entry in fetcher.walk_lane(feed["url"], feed["lane"])
-        )
+        rows = (row for batch in batches for row in batch.to_pylist())
+        entries = (row | entry for row in rows for entry in fetcher.walk_lane(row))
         while chunk := list(itertools.islice(entries, _RESPONSES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, _LOG_SCHEMA)
 
-    lanes = feeds.select("scan_id", "url", F.explode(F.lit([*range(fetcher.lanes)])).alias("lane"))
-    tasks = max(task_slots(feeds.sparkSession), fetcher.lanes)
-    fetched = lanes.repartition(tasks).mapInArrow(fetch, from_arrow_schema(_LOG_SCHEMA))
+    spark = feeds.sparkSession
+    ship_library(spark)
+    if "lanes" not in feeds.columns:
+        feeds = feeds.withColumn("lanes", F.lit(fetcher.lanes))
+    if "lane" not in feeds.columns:
+        feeds = feeds.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    lanes = feeds.count()
+    tasks = max(min(lanes, task_slots(spark)), math.ceil(lanes / fetcher.lanes_per_task), 1)
+    fetched = feeds.repartition(tasks).mapInArrow(fetch, from_arrow_schema(_LOG_SCHEMA))
     status = F.col("status")
     error = F.when(status.isNull(), "no answer").when(
         status >= FIRST_ERROR_STATUS, status.cast("string")
@@ -191,7 +131,10 @@ def fetch_feeds(feeds: DataFrame, fetcher: Fetcher = DEFAULT_FETCHER) -> DataFra
         fetched.withColumn("response_id", F.monotonically_increasing_id()),
         errors=F.count(error),
         kinds=join_sorted(F.collect_set(error)),
+        wait=F.max(F.when(error.isNotNull(), F.col("retry_after"))),
     )
     if seen["errors"]:
         log.warning("%d of %d requests failed: %s", seen["errors"], seen["rows"], seen["kinds"])
+    if (seen["wait"] or 0) > fetcher.policy.max_wait:
+        log.warning("Gave up on a page: its source asked for a wait of %d seconds", seen["wait"])
     return responses

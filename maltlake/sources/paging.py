@@ -20,6 +20,8 @@ class PagingPolicy:
         backoff: Scale of the waits between tries.
         delay: Pause after each page with records, which keeps within the source's rate limit.
         timeout: Longest silence from the source before a try counts as broken.
+        max_wait: Longest Retry-After that a live scan sits out. A longer one fails the scan, which
+            never asks again sooner than it was told to.
     """
 
     page_size: int = 200
@@ -27,6 +29,7 @@ class PagingPolicy:
     backoff: float = 0.3
     delay: float = 0.5
     timeout: float = 30.0
+    max_wait: float = 6 * 3_600.0
 
     def backoff_before(self, retry: int) -> float:
         """Return the wait before a page's nth retry: none before the first, then doubling."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import io
+import gzip
 import json
 import time
+from contextlib import nullcontext
 from email.message import Message
 from email.utils import formatdate
-from http.client import IncompleteRead
-from urllib.error import HTTPError, URLError
+from http.client import IncompleteRead, RemoteDisconnected
+from unittest.mock import Mock
 from urllib.parse import parse_qs, urlsplit
-from urllib.response import addinfourl
 
 import pytest
 
@@ -19,8 +19,9 @@ from maltlake.monitoring.source import health_by_hour
 from maltlake.plans.bronze import IngestReport, land_feeds, read_landed_scans, read_request_log
 from maltlake.plans.gold import read_gold
 from maltlake.plans.refresh import RefreshReport, live_endpoint, refresh
-from maltlake.sources import endpoint
-from maltlake.sources.endpoint import Fetcher, Reply, fetch_feeds, http_get
+from maltlake.sources import http
+from maltlake.sources.endpoint import Fetcher, fetch_feeds
+from maltlake.sources.http import HttpSession, Reply
 from tests.support import bag, data_files
 
 URL = "https://directory.invalid/listings"
@@ -30,20 +31,25 @@ PAGE, END = Reply(200, '[{"id":1}]'), Reply(200, "[]")
 def walk(replies: list[Reply], lanes: int = 1, lane: int = 0, url: str = URL) -> tuple[list, list]:
     """Run one lane against a script of replies; return the URLs asked for and the waits."""
     script, asked, waits = iter(replies), [], []
-    fetcher = Fetcher(
-        lanes=lanes, get=lambda url, timeout: asked.append(url) or next(script), sleep=waits.append
-    )
-    assert len(list(fetcher.walk_lane(url, lane))) == len(asked)
+
+    def get(url: str, timeout: float) -> Reply:
+        asked.append(url)
+        return next(script)
+
+    connect = Mock(return_value=nullcontext(get))
+    fetcher = Fetcher(connect=connect, sleep=waits.append)
+    assert len(list(fetcher.walk_lane({"url": url, "lane": lane, "lanes": lanes}))) == len(asked)
+    assert connect.call_count == 1
     return asked, [wait for wait in waits if wait]
 
 
 def fetcher_of(pages: dict[int, Reply], lanes: int = 3) -> Fetcher:
     """Return a fetcher for an endpoint whose other pages are empty."""
-    return Fetcher(
-        lanes=lanes,
-        get=lambda url, timeout: pages.get(int(parse_qs(urlsplit(url).query)["page"][0]), END),
-        sleep=lambda seconds: None,
-    )
+
+    def get(url: str, timeout: float) -> Reply:
+        return pages.get(int(parse_qs(urlsplit(url).query)["page"][0]), END)
+
+    return Fetcher(lanes=lanes, connect=lambda lane: nullcontext(get), sleep=lambda seconds: None)
 
 
 def page_of(*states: str) -> Reply:
@@ -116,19 +122,38 @@ def test_a_failed_live_scan_says_where_and_why(spark, lake, caplog):
     assert health_by_hour(read_request_log(spark, lake.bronze)).where("errors = 1").count() == 1
 
 
-def answer(monkeypatch, status: int, content: bytes, headers: dict[str, str]) -> Reply:
+def test_a_wait_beyond_the_limit_is_logged_as_asked_and_fails_the_scan(spark, lake, caplog):
+    feeds = spark.createDataFrame([(7, URL)], "scan_id bigint, url string")
+    fetcher = fetcher_of({1: Reply(429, retry_after=10**10)}, lanes=1)
+    assert land_feeds(feeds, lake.bronze, fetcher) == IngestReport(0, 1, 0)
+    assert bag(read_request_log(spark, lake.bronze).select("retry_after")) == bag([(10**10,)])
+    assert f"a wait of {10**10} seconds" in caplog.text
+
+
+def test_many_lanes_are_split_into_small_tasks(spark):
+    feeds = spark.range(100).selectExpr("id AS scan_id", f"'{URL}' AS url")
+    assert len(fetch_feeds(feeds, fetcher_of({}, lanes=4)).inputFiles()) >= 400 / 16
+
+
+def response(status: int, content: bytes = b"", headers: dict[str, str] | None = None) -> Mock:
     message = Message()
-    for name, value in headers.items():
+    for name, value in (headers or {}).items():
         message[name] = value
+    return Mock(status=status, headers=message, read=lambda: content)
+
 
-    def urlopen(request, timeout):
-        assert (request.full_url, timeout) == (URL, 5)
-        if status >= 400:
-            raise HTTPError(URL, status, "", message, io.BytesIO(content))
-        return addinfourl(io.BytesIO(content), message, URL, status)
+@pytest.fixture
+def connections(monkeypatch) -> Mock:
+    """Stand in for the class of connections; tests script what ``getresponse`` gives."""
+    monkeypatch.setattr(http, "HTTPSConnection", Mock())
+    monkeypatch.setattr(http, "getproxies", dict)
+    return http.HTTPSConnection
 
-    monkeypatch.setattr(endpoint, "urlopen", urlopen)
-    return http_get(URL, 5)
+
+def answers(connections: Mock, script: list, requests: int = 1) -> list[Reply]:
+    connections.return_value.getresponse.side_effect = script
+    with HttpSession({"url": URL, "headers": [("X-Team", "lake")]}) as get:
+        return [get(f"{URL}?page={page}", 5) for page in range(1, requests + 1)]
 
 
 @pytest.mark.parametrize(
@@ -137,25 +162,48 @@ def answer(monkeypatch, status: int, content: bytes, headers: dict[str, str]) ->
         (200, "\ufeffé".encode(), {}, Reply(200, "é")),
         (200, b"\xe9", {"Content-Type": "application/json; charset=latin-1"}, Reply(200, "é")),
         (200, b"\xe9", {}, Reply(200, None)),
+        (200, gzip.compress(b"[]", mtime=0), {"Content-Encoding": "gzip"}, END),
+        (200, b"[]", {"Content-Encoding": "gzip"}, Reply(200, None)),
+        (429, b"", {"Retry-After": "86400"}, Reply(429, "", 86_400)),
         (429, b"slow down", {"Retry-After": " 7 "}, Reply(429, "slow down", 7)),
         (503, b"", {"Retry-After": formatdate(0, usegmt=True)}, Reply(503, "", 0)),
         (503, b"", {"Retry-After": "soon"}, Reply(503, "")),
     ],
 )
-def test_http_responses_become_replies(monkeypatch, status, content, headers, reply):
-    assert answer(monkeypatch, status, content, headers) == reply
+def test_http_responses_become_replies(connections, status, content, headers, reply):
+    assert answers(connections, [response(status, content, headers)]) == [reply]
 
 
-def test_a_retry_date_becomes_seconds(monkeypatch):
+def test_a_retry_date_becomes_seconds(connections):
     in_a_minute = formatdate(time.time() + 60, usegmt=True)
-    reply = answer(monkeypatch, 503, b"", {"Retry-After": in_a_minute})
+    (reply,) = answers(connections, [response(503, headers={"Retry-After": in_a_minute})])
     assert 55 <= reply.retry_after <= 60
 
 
-@pytest.mark.parametrize("failure", [URLError("no route"), TimeoutError(), IncompleteRead(b"[")])
-def test_a_broken_connection_is_a_reply_without_a_status(monkeypatch, failure):
-    def urlopen(request, timeout):
-        raise failure
+@pytest.mark.parametrize("failure", [ConnectionError(), TimeoutError(), IncompleteRead(b"[")])
+def test_a_broken_connection_is_a_reply_without_a_status(connections, failure):
+    assert answers(connections, [failure]) == [Reply()]
+
+
+def test_a_connection_serves_many_pages_and_is_reopened_when_it_has_gone_idle(connections):
+    script = [response(200), response(200), RemoteDisconnected(), response(200)]
+    assert answers(connections, script, requests=3) == [Reply(200, "")] * 3
+    assert connections.call_count == connections.return_value.close.call_count == 2
+    connections.assert_called_with("directory.invalid", timeout=5)
+    request = connections.return_value.request.call_args
+    assert request.args == ("GET", "/listings?page=3")
+    assert request.kwargs["headers"]["Accept-Encoding"] == "gzip"
+
+
+def test_a_redirect_is_followed_without_the_feeds_own_headers(connections):
+    moved = response(302, headers={"Location": "https://mirror.invalid/all"})
+    assert answers(connections, [moved, response(200, b"[]")]) == [END]
+    sent = [call.kwargs["headers"] for call in connections.return_value.request.call_args_list]
+    assert ["X-Team" in headers for headers in sent] == [True, False]
+
 
-    monkeypatch.setattr(endpoint, "urlopen", urlopen)
-    assert http_get(URL, 5) == Reply()
+def test_a_proxy_is_tunnelled_through(connections, monkeypatch):
+    monkeypatch.setattr(http, "getproxies", lambda: {"https": "http://proxy.invalid:3128/"})
+    answers(connections, [response(200)])
+    connections.assert_called_with("proxy.invalid:3128", timeout=5)
+    connections.return_value.set_tunnel.assert_called_with("directory.invalid")
