@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.operators.classifier import Predictions, classify, hold_out, label_list
+from maltlake.operators.classifier import Predictions, classify, hold_out
+from maltlake.operators.reuse import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,10 @@ def _predict(
     keep: list[str],
     smoothing: float,
 ) -> Predictions:
-    label = F.when(F.col(target).isin(label_list(valid_values)), F.col(target))
-    derived = {"label": label, "held_out": hold_out(listings), "tokens": tokens}
-    labelled = listings.withColumns(derived).select("id", *keep, *derived)
-    predictions = classify(labelled, smoothing)
+    labels = broadcast_if_small(valid_values.toDF("label").distinct())
+    derived = {"held_out": hold_out(listings), "tokens": tokens}
+    rows = listings.withColumns(derived).select("id", target, *keep, *derived)
+    labelled = rows.join(labels, F.col(target) == F.col("label"), "left")
+    predictions = classify(labelled.select("id", *keep, "label", *derived), smoothing)
     log.info("Accuracy of %s on the held-out rows: %s", target, predictions.accuracy)
     return predictions

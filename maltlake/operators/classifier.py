@@ -15,12 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maltlake.errors import DataError
+from maltlake.operators.reuse import Workspace, measure_and_store
 
-MAX_LABELS = 4_096
+HASHED_FEATURES = 2**14
 
-_MODEL_WEIGHTS = 2**20
-_MIN_FEATURES, _MAX_FEATURES = 2**12, 2**15
 _SPLIT_BUCKETS = 4_096
 
 
@@ -47,51 +45,44 @@ def hold_out(df: DataFrame, share: float = 0.2) -> Column:
     return bucket <= sizes[last][0]
 
 
-def label_list(values: DataFrame) -> list[str]:
-    """Return the sorted, distinct values of a one-column table, unless there are too many."""
-    labels = sorted(row[0] for row in values.dropna().distinct().take(MAX_LABELS + 1))
-    if len(labels) > MAX_LABELS:
-        raise DataError(f"Cannot learn more than {MAX_LABELS} different labels")
-    return labels
-
-
-def classify(df: DataFrame, smoothing: float) -> Predictions:
+def classify(df: DataFrame, smoothing: float, features: int = HASHED_FEATURES) -> Predictions:
     """Learn ``label`` from ``tokens`` on the labelled rows that are not ``held_out``.
 
     Every row gets a ``predicted`` label and a ``confidence`` in place of its tokens. Both are null
-    only if there was nothing to learn from.
+    only if there was nothing to learn from. The model holds one weight per label for each of the
+    hashed ``features``; raise their number along with the vocabulary.
+
+    Rows are tokenised once and scored once, and the accuracy is measured as the result is stored.
     """
-    label = F.col("label")
-    is_example = label.isNotNull() & ~F.col("held_out")
-    labels = label_list(df.where(is_example).select(label))
-    if labels:
-        scored = _fit_and_score(df, is_example, labels, smoothing)
-    else:
-        unknown = F.lit(None)
-        scored = df.withColumns(
-            {"predicted": unknown.cast("string"), "confidence": unknown.cast("double")}
-        )
-    tested = scored.where(F.col("held_out") & label.isNotNull())
-    accuracy = tested.agg(F.avg((F.col("predicted") == label).cast("int"))).first()[0]
-    return Predictions(scored.drop("tokens"), accuracy)
+    label, held_out = F.col("label"), F.col("held_out")
+    is_example = label.isNotNull() & ~held_out
+    with Workspace(df.sparkSession) as work:
+        rows, seen = work.measure_and_store(df, labels=F.collect_set(F.when(is_example, label)))
+        if seen["labels"]:
+            scored = _fit_and_score(rows, is_example, sorted(seen["labels"]), smoothing, features)
+        else:
+            unknown = F.lit(None)
+            scored = rows.withColumns(
+                {"predicted": unknown.cast("string"), "confidence": unknown.cast("double")}
+            )
+        is_right = F.when(held_out, (F.col("predicted") == label).cast("int"))
+        stored, seen = measure_and_store(scored.drop("tokens"), accuracy=F.avg(is_right))
+    return Predictions(stored, seen["accuracy"])
 
 
 def _fit_and_score(
-    df: DataFrame, is_example: Column, labels: list[str], smoothing: float
+    df: DataFrame, is_example: Column, labels: list[str], smoothing: float, features: int
 ) -> DataFrame:
     names = F.lit(labels)
-    features = min(max(_MODEL_WEIGHTS // len(labels), _MIN_FEATURES), _MAX_FEATURES)
     # Binary features keep every sum a whole number, so the model does not depend on task order.
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
     hashed = hasher.transform(df)
     examples = hashed.where(is_example).withColumn(
         "label_index", F.array_position(names, F.col("label")) - 1
     )
-    model = NaiveBayes(labelCol="label_index", smoothing=smoothing).fit(examples)
-    # Asked for apart, the probabilities of all labels are computed only if confidence is read.
-    model.setRawPredictionCol("")
-    predicted = model.transform(hashed, {model.probabilityCol: ""})
-    return model.transform(predicted, {model.predictionCol: ""}).select(
+    bayes = NaiveBayes(labelCol="label_index", smoothing=smoothing, rawPredictionCol="")
+    scored = bayes.fit(examples).transform(hashed)
+    return scored.select(
         *df.columns,
         F.get(names, F.col("prediction").cast("int")).alias("predicted"),
         F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),

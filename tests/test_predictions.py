@@ -61,6 +61,12 @@ def test_held_out_rows_are_not_learned_from(spark):
     assert predictions.accuracy == 0
 
 
+def test_thousands_of_labels_are_learned(spark):
+    columns = ("string(id) AS label", "false AS held_out", "array(string(id % 7)) AS tokens")
+    predictions = classify(spark.range(4_200).selectExpr(*columns), smoothing=1.0, features=64)
+    assert predictions.rows.where("predicted IS NOT NULL").count() == 4_200
+
+
 def test_without_examples_nothing_is_predicted(spark):
     rows = spark.createDataFrame([(None, False, ["tap"]), ("bar", True, ["tap"])], LAYOUT)
     assert bag(classify(rows, smoothing=1.0).rows.select("predicted")) == bag([(None,), (None,)])
