@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from maltlake.errors import EmptyTableError, MissingColumnsError, SchemaConflictError, TotalsError
+from maltlake.functions.names import column
 from maltlake.operators.counts import summary_totals
 
 log = logging.getLogger(__name__)
@@ -92,8 +93,8 @@ def column_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def describe(name: str) -> Column:
         if name in missing:
             return F.struct(F.lit(name), F.lit(False), F.lit(None), F.lit(0))
-        data_type = df.select(name).schema[0].dataType.simpleString()
-        return F.struct(F.lit(name), F.lit(True), F.lit(data_type), F.count(name))
+        data_type = df.select(column(name)).schema[0].dataType.simpleString()
+        return F.struct(F.lit(name), F.lit(True), F.lit(data_type), F.count(column(name)))
 
     layout = "column_name string, present boolean, data_type string, filled_rows bigint"
     described = F.array(*map(describe, columns)).cast(f"array<struct<{layout}>>")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from maltlake.operators.checks import column_report, nested_columns, row_report, totals_report
 from maltlake.operators.counts import count_by, groups_above, largest_first, summary_totals
 from maltlake.operators.defaults import ensure_columns, fill_empty, fill_nulls
-from maltlake.sources.tables import read_table
+from maltlake.session import scratch_path
+from maltlake.sinks.writers import write_sorted_file
+from maltlake.sources.tables import read_in_file_order, read_table
 
 _NULL_LABELS = {"country": "Unknown", "state": "Unknown", "brewery_type": "unknown"}
 _LISTING_TABLES = ("breweries", "brewery_changes", "brewery_snapshots")
@@ -102,13 +104,17 @@ RAW_COUNTS_SQL = "SELECT brewery_type, state, count(*) AS brewery_count FROM bre
 
 
 def raw_counts_largest_first(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw counts by falling size, ties in key order."""
+    """The raw counts by falling size, ties in key order, each with its place from 0."""
+    path = scratch_path(spark, "ranking")
     order = largest_first("brewery_count", ["brewery_type", "state"])
-    return raw_counts(spark, sf_dir).orderBy(*order)
+    write_sorted_file(raw_counts(spark, sf_dir), path, order)
+    return read_in_file_order(spark, path)
 
 
 SORTED_RAW_COUNTS_SQL = f"""
-{RAW_COUNTS_SQL} ORDER BY brewery_count DESC, brewery_type NULLS FIRST, state NULLS FIRST"""
+SELECT *, row_number() OVER (
+    ORDER BY brewery_count DESC, brewery_type NULLS FIRST, state NULLS FIRST) - 1 AS pos
+FROM ({RAW_COUNTS_SQL})"""
 
 
 def raw_count_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from maltlake.functions.names import column
 from maltlake.functions.text import is_filled
 from maltlake.operators.counts import count_by
 from maltlake.operators.groups import top_per_group
@@ -25,8 +26,8 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count every ``value``, as text and null included, of each ``column_name``."""
-    as_text = df.select(*by, *(F.col(name).cast("string") for name in columns))
-    cells = as_text.unpivot(list(by), list(columns), "column_name", "value")
+    as_text = df.select(*by, *(column(name).cast("string") for name in columns))
+    cells = as_text.unpivot(list(by), list(map(column, columns)), "column_name", "value")
     return count_by(cells, [*by, "column_name", "value"])
 
 
