@@ -30,12 +30,14 @@ from maltlake.plans.refresh import (
     snapshot_rows,
 )
 from maltlake.plans.silver import build_silver
+from maltlake.schemas.evolution import append_load
 from maltlake.sinks.publish import restore_previous
 from maltlake.sinks.tables import publish_table
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher
 from maltlake.sources.json_files import JsonLayout
 from maltlake.sources.paging import DEFAULT_POLICY, PagingPolicy
 from maltlake.sources.tables import read_parquet
+from maltlake.storage import Storage
 from maltlake.streaming.activity import count_activity
 from maltlake.streaming.landing import CHANGES, RESPONSES, watch_lines, watch_parquet
 from maltlake.streaming.lines import append_to_silver, count_into_gold
@@ -109,6 +111,13 @@ def _load(spark: SparkSession, options: Namespace) -> object:
     return load_new_changes(read_parquet(spark, options.changes), options.table, options.cutoff)
 
 
+def _append(spark: SparkSession, options: Namespace) -> object:
+    """Append JSON Lines to a table, adding and widening its columns as they require."""
+    Storage(spark, options.lines).require(options.lines)
+    lines = spark.read.text(options.lines).select("value").toDF("payload")
+    return append_load(lines, options.table, options.load_no)
+
+
 def _merge(spark: SparkSession, options: Namespace) -> object:
     """Merge a Parquet table of changes into a silver table."""
     changes = read_parquet(spark, options.changes)
@@ -231,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_load, "changes", "table").add_argument(
         "--cutoff", type=_instant, help="latest publication time to load; UTC unless it has a zone"
     )
+    add(_append, "lines", "table").add_argument("load_no", type=int, help="rising number")
     add(_merge, "changes", "silver")
     add(_backfill, "snapshots", "history").add_argument(
         "--redo", type=date.fromisoformat, nargs="+", default=(), help="dates to summarize again"

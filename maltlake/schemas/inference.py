@@ -13,7 +13,7 @@ from maltlake.operators.counts import count_by
 from maltlake.operators.reuse import with_column_once
 
 # A field gets the first type that covers the kinds of all its values, and is text otherwise.
-_KINDS_BY_TYPE = {
+KINDS_BY_TYPE = {
     "boolean": ["boolean"],
     "array": ["array"],
     "struct": ["object"],
@@ -39,7 +39,7 @@ def infer_fields(files: DataFrame) -> DataFrame:
         F.sum(F.when(is_filled, F.col("records")).otherwise(0)).alias("filled"),
     )
     data_type = F.when(F.col("filled") == 0, "string")
-    for name, kinds in _KINDS_BY_TYPE.items():
+    for name, kinds in KINDS_BY_TYPE.items():
         data_type = data_type.when(F.size(F.array_except("kinds", F.lit(kinds))) == 0, name)
     return fields.withColumn("data_type", data_type.otherwise("string")).select(
         "field",

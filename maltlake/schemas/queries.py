@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from maltlake.operators.reuse import store
 from maltlake.plans.lake import BREWERIES
 from maltlake.schemas.conform import publish_conformed
 from maltlake.schemas.drift import field_types_by_day, layout_versions
+from maltlake.schemas.evolution import append_load, describe_fields
 from maltlake.schemas.inference import infer_fields, validate_files
 from maltlake.session import scratch_path
 from maltlake.sinks.tables import publish_table
 from maltlake.sources.tables import read_table
 from maltlake.sql import FILE_RECORDS, LINE_RECORDS, fields_sql, records_sql
 
+_LOAD_CUTS = [datetime(2025, 3, day, tzinfo=UTC) for day in (8, 15, 22)]
+
 
 def _members_sql(records: str) -> str:
     return f"""(SELECT * EXCLUDE (record), unnest(json_keys(record)) AS field,
@@ -20,25 +28,29 @@ def _members_sql(records: str) -> str:
                        unnest(json_extract(record, '$.*'))::VARCHAR AS written FROM {records})"""
 
 
+def _field_types_sql(records: str, keys: str) -> str:
+    return f"""(
+    SELECT *, CASE WHEN kinds = ['BOOLEAN'] THEN 'boolean' WHEN kinds = ['ARRAY'] THEN 'array'
+                   WHEN kinds = ['OBJECT'] THEN 'struct'
+                   WHEN kinds IS NULL THEN 'string'
+                   WHEN NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], kinds) THEN 'string'
+                   WHEN has_fraction THEN 'double' WHEN has_wide THEN 'decimal'
+                   ELSE 'long' END AS data_type
+    FROM (SELECT {keys}, count(*) AS present, count(*) FILTER (kind <> 'NULL') AS filled,
+                 list(DISTINCT kind) FILTER (kind <> 'NULL') AS kinds,
+                 bool_or(regexp_matches(written, '[.eE]')) AS has_fraction,
+                 bool_or(kind <> 'NULL' AND try_cast(written AS BIGINT) IS NULL) AS has_wide
+          FROM {_members_sql(records)} GROUP BY {keys}))"""
+
+
 def infer_bronze_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One schema for the records of all landed files, with how often each field is filled."""
     return infer_fields(read_table(spark, sf_dir, "bronze_files"))
 
 
 INFERRED_FIELDS_SQL = f"""
-SELECT field,
-       CASE WHEN kinds = ['BOOLEAN'] THEN 'boolean' WHEN kinds = ['ARRAY'] THEN 'array'
-            WHEN kinds = ['OBJECT'] THEN 'struct'
-            WHEN kinds IS NULL THEN 'string'
-            WHEN NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], kinds) THEN 'string'
-            WHEN has_fraction THEN 'double' WHEN has_wide THEN 'decimal'
-            ELSE 'long' END AS data_type,
-       data_type IN ('array', 'struct') AS nested, present, filled
-FROM (SELECT field, count(*) AS present, count(*) FILTER (kind <> 'NULL') AS filled,
-             list(DISTINCT kind) FILTER (kind <> 'NULL') AS kinds,
-             bool_or(regexp_matches(written, '[.eE]')) AS has_fraction,
-             bool_or(kind <> 'NULL' AND try_cast(written AS BIGINT) IS NULL) AS has_wide
-      FROM {_members_sql(FILE_RECORDS)} GROUP BY field)"""
+SELECT field, data_type, data_type IN ('array', 'struct') AS nested, present, filled
+FROM {_field_types_sql(FILE_RECORDS, "field")}"""
 
 
 def validate_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,3 +150,28 @@ FROM (SELECT *, json_type(record, '$.geo') = 'OBJECT' AS has_geo,
              json_extract(record, if(has_geo, '$.geo.lat', '$.latitude')) AS north,
              json_extract(record, if(has_geo, '$.geo.lon', '$.longitude')) AS east
       FROM {LINE_RECORDS})"""
+
+
+def append_with_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields of one growing table, measured after each of four weekly loads of landed lines."""
+    lines, table = read_table(spark, sf_dir, "bronze_lines"), scratch_path(spark, "records")
+    week = 1 + sum((F.col("landed_at") >= cut).cast("int") for cut in _LOAD_CUTS)
+    states = []
+    for load_no in range(1, len(_LOAD_CUTS) + 2):
+        report = append_load(lines.where(week == load_no), table, load_no)
+        fields = describe_fields(spark, table, report)
+        states.append(store(fields.select(F.lit(load_no).alias("load_no"), "*")))
+    return reduce(DataFrame.union, states)
+
+
+FIELDS_AFTER_EACH_LOAD_SQL = f"""
+WITH loaded AS (
+    SELECT load_no::INT AS load_no, record, count(*) OVER (PARTITION BY load_no) AS row_count
+    FROM {LINE_RECORDS}, range(1, {len(_LOAD_CUTS) + 2}) AS loads (load_no)
+    WHERE coalesce(landed_at < {[str(cut) for cut in _LOAD_CUTS]}[load_no]::TIMESTAMPTZ, true)
+)
+SELECT load_no, field, data_type,
+       CASE lag(data_type, 1, '') OVER (PARTITION BY field ORDER BY load_no)
+            WHEN '' THEN 'added' WHEN data_type THEN 'kept' ELSE 'retyped' END AS change_kind,
+       row_count, filled
+FROM {_field_types_sql("loaded", "load_no, row_count, field")}"""

@@ -71,6 +71,7 @@ SQL_OF_QUERY = {
     schemas.schema_drift_by_day: schemas.FIELD_TYPES_BY_DAY_SQL,
     schemas.schema_versions: schemas.LAYOUT_VERSIONS_SQL,
     schemas.conform_record_layouts: schemas.CONFORMED_RECORDS_SQL,
+    schemas.append_with_schema_evolution: schemas.FIELDS_AFTER_EACH_LOAD_SQL,
     changes.dedupe_latest_records: changes.NEWEST_RECORDS_SQL,
     changes.upsert_silver: changes.MERGED_SILVER_SQL,
     changes.incremental_load_by_mark: changes.LOADED_CHANGES_SQL,
