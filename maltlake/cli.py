@@ -39,7 +39,8 @@ from maltlake.sources.paging import DEFAULT_POLICY, PagingPolicy
 from maltlake.sources.tables import read_parquet
 from maltlake.storage import Storage
 from maltlake.streaming.activity import count_activity
-from maltlake.streaming.landing import CHANGES, RESPONSES, watch_lines, watch_parquet
+from maltlake.streaming.alerts import raise_alerts
+from maltlake.streaming.landing import CHANGES, RESPONSES, TRIES, watch_lines, watch_parquet
 from maltlake.streaming.lines import append_to_silver, count_into_gold
 from maltlake.streaming.listings import count_listings_into_gold, merge_into_listings
 from maltlake.streaming.pages import land_pages
@@ -178,6 +179,12 @@ def _stream_activity(spark: SparkSession, options: Namespace) -> None:
     count_activity(changes, options.hourly, options.late, options.checkpoint)
 
 
+def _stream_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Open and resolve alerts by the tries of the daily job that arrived since the last run."""
+    tries = watch_parquet(spark, options.landing, TRIES)
+    raise_alerts(tries, options.alerts, options.notices, options.checkpoint)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a report or any other ready-made query on a folder of tables."""
     result = all_queries()[options.name](spark, options.tables)
@@ -253,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_stream_listings, "landing", "table", "checkpoint")
     add(_stream_listing_counts, "landing", "gold", "checkpoint")
     add(_stream_activity, "landing", "hourly", "late", "checkpoint")
+    add(_stream_alerts, "landing", "alerts", "notices", "checkpoint")
     _add_queries(add(_query))
     return parser
 

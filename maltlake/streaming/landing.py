@@ -17,6 +17,10 @@ CHANGES = (
     "change_id bigint, id bigint, op string, updated_at timestamp, published_at timestamp, "
     "name string, brewery_type string, city string, state string, merged_into bigint"
 )
+TRIES = (
+    "task_run_id bigint, feed_id bigint, run_date date, task string, try_number int, "
+    "started_at timestamp, status string"
+)
 # A backlog is worked off in batches of this size, so a failure repeats no more than that.
 MAX_BATCH_BYTES = 256 * 1024**3
 

@@ -23,6 +23,7 @@ from maltlake.sql import (
     records_sql,
 )
 from maltlake.streaming.activity import count_activity
+from maltlake.streaming.alerts import raise_alerts, read_alerts
 from maltlake.streaming.lines import append_to_silver, count_into_gold
 from maltlake.streaming.listings import count_listings_into_gold, merge_into_listings, read_listings
 from maltlake.streaming.pages import PAGE_ORIGIN, land_pages
@@ -130,3 +131,29 @@ SELECT date_trunc('hour', updated_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS h
        count(DISTINCT change_id) FILTER (published_at <= updated_at + INTERVAL 24 HOUR) AS on_time,
        count(DISTINCT change_id) FILTER (published_at > updated_at + INTERVAL 24 HOUR) AS too_late
 FROM brewery_changes GROUP BY ALL"""
+
+
+def stream_failure_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The alerts, open or resolved, that the task log raised as it arrived."""
+    root = scratch_path(spark, "alerts")
+    for tries in _waves(spark, sf_dir, "task_runs", F.unix_micros("started_at")):
+        raise_alerts(tries, f"{root}/alerts", f"{root}/notices", f"{root}/checkpoint")
+    return read_alerts(spark, f"{root}/alerts")
+
+
+FAILURE_ALERTS_SQL = """
+WITH tries AS (
+    SELECT *, status IS DISTINCT FROM 'success' AS failed,
+           row_number() OVER (ORDER BY started_at, task_run_id) AS place
+    FROM task_runs
+), failures AS (
+    SELECT f.*, s.task_run_id AS ended_by, s.started_at AS resolved_at
+    FROM (FROM tries WHERE failed) f ASOF LEFT JOIN (FROM tries WHERE NOT failed) s
+         ON f.feed_id = s.feed_id AND f.task = s.task AND f.place < s.place
+    QUALIFY bool_or(f.try_number >= 2) OVER (PARTITION BY f.feed_id, f.task, ended_by
+                                             ORDER BY f.place)
+)
+SELECT min_by(task_run_id, place) AS task_run_id, feed_id, task,
+       min_by(run_date, place) AS run_date, min(started_at) AS opened_at, resolved_at,
+       count(*) AS failed_tries
+FROM failures GROUP BY feed_id, task, ended_by, resolved_at"""

@@ -111,6 +111,7 @@ SQL_OF_QUERY = {
     streaming.stream_upsert_silver: streaming.CURRENT_LISTINGS_SQL,
     streaming.stream_gold_from_changes: streaming.GOLD_OF_CHANGES_SQL,
     streaming.stream_change_activity: streaming.HOURLY_ACTIVITY_SQL,
+    streaming.stream_failure_alerts: streaming.FAILURE_ALERTS_SQL,
 }
 
 

@@ -11,7 +11,7 @@ from maltlake.plans.gold import read_gold
 from maltlake.sinks.publish import attached_note
 from maltlake.sources.records import LISTING_FIELDS
 from maltlake.sources.tables import read_partitioned, read_table
-from maltlake.streaming import activity, batches, lines, listings, pages, queries
+from maltlake.streaming import activity, alerts, batches, lines, listings, pages, queries
 from maltlake.streaming.landing import CHANGES, watch_parquet
 from maltlake.streaming.replay import arrivals
 from tests.support import assert_matches_sql, bag, data_files, failing_calls, failing_moves
@@ -114,6 +114,33 @@ def test_activity_with_every_batch_repeated(spark, odd_tables, places, twice):
     )
 
 
+def test_alerts_span_batches_and_each_notice_is_sent_once(spark, places, twice):
+    landing, root, checkpoint = places
+    outputs = (f"{root}/alerts", f"{root}/notices", checkpoint)
+    # Three batches of (try_number, status).
+    script = [(1, "failed"), (2, None), (1, "failed")]
+    script += [(2, "Success"), (1, "success"), (1, "failed")]
+    script += [(3, "failed"), (4, "success"), (2, "failed")]
+    tries = spark.createDataFrame(
+        [(number, 7, "load", *step) for number, step in enumerate(script)],
+        "task_run_id bigint, feed_id bigint, task string, try_number int, status string",
+    ).withColumn("started_at", F.timestamp_seconds("task_run_id"))
+    tries = tries.withColumn("run_date", F.to_date("started_at"))
+    for stream in arrivals(tries, F.col("task_run_id"), landing):
+        with failing_calls(alerts, "write_parquet", {2}), pytest.raises(StreamingQueryException):
+            alerts.raise_alerts(stream, *outputs)
+        twice(alerts, alerts.raise_alerts, stream, *outputs)
+
+    found = alerts.read_alerts(spark, outputs[0])
+    assert bag(found.select("task_run_id", F.unix_seconds("resolved_at"), "failed_tries")) == bag(
+        [(1, 4, 3), (6, 7, 1), (8, None, 1)]
+    )
+    assert bag(spark.read.parquet(outputs[1]).select("batch", "task_run_id", "event")) == bag(
+        [(0, 1, "opened"), (2, 6, "opened"), (2, 8, "opened")]
+        + [(1, 1, "resolved"), (2, 6, "resolved")]
+    )
+
+
 def test_pages_with_every_batch_repeated(spark, places, twice):
     landing, bronze, checkpoint = places
     responses = spark.createDataFrame(
