@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from maltlake.llm.expressions import let, powers_of_two
+from maltlake.functions.arrays import let, powers_of_two
 
 MAX_LIMIT = 30
 

@@ -12,7 +12,6 @@ from itertools import chain, compress
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

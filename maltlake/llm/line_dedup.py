@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maltlake.functions.arrays import let
 from maltlake.llm.edit_join import BUCKET_ROWS, near_repeats, with_segments
-from maltlake.llm.expressions import let
 from maltlake.operators.reuse import Workspace, store
 
 MAX_EDITS = 2
