@@ -15,13 +15,17 @@ import numpy as np
 
 # Added to the weight of every leaf, so that a leaf of few rows takes a short step.
 _LEAF_DAMPING = 1.0
+# A table passes its turn unless its tree is nearly as useful as the best one. Weak features would
+# otherwise memorise the few rows of a rare kind before the telling feature has explained them.
+_MIN_SHARE_OF_BEST = 0.5
+_MIN_GAIN = 0.1
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the tables are learned."""
+    """How the tables are learned. Fewer ``cycles`` run if no tree is left that gains."""
 
-    cycles: int = 60
+    cycles: int = 200
     learning_rate: float = 0.05
     tree_depth: int = 2
     feature_bins: int = 64
@@ -69,7 +73,7 @@ def fit_additive_model(
     log_odds = np.full(len(labels), intercept)
 
     def blank_terms(order: int, bins: int) -> list[Term]:
-        edges = [_quantile_edges(column, bins) for column in rows.T]
+        edges = [_bin_edges(column, bins) for column in rows.T]
         return [
             Term(c, tuple(edges[f] for f in c), np.zeros([len(edges[f]) + 1 for f in c]))
             for c in combinations(range(rows.shape[1]), order)
@@ -87,11 +91,15 @@ def fit_additive_model(
 
     def boost(terms: list[Term]) -> None:
         places = [term.cells(rows) for term in terms]
+        gains = [fit_tree(term, cells)[1] for term, cells in zip(terms, places)]
         for _ in range(boosting.cycles):
-            for term, cells in zip(terms, places):
-                step = boosting.learning_rate * fit_tree(term, cells)[0]
-                term.table[...] += step
-                log_odds[...] += step.ravel()[cells]
+            for turn, (term, cells) in enumerate(zip(terms, places)):
+                step, gains[turn] = fit_tree(term, cells)
+                if gains[turn] >= max(_MIN_SHARE_OF_BEST * max(gains), _MIN_GAIN):
+                    term.table[...] += boosting.learning_rate * step
+                    log_odds[...] += boosting.learning_rate * step.ravel()[cells]
+            if max(gains, default=0) < _MIN_GAIN:
+                break
 
     singles = blank_terms(1, boosting.feature_bins)
     boost(singles)
@@ -106,12 +114,17 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _quantile_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Return the inner edges of equally full bins, each halfway between two values that occur."""
-    distinct = np.unique(values)
-    quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
-    below = np.unique(np.minimum(np.searchsorted(distinct, quantiles), len(distinct) - 2))
-    return (distinct[below] + distinct[below + 1]) / 2 if len(distinct) > 1 else distinct[:0]
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Return the inner edges of some bins, each halfway between two values that occur.
+
+    Most edges are quantiles. The others lie in the widest gaps, which sets rare extremes apart.
+    """
+    distinct, n_gaps = np.unique(values), bins // 4
+    shares = np.linspace(0, 1, bins - n_gaps + 1)[1:-1]
+    at_quantiles = np.searchsorted(distinct, np.quantile(values, shares, method="lower"))
+    below = np.union1d(at_quantiles, np.argsort(-np.diff(distinct))[:n_gaps])
+    below = below[below < len(distinct) - 1]
+    return (distinct[below] + distinct[below + 1]) / 2
 
 
 def _tree(errors: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
