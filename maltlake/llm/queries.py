@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from maltlake.sources.tables import read_table
 
 SHARDS = 128
 _FOLDS = 5
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,6 +57,29 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id,
+           regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+), spans AS (
+    SELECT doc_id, item_id, size, len(words) AS n_words,
+           unnest(range(1, len(words) - size + 2)) AS place,
+           unnest([words[p:p + size - 1] FOR p IN range(1, len(words) - size + 2)]) AS span
+    FROM texts, (SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE doc_id IS NULL)
+    WHERE size > 0
+), hits AS (
+    SELECT d.doc_id, i.item_id::VARCHAR AS item, unnest(range(d.place, d.place + d.size)) AS word
+    FROM spans d JOIN spans i USING (span)
+    WHERE d.doc_id IS NOT NULL AND i.doc_id IS NULL AND i.size = least(i.n_words, 13)
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id, n_words"""
+
+
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, sf_dir, "pages")
@@ -95,6 +121,26 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(documents, Similarity(words=3, percent=90))
 
 
+SHINGLE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct(
+        [words[p:p + 2] FOR p IN range(1, len(words) + 1) IF p = 1 OR p + 2 <= len(words)]
+    ) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)
+), entries AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM entries x JOIN entries y USING (shingle)
+    GROUP BY a, b, x.size, y.size HAVING 100 * count(*) >= 90 * (x.size + y.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def train_on_open_folds(docs: DataFrame, labels: DataFrame) -> AdditiveModel:
     """Train the quality model on four fifths of the labels, leaving the rest to judge it by."""
     return train_quality_model(docs, labels.where(~_is_held_out()))
