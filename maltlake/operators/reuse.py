@@ -45,6 +45,10 @@ class Workspace:
         """Store a result here and return it, cut off from its lineage."""
         return self.measure_and_store(df)[0]
 
+    def broadcast_if_small(self, df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """Store one side of a join here, and mark it for broadcast only if it measures small."""
+        return _join_side_at(df, next(self._paths), max_bytes)
+
 
 def measure_and_store(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Store a result in the shared folder; return it with its ``rows`` and other ``metrics``.
@@ -66,9 +70,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
     A larger side is joined by shuffle, where adaptive execution splits the other side's hot keys.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    stored, measured = measure_and_store(df, size=size)
-    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+    return _join_side_at(df, scratch_path(df.sparkSession, "step"), max_bytes)
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -80,6 +82,12 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def _join_side_at(df: DataFrame, path: str, max_bytes: int) -> DataFrame:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    stored, measured = _store_at(df, path, {"size": size})
+    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+
+
 def _store_at(
     df: DataFrame, path: str, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
