@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from maltlake.functions.json_text import field_kinds, field_text, shape_of
 from maltlake.functions.names import claim_name, column
-from maltlake.operators.reuse import Workspace
+from maltlake.operators.reuse import Workspace, with_column_once
 from maltlake.schemas.inference import KINDS_BY_TYPE
 from maltlake.sinks.publish import staged
 from maltlake.sinks.writers import write_parquet, write_partitioned
