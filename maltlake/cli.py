@@ -31,6 +31,7 @@ from maltlake.plans.refresh import (
 )
 from maltlake.plans.silver import build_silver
 from maltlake.schemas.evolution import append_load
+from maltlake.session import start_session
 from maltlake.sinks.publish import restore_previous
 from maltlake.sinks.tables import publish_table
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("maltlake").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"maltlake {options.command}").getOrCreate()
+    spark = start_session(options.command)
     try:
         report = options.job(spark, options)
     except _EXPECTED_ERRORS as error:

@@ -19,6 +19,15 @@ from maltlake.storage import Storage
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
+def start_session(job: str) -> SparkSession:
+    """Return the session for a job that runs from a shell; ``spark-submit`` decides its cluster."""
+    builder = SparkSession.builder.appName(f"maltlake {job}")
+    if SparkSession.getActiveSession() is None:
+        # Noting the call site of every column takes several calls into the JVM.
+        builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", False)
+    return builder.getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data, which every executor can reach.
 
