@@ -58,9 +58,14 @@ HINTS = {
 _MARKS = {name: 1 << bit for bit, name in enumerate([*PATH_TAGS, *(f".{k}" for k in HINTS), "!"])}
 _HINT_MARKS = {word: _MARKS[f".{kind}"] for kind, words in HINTS.items() for word in words}
 _HIDDEN = _MARKS["!"]
+_LANDMARKS = sum(
+    _MARKS[name]
+    for name in ["nav", "header", "footer", "aside", "form", *(f".{kind}" for kind in HINTS)]
+    if name != ".content"
+)
 
 WORD_BUCKETS = 32
-_MEASURES = 10
+_MEASURES = 11
 N_FEATURES = 2 * len(_MARKS) + _MEASURES + WORD_BUCKETS
 
 # Every alternative also ends at the end of the page, so broken markup cannot cause backtracking.
@@ -79,11 +84,15 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(slots=True)
 class _Element:
-    """An open element: its own marks, those of its whole path, and the text inside it so far."""
+    """An open element: its own marks, those of its whole path, and the text inside it so far.
+
+    ``landmark`` is the depth of the innermost element on the path that is named as furniture.
+    """
 
     tag: str
     marks: int
     path: int
+    landmark: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -96,6 +105,7 @@ class Block:
     link_chars: int
     element: _Element
     parent: _Element
+    landmark: _Element | None
     depth: int
     closed: int
     opened: int
@@ -125,7 +135,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """Return one row of ``N_FEATURES`` per block of the pages, in order.
 
     It holds the marks of the block's whole path and of its own element, some measures of the block
-    and of its parent, and the shares of its words in hashed buckets.
+    and of the elements around it, and the shares of its words in hashed buckets.
     """
     marks, measures, texts = [], [], []
     for blocks in pages:
@@ -141,6 +151,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
                     parent.link_chars / parent.chars,
                     parent.chars / page_chars,
                     chars / page_chars,
+                    block.landmark.chars / page_chars if block.landmark else 0,
                     block.text[-1] in ".!?",
                 )
             )
@@ -180,7 +191,8 @@ class _Reader:
         while (last := self._open[-1].tag) == "p" or tag in _ENDED_BY.get(last, ()):
             self._close()
         marks = _MARKS.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
-        self._open.append(_Element(tag, marks, self._open[-1].path | marks))
+        landmark = len(self._open) if marks & _LANDMARKS else self._open[-1].landmark
+        self._open.append(_Element(tag, marks, self._open[-1].path | marks, landmark))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -214,7 +226,8 @@ class _Reader:
             element.chars += len(text)
             element.link_chars += link_chars
             closed, opened = self._last_depth - self._least_depth, depth - self._least_depth
-            self._blocks.append(Block(text, link_chars, element, parent, depth, closed, opened))
+            around = element, parent, self._open[element.landmark] if element.landmark else None
+            self._blocks.append(Block(text, link_chars, *around, depth, closed, opened))
             self._last_depth = self._least_depth = depth
         self._parts, self._link_chars = [], 0
 

@@ -49,7 +49,10 @@ class _Layout:
         if self._chance(0.4):
             middle = self._wrap(middle, "main", "div id=content", "div")
         bottom = self._some(self._footer, share=0.9) + self._some(self._notice, share=0.1)
-        return self._wrap(top + middle + bottom, "", "", "div", "div class=page")
+        page = self._wrap(top + middle + bottom, "", "", "div", "div class=page")
+        # Some sites put everything in one form, or name a wrapper after the furniture inside it.
+        misleading = ("form", "div class=has-sidebar", "div class=with-nav", "div class=no-ads")
+        return self._wrap(page, *misleading) if self._chance(0.08) else page
 
     def _article(self) -> str:
         title = self._wrap(self._wrap(self._main(10), "h1", "h1", "h1", "h2"), "", "", "", "header")
