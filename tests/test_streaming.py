@@ -83,9 +83,10 @@ def test_after_each_batch_any_reader_finds_one_row_per_live_listing(spark, place
         ).write.parquet(f"{landing}/{wave}")
         stream = watch_parquet(spark, landing, CHANGES)
         listings.merge_into_listings(stream, table, checkpoint, id_folders=1_000 + wave)
-        assert bag(spark.read.parquet(table).select("id", "change_id")) == bag([*live.items()])
-        files.append(data_files(table))
-    assert len(files[1] & files[2]) == 1
+        stored = spark.read.parquet(table)
+        assert bag(stored.select("id", "change_id")) == bag([*live.items()])
+        files.append(dict(stored.select("id", "_metadata.file_path").collect()))
+    assert files[1][3] == files[2][3] and files[1][2] != files[2][2]
 
 
 def test_gold_from_changes_with_every_batch_repeated(spark, odd_tables, places, twice):
