@@ -8,15 +8,19 @@ it calls says what becomes of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from maltlake.llm.decontamination import drop_contaminated
 from maltlake.llm.jaccard import drop_near_duplicates
 from maltlake.llm.line_dedup import drop_repeated_lines
-from maltlake.llm.packing import cut_pieces, pack_pieces
+from maltlake.llm.packing import build_sequences, cut_pieces, pack_pieces
 from maltlake.llm.quality import drop_low_quality
 from maltlake.llm.queries import train_on_open_folds
 from maltlake.operators.reuse import Workspace, store
+from maltlake.session import releasing_scratch, start_session
+from maltlake.sinks.tables import publish_table
 from maltlake.sources.tables import read_table
 
 
@@ -64,5 +68,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Workspace(spark) as work:
         for _, stage in filters:
-            docs = work.store(stage(spark, docs, sf_dir))
+            with releasing_scratch(spark):
+                docs = work.store(stage(spark, docs, sf_dir))
         return store(finish(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and publish one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds the tables as NAME.parquet")
+    parser.add_argument("output", help="path or URI of the sequences")
+    options, spark = parser.parse_args(), start_session("corpus pipeline")
+    with releasing_scratch(spark):
+        publish_table(build_sequences(run(spark, options.tables)), options.output)
+
+
+if __name__ == "__main__":
+    main()
