@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from maltlake.llm.__main__ import main
 from maltlake.operators.reuse import store
 from maltlake.session import shared_folder
 from maltlake.sources.tables import read_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag
+from tests.test_lost_executors import losing_shuffles
 
 RANDOM = Random(19)
 CLEAN = {n: f"{prose(RANDOM, 70)}.\n{prose(RANDOM, 70)}." for n in range(60)}
@@ -44,8 +46,9 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_takes_effect_and_clean_documents_stay_whole(spark, folder, encode):
-    packed = corpus_pipeline.run(spark, folder)
+def test_each_stage_takes_effect_although_shuffles_are_lost(spark, folder, encode):
+    with losing_shuffles(spark):
+        packed = corpus_pipeline.run(spark, folder)
     survivors = CLEAN | {200: NEW_LINE}
     expected = [(n, np.array([*encode(text), 0], "<u4").tobytes()) for n, text in survivors.items()]
     assert bag(packed.select("doc_id", "ids")) == bag(expected)
@@ -63,3 +66,9 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name):
     assert bag(result.where("doc_id < 60").select("doc_id")) == bag([(n,) for n in [*CLEAN, 5]])
     assert name == corpus_pipeline.STAGES[-1][0] or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_a_query_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["benchmark_overlap", folder, str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert bag(report.where("contaminated").select("doc_id", "n_hit")) == bag([(203, 30)])
