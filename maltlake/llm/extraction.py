@@ -19,6 +19,7 @@ from maltlake.llm.batches import map_slices, offsets_of, whole_text
 from maltlake.llm.html_blocks import Block, block_features, split_blocks
 from maltlake.llm.lstm import SequenceLabeller, Training, train_labeller
 from maltlake.llm.page_layouts import compose_page
+from maltlake.llm.samples import bounded_sample
 
 SAMPLE_PAGES = 200
 TRAINING_PAGES = 3_000
@@ -37,9 +38,9 @@ def train_extractor(
     Only ``sample_pages`` pages, chosen by a hash, are collected. With labelled pages at hand, use
     :func:`fit_extractor`.
     """
-    sample = pages.select(whole_text("html").alias("html"))
-    sample = sample.orderBy(F.xxhash64("html")).limit(sample_pages).collect()
-    texts = [block.text for (html,) in sample for block in split_blocks(html)] or [_STAND_IN_TEXT]
+    pages = pages.select("page_id", whole_text("html").alias("html"))
+    sample = bounded_sample(pages, sample_pages).collect()
+    texts = [block.text for _, html in sample for block in split_blocks(html)] or [_STAND_IN_TEXT]
     random = Random(training.seed)
     return fit_extractor([compose_page(texts, random) for _ in range(training_pages)], training)
 

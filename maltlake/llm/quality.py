@@ -22,6 +22,7 @@ from maltlake.llm.batches import (
     utf8_bytes,
     whole_text,
 )
+from maltlake.llm.samples import bounded_sample
 from maltlake.llm.words import distinct_in_runs, hash_words, scramble, split_words
 
 MIN_SCORE = 0.3
@@ -63,13 +64,13 @@ def train_quality_model(
 ) -> AdditiveModel:
     """Fit a model to the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of the id. That bounds both what
-    is broadcast and what is collected, and only their ``FEATURES`` are collected. Nothing but the
+    At most ``max_rows`` labelled rows are used, chosen by a hash. That bounds both what is
+    broadcast and what is collected, and only their ``FEATURES`` are collected. Nothing but the
     text is an input. Labels with a null id or quality are ignored, and a repeated row counts each
     time. Without any label the model scores everything 0.5.
     """
     known = labels.select("doc_id", "quality").dropna().where(F.col("quality").isin(0, 1))
-    sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
+    sample = bounded_sample(known, max_rows)
 
     def describe(ids: pa.Array, texts: pa.Array, quality: pa.Array) -> tuple:
         rows = text_features(texts)
