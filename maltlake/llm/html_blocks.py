@@ -65,7 +65,7 @@ _LANDMARKS = sum(
 )
 
 WORD_BUCKETS = 32
-_MEASURES = 11
+_MEASURES = 14
 N_FEATURES = 2 * len(_MARKS) + _MEASURES + WORD_BUCKETS
 
 # Every alternative also ends at the end of the page, so broken markup cannot cause backtracking.
@@ -82,17 +82,18 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An open element: its own marks, those of its whole path, and the text inside it so far.
+    """An element: its own marks, those of its whole path, and the text inside it so far.
 
     ``landmark`` is the depth of the innermost element on the path that is named as furniture.
     """
 
     tag: str
-    marks: int
-    path: int
+    marks: int = 0
+    path: int = 0
     landmark: int = 0
+    parent: _Element | None = None
     chars: int = 0
     link_chars: int = 0
 
@@ -102,14 +103,20 @@ class Block:
     """A leaf of the page: the text between two tags that break the line, and where it stands."""
 
     text: str
+    chars: int
     link_chars: int
     element: _Element
-    parent: _Element
     landmark: _Element | None
-    depth: int
     closed: int
     opened: int
 
+    def container(self) -> _Element:
+        """Return the innermost element that also holds other text, past any mere wrappers."""
+        element = self.element
+        while element.chars == self.chars and element.parent:
+            element = element.parent
+        return element
+
 
 def split_blocks(html: str) -> list[Block]:
     """Return a page's blocks in order, with references decoded and white space made single.
@@ -139,24 +146,30 @@ def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """
     marks, measures, texts = [], [], []
     for blocks in pages:
-        page_chars = sum(len(block.text) for block in blocks)
-        for block in blocks:
-            chars, parent = len(block.text), block.parent
+        page_chars = sum(block.chars for block in blocks)
+        containers, grouped_chars = [block.container() for block in blocks], Counter()
+        for block, container in zip(blocks, containers):
+            grouped_chars[container] += block.chars - block.link_chars
+        for block, container, before in zip(blocks, containers, [None, *containers]):
             texts.append(block.text)
             marks.append((block.element.path, block.element.marks))
             measures.append(
                 (
-                    *(chars, parent.chars, block.depth, block.closed, block.opened),
-                    block.link_chars / chars,
-                    parent.link_chars / parent.chars,
-                    parent.chars / page_chars,
-                    chars / page_chars,
+                    *(block.chars, container.chars, min(block.closed, 3), min(block.opened, 3)),
+                    block.link_chars / block.chars,
+                    container.link_chars / container.chars,
+                    container.chars / page_chars,
+                    grouped_chars[container] / page_chars,
+                    block.chars / page_chars,
                     block.landmark.chars / page_chars if block.landmark else 0,
+                    bool(block.landmark) and block.landmark.chars < page_chars,
+                    container is before,
                     block.text[-1] in ".!?",
+                    "\N{COPYRIGHT SIGN}" in block.text,
                 )
             )
     measures = np.array(measures, np.float32).reshape(-1, _MEASURES)
-    measures[:, :5] = np.log1p(measures[:, :5]) / (8, 8, 2, 1, 1)
+    measures[:, :4] = np.log1p(measures[:, :4]) / (8, 8, 1, 1)
     bits = np.array(marks, np.int64).reshape(-1, 2, 1) >> np.arange(len(_MARKS)) & 1
 
     words, offsets = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
@@ -170,7 +183,7 @@ class _Reader:
     """Follows the open elements of a page while its tags and texts come in."""
 
     def __init__(self) -> None:
-        self._open = [_Element("", 0, 0), _Element("", 0, 0)]
+        self._open = [_Element("")]
         self._open_tags = Counter()
         self._blocks, self._parts = [], []
         self._in_link, self._link_chars = False, 0
@@ -191,8 +204,9 @@ class _Reader:
         while (last := self._open[-1].tag) == "p" or tag in _ENDED_BY.get(last, ()):
             self._close()
         marks = _MARKS.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
-        landmark = len(self._open) if marks & _LANDMARKS else self._open[-1].landmark
-        self._open.append(_Element(tag, marks, self._open[-1].path | marks, landmark))
+        parent = self._open[-1]
+        landmark = len(self._open) if marks & _LANDMARKS else parent.landmark
+        self._open.append(_Element(tag, marks, parent.path | marks, landmark, parent))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -221,13 +235,13 @@ class _Reader:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            parent, element = self._open[-2:]
-            link_chars, depth = min(self._link_chars, len(text)), len(self._open)
-            element.chars += len(text)
+            element, depth = self._open[-1], len(self._open)
+            chars, link_chars = len(text), min(self._link_chars, len(text))
+            element.chars += chars
             element.link_chars += link_chars
             closed, opened = self._last_depth - self._least_depth, depth - self._least_depth
-            around = element, parent, self._open[element.landmark] if element.landmark else None
-            self._blocks.append(Block(text, link_chars, *around, depth, closed, opened))
+            landmark = self._open[element.landmark] if element.landmark else None
+            self._blocks.append(Block(text, chars, link_chars, element, landmark, closed, opened))
             self._last_depth = self._least_depth = depth
         self._parts, self._link_chars = [], 0
 

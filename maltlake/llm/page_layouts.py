@@ -39,14 +39,17 @@ class _Layout:
 
     def __init__(self, texts: Sequence[str], random: Random) -> None:
         self._texts, self._random = texts, random
-        self._semantic_share = random.choice([0, 0.5, 1, 1])
-        self._named_share = random.choice([0, 0.7, 1, 1])
+        self._semantic_share = random.choice([0, 0, 0.5, 1, 1])
+        self._named_share = random.choice([0, 0, 0.7, 1, 1, 1])
+        self._uses_table = not self._semantic_share and self._chance(0.3)
 
     def page(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         below = self._some(self._comments, self._sidebar, self._form, self._advert)
         middle = self._some(self._sidebar, share=0.2) + self._article() + below
-        if self._chance(0.4):
+        if self._uses_table:
+            return f"<table><tr>{top}<tr>{middle}<tr>{self._some(self._footer, share=0.9)}</table>"
+        while self._chance(0.4):
             middle = self._wrap(middle, "main", "div id=content", "div")
         bottom = self._some(self._footer, share=0.9) + self._some(self._notice, share=0.1)
         page = self._wrap(top + middle + bottom, "", "", "div", "div class=page")
@@ -56,21 +59,22 @@ class _Layout:
 
     def _article(self) -> str:
         title = self._wrap(self._wrap(self._main(10), "h1", "h1", "h1", "h2"), "", "", "", "header")
-        parts = [title if self._chance(0.8) else ""]
-        paragraph = self._pick(*["<p>{}</p>"] * 5, "<p>{}", "<div>{}</div>", "{}<br>")
+        parts = [title if self._chance(0.65) else ""]
+        others = ("<div>{}</div>", "{}<br>", "<div><p>{}</p></div>", "<section><p>{}</p></section>")
+        paragraph = self._pick(*["<p>{}</p>"] * 5, *others)
         variety = self._pick(0, 0.1, 0.4)
         for _ in range(min(int(self._random.lognormvariate(1.7, 1.0)) + 1, 50)):
             is_special = self._chance(variety)
             parts.append(self._special_part() if is_special else paragraph.format(self._prose()))
         if self._chance(0.25):
             parts[1:] = [self._wrap("".join(parts[1:]), "section", "div", "div class=text")]
-        if self._named_share == 1:
-            parts.append(self._some(self._form, self._footer, self._comments, share=0.15))
+        if self._named_share == 1 and not self._uses_table:
+            inserts = (self._advert, self._advert, self._sidebar, self._form, self._notice)
+            parts.insert(self._random.randint(0, len(parts)), self._some(*inserts, share=0.12))
+            parts.append(self._some(self._form, self._footer, self._comments, share=0.2))
         return self._region("content", "".join(parts))
 
     def _special_part(self) -> str:
-        if self._named_share == 1 and self._chance(0.35):
-            return self._pick(self._advert, self._advert, self._sidebar, self._form, self._notice)()
         outer, inner, words = self._pick(
             ("{}", "<h2>{}</h2>", 8),
             ("{}", "<h3>{}</h3>", 8),
@@ -101,8 +105,12 @@ class _Layout:
         return self._region("menu", self._links(2))
 
     def _sidebar(self) -> str:
-        teaser = f'<article><h3><a href="#">{self._words(8)}</a></h3>{self._remark()}</article>'
-        body = self._pick(self._links(8), self._links(3), f"<p>{self._text()}</p>", teaser)
+        tag, level = self._pick("article", "div"), self._pick("h2", "h3")
+        teasers = "".join(
+            self._wrap(self._wrap(f"<a>{self._words(8)}</a>", level) + self._remark(), tag)
+            for _ in range(self._random.randint(1, 3))
+        )
+        body = self._pick(self._links(self._pick(3, 8)), f"<p>{self._text()}</p>", teasers)
         return self._region("sidebar", self._heading() + body + self._some(self._remark))
 
     def _comments(self) -> str:
@@ -130,7 +138,7 @@ class _Layout:
         return self._region("form", body)
 
     def _footer(self) -> str:
-        line = self._pick("&copy; {}", "<p>{}</p>", "<address>{}</address>").format(self._words(30))
+        line = self._wrap(self._pick("", "&copy; ") + self._words(30), "", "", "p", "address")
         return self._region("footer", self._some(lambda: self._links(2), self._remark) + line)
 
     def _heading(self) -> str:
@@ -150,12 +158,12 @@ class _Layout:
 
     def _region(self, kind: str, inner: str) -> str:
         is_semantic = kind in _SEMANTIC_TAGS and self._chance(self._semantic_share)
-        tags = _SEMANTIC_TAGS[kind] if is_semantic else ("div", "div", "div", "section", "td")
-        tag = self._pick(*tags)
+        tags = _SEMANTIC_TAGS[kind] if is_semantic else ("div", "div", "div", "section")
+        tag = "td" if self._uses_table else self._pick(*tags)
         is_named = self._chance(0.2 if is_semantic else self._named_share)
         name = f' class="{self._pick(*HINTS[kind])}"' if is_named else ""
-        if self._chance(0.15):
-            inner = self._wrap(inner, "div", "div class=body")
+        while self._chance(0.2):
+            inner = self._wrap(inner, "div", "div", "div class=body")
         return self._wrap(inner, tag + name)
 
     def _wrap(self, inner: str, *start_tags: str) -> str:
