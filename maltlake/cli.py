@@ -32,7 +32,7 @@ from maltlake.plans.refresh import (
 from maltlake.plans.silver import build_silver
 from maltlake.schemas.evolution import append_load
 from maltlake.session import start_session
-from maltlake.sinks.publish import restore_previous
+from maltlake.sinks.publish import outdated_versions, restore_previous
 from maltlake.sinks.tables import publish_table
 from maltlake.sources.endpoint import DEFAULT_FETCHER, Fetcher
 from maltlake.sources.json_files import JsonLayout
@@ -145,6 +145,11 @@ def _restore(spark: SparkSession, options: Namespace) -> object:
     return f"Restored {options.table}"
 
 
+def _outdated(spark: SparkSession, options: Namespace) -> object:
+    """List a table's replaced versions beyond the latest few, one path per line."""
+    return "\n".join(outdated_versions(spark, options.table, options.keep)) or None
+
+
 def _stream_pages(spark: SparkSession, options: Namespace) -> None:
     """Land in bronze the pages among the responses that arrived since the last run."""
     land_pages(watch_parquet(spark, options.landing, RESPONSES), options.bronze, options.checkpoint)
@@ -255,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_compact, "silver").add_argument("--max-rows", type=int, default=MAX_FILE_ROWS)
     add(_restore, "table")
+    add(_outdated, "table").add_argument("--keep", type=int, default=1, help="versions to omit")
     add(_stream_pages, "landing", "bronze", "checkpoint")
     add(_stream_silver, "landing", "silver", "quarantine", "checkpoint")
     add(_stream_gold, "landing", "gold", "checkpoint")

@@ -160,6 +160,16 @@ def attached_note(spark: SparkSession, target: str) -> dict[str, Any]:
     return Storage(spark, target).read_note(f"{target}/{_NOTE}")
 
 
+def outdated_versions(spark: SparkSession, target: str, keep: int = 1) -> list[str]:
+    """Return the paths of all but the ``keep`` latest replaced versions or parts of a table.
+
+    Only a restore could read them again, so this is the list for the lake's retention job.
+    """
+    table = _Table(spark, target)
+    newest_first = table.storage.names(table.history)[::-1]
+    return [f"{table.history}/{name}" for name in newest_first[keep:]]
+
+
 def restore_previous(spark: SparkSession, target: str) -> None:
     """Swap a table with the version that its latest full replacement displaced."""
     table = _Table(spark, target)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from maltlake.errors import EmptyTableError, PartitionKeyError
 from maltlake.session import settings
 from maltlake.sinks.append import append_once
-from maltlake.sinks.publish import attached_note, recover, restore_previous, staged
+from maltlake.sinks.publish import (
+    attached_note,
+    outdated_versions,
+    recover,
+    restore_previous,
+    staged,
+)
 from maltlake.sinks.tables import publish_partitioned, publish_table
 from maltlake.sinks.writers import write_partitioned
 from maltlake.sources.tables import read_partitioned
@@ -56,6 +62,14 @@ def test_a_replaced_version_is_kept_and_can_be_restored(spark, table):
     assert_untouched(spark, table)
 
 
+def test_outdated_versions_are_listed_and_left_alone(spark, table):
+    for _ in range(2):
+        publish_partitioned(spark.createDataFrame(NEW, LAYOUT), table, "k")
+    (oldest,) = outdated_versions(spark, table, keep=1)
+    assert bag(read_partitioned(spark, f"{oldest}/data")) == bag(OLD)
+    assert len(outdated_versions(spark, table, keep=0)) == 2
+
+
 def test_replacing_folders_leaves_the_others_alone(spark, table):
     kept_files = data_files(f"{table}/k=a")
     replace_some_folders(spark, table)
