@@ -11,18 +11,20 @@ them without it is within ``k`` edits too, and is partitioned again. That loses
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.llm.edit_distance import bounded_edit_distance, common_ends, without_ends
-from maltlake.operators.reuse import Workspace, store
+from maltlake.operators.reuse import Workspace, store, with_column_once
 
 BUCKET_ROWS = 128
 
 # Lengths that agree in this many leading bits share a segment width, and so share their probes.
 _WIDTH_BITS = 4
+_MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def similar_strings(
@@ -44,39 +46,42 @@ def near_repeats(strings: DataFrame, max_edits: int, bucket_rows: int = BUCKET_R
     return _join(strings, max_edits, bucket_rows, all_pairs=False)
 
 
-def with_segments(df: DataFrame, text: Column, max_edits: int, seed: Column) -> DataFrame:
-    """Repeat each row for the index buckets that its text probes.
+def with_probes(df: DataFrame, text: Column, max_edits: int, seed: Column) -> DataFrame:
+    """Add the index ``buckets`` in which a text looks for partners, and ``probes`` beside them.
 
-    Adds the ``bucket``, the substring's ``start`` and ``width``, and ``indexed``, which marks the
-    text's own segments. A text probes for partners of its own length and shorter ones. Half of the
-    segments count from either end, and the ``n``-th from an end can have moved by ``n`` at most.
+    A probe has the substring's ``start`` and ``width``, and ``indexed``, which marks the text's
+    own segments. A text probes for partners of its own length and shorter ones. Half of the
+    segments count from either end, and the ``n``-th from an end has moved by ``n`` at most.
     """
-    places = (
-        F.struct(
-            F.lit(segment > max_edits // 2).alias("from_end"),
-            F.lit(depth).alias("depth"),
-            F.lit(shift).alias("shift"),
-        )
-        for segment in range(max_edits + 1)
-        for depth in [min(segment, max_edits - segment)]
-        for shift in range(-depth, depth + 1)
-    )
-    length, width, depth, shift = map(F.col, ("length", "width", "depth", "shift"))
-    own, shorter = (_segment_width(n, max_edits) for n in (length, length - max_edits))
-    sized = df.withColumn("length", F.explode(F.array(F.length(text))))
-    widths = F.posexplode(F.array(own, F.nullif(shorter, own))).alias("nth", "width")
-    probes = sized.select("*", widths).where(width.isNotNull())
-    probes = probes.select("*", F.inline(F.array(*places)))
-    # Texts too short to be cut all meet in a single bucket.
-    probes = probes.where((width > 0) | ((depth == 0) & ~F.col("from_end")))
-
-    inward = depth * width + shift
-    start = F.when(F.col("from_end"), length - inward - width).otherwise(inward)
-    bucket = F.xxhash64(seed, width, "from_end", depth, F.substring(text, start + 1, width))
-    indexed = (F.col("nth") == 0) & (shift == 0)
-    return probes.select(
-        *df.columns, bucket.alias("bucket"), start.alias("start"), width, indexed.alias("indexed")
+    length, own, shorter = map(F.col, ("_length", "_own", "_shorter"))
+
+    def probes(width: Column) -> Iterator[tuple[Column, Column]]:
+        for segment in range(max_edits + 1):
+            depth = min(segment, max_edits - segment)
+            for shift in range(-depth, depth + 1):
+                inward = width * depth + shift
+                start = inward if depth == segment else length - inward - width
+                indexed = F.lit(width is own and not shift).alias("indexed")
+                yield (
+                    F.xxhash64(seed, F.lit(segment), F.substring(text, start + 1, width)),
+                    F.struct(start.alias("start"), width.alias("width"), indexed),
+                )
+
+    def listed(part: int) -> Column:
+        def of_width(width: Column) -> Column:
+            # Texts too short to be cut all meet in a single bucket.
+            every = [probe[part] for probe in probes(width)]
+            return F.when(width > 0, F.array(*every)).otherwise(F.array(every[0]))
+
+        more = F.when(shorter < own, of_width(shorter)).otherwise(F.array())
+        return F.concat(of_width(own), more)
+
+    widths = F.struct(
+        _segment_width(length, max_edits).alias("_own"),
+        _segment_width(length - max_edits, max_edits).alias("_shorter"),
     )
+    sized = with_column_once(df, "_length", F.length(text)).select("*", F.inline(F.array(widths)))
+    return sized.select(*df.columns, listed(0).alias("buckets"), listed(1).alias("probes"))
 
 
 def _segment_width(length: Column, max_edits: int) -> Column:
@@ -88,12 +93,15 @@ def _segment_width(length: Column, max_edits: int) -> Column:
 def _join(strings: DataFrame, max_edits: int, bucket_rows: int, all_pairs: bool) -> DataFrame:
     """Compare inside the small buckets, and partition the crowded ones again until none is left."""
     whole = {"parent": F.lit(0).cast("bigint"), "rest": F.col("text"), "in_index": F.lit(True)}
-    pending = strings.select("id", "text").dropna().withColumns(whole)
+    signed = strings.select("id", "text").dropna().withColumn("parity", _parity(F.col("text")))
     is_crowded = (F.count("*") > bucket_rows) & (F.min("width") > 0)
     found = []
     with Workspace(strings.sparkSession) as work:
+        pending = work.store(signed).withColumns(whole)
         while True:
-            entries = with_segments(pending, F.col("rest"), max_edits, seed=F.col("parent"))
+            entries = with_probes(pending, F.col("rest"), max_edits, seed=F.col("parent"))
+            each = F.inline(F.arrays_zip("buckets", "probes")).alias("bucket", "probe")
+            entries = entries.select(*pending.columns, each).select("*", "probe.*")
             entries = entries.withColumn("in_index", F.col("in_index") & F.col("indexed"))
             can_match = (F.count("*") > 1) & F.bool_or("in_index")
             buckets = entries.groupBy("bucket").agg(
@@ -102,7 +110,10 @@ def _join(strings: DataFrame, max_edits: int, bucket_rows: int, all_pairs: bool)
             buckets, measured = work.measure_and_store(
                 buckets.where("can_match").drop("can_match"), crowded=F.count_if("crowded")
             )
-            small = entries.join(buckets.where(~F.col("crowded")), "bucket", "left_semi")
+            if measured["rows"] <= _MAX_BROADCAST_BUCKETS:
+                buckets = F.broadcast(buckets)
+            # Stored apart from the comparison, this join may split a crowded bucket over tasks.
+            small = work.store(entries.join(buckets.where("NOT crowded"), "bucket", "left_semi"))
             found.append(_compare(small, max_edits, all_pairs))
             if not measured["crowded"]:
                 return store(reduce(DataFrame.unionByName, found).distinct())
@@ -110,13 +121,31 @@ def _join(strings: DataFrame, max_edits: int, bucket_rows: int, all_pairs: bool)
             pending = work.store(_remainders(work.store(_without_segment(crowded)), work))
 
 
+def _parity(text: Column) -> Column:
+    """Flip one of 64 bits for each pair of neighbouring characters.
+
+    A substitution flips four bits at most and any other edit three, so most strings that meet in a
+    bucket are told apart without being read.
+    """
+
+    def flip(bits: Column, pair: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(pair)))
+
+    pairs = F.regexp_extract_all(text, F.lit("(?s)(?=(..))."))
+    return F.aggregate(pairs, F.lit(0).cast("bigint"), flip)
+
+
 def _compare(entries: DataFrame, max_edits: int, all_pairs: bool) -> DataFrame:
-    later = entries.select("bucket", "id", "text", "in_index", F.length("text").alias("length"))
+    later = entries.select("bucket", "id", "text", "in_index", "parity")
+    later = later.withColumn("length", F.length("text"))
     earlier = later.toDF(*(f"earlier_{name}" for name in later.columns))
+    gap = F.abs(F.col("length") - F.col("earlier_length"))
+    flipped = F.bit_count(F.col("parity").bitwiseXOR(F.col("earlier_parity")))
     edits = bounded_edit_distance(F.col("text"), F.col("earlier_text"), max_edits)
     is_partner = (
         (F.col("bucket") == F.col("earlier_bucket"))
-        & (F.abs(F.col("length") - F.col("earlier_length")) <= max_edits)
+        & (gap <= max_edits)
+        & (flipped <= 4 * max_edits - gap)
         & (F.col("in_index") | F.col("earlier_in_index"))
         & (F.col("earlier_id") < F.col("id"))
         & (edits <= max_edits)
@@ -128,7 +157,7 @@ def _compare(entries: DataFrame, max_edits: int, all_pairs: bool) -> DataFrame:
 
 def _without_segment(entries: DataFrame) -> DataFrame:
     rest = F.overlay("rest", F.lit(""), F.col("start") + 1, F.col("width")).alias("rest")
-    return entries.select("id", "text", "in_index", F.col("bucket").alias("parent"), rest)
+    return entries.select("id", "text", "parity", "in_index", F.col("bucket").alias("parent"), rest)
 
 
 def _remainders(crowded: DataFrame, work: Workspace) -> DataFrame:

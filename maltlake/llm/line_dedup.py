@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maltlake.functions.arrays import let
-from maltlake.llm.edit_join import BUCKET_ROWS, near_repeats, with_segments
+from maltlake.llm.edit_join import BUCKET_ROWS, near_repeats, with_probes
 from maltlake.operators.reuse import Workspace, store
 
 MAX_EDITS = 2
@@ -15,6 +15,8 @@ MIN_NEAR_CHARS = 24
 _VISIBLE = r"(?U)\S"
 # Where a line stands. The version, a hash of the text, tells apart rows that share an id.
 _PLACE = ("doc_id", "version", "line_no")
+# What a line says: two unrelated hashes, since 64 bits clash among billions of lines.
+_DIGEST = ["hash", "checksum"]
 
 
 def find_repeated_lines(
@@ -34,12 +36,10 @@ def find_repeated_lines(
     repeat each other. Other columns are ignored.
     """
     with Workspace(docs.sparkSession) as work:
-        digests = work.store(_lines(_versions(docs)).select(*_PLACE, _digest().alias("digest")))
-        copies = work.store(_copies(digests, work))
-        suspects = _suspects(docs, max_edits, min_near_chars, work)
-        suspects = _join_on(suspects, copies, _PLACE, "left_anti")
-        strings = work.store(_texts_at(docs, suspects))
-        near = near_repeats(strings, max_edits, bucket_rows).select("id.*")
+        hashed = work.store(_hashed_lines(docs, max_edits, min_near_chars))
+        copies = work.store(_copies(hashed, work))
+        suspects = _join_on(_suspects(hashed, work), copies, _PLACE, "left_anti")
+        near = near_repeats(_texts_at(docs, suspects), max_edits, bucket_rows).select("id.*")
         exact = F.lit(True).alias("exact")
         return store(copies.select("*", exact).union(near.select("*", ~exact)))
 
@@ -52,10 +52,11 @@ def dedupe_lines(docs: DataFrame, **options: int) -> DataFrame:
     """
     edited = _with_repeats(docs.select("doc_id", "text"), options)
     n_exact = F.size(F.filter("repeats", lambda repeat: repeat["exact"]))
+    n_breaks = F.octet_length("row.text") - F.octet_length(F.replace("row.text", F.lit("\n")))
     return edited.select(
         "row.doc_id",
         _text_without_repeats().alias("text"),
-        F.zeroifnull(F.regexp_count("row.text", F.lit("\n")) + 1).cast("bigint").alias("n_lines"),
+        F.zeroifnull(n_breaks + 1).cast("bigint").alias("n_lines"),
         n_exact.cast("bigint").alias("n_exact"),
         (F.size("repeats") - n_exact).cast("bigint").alias("n_near"),
     )
@@ -83,40 +84,42 @@ def _versions(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
 
 
-def _lines(versions: DataFrame) -> DataFrame:
-    split = F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
-    return versions.select("doc_id", "version", split).where(F.col("line").rlike(_VISIBLE))
-
-
-def _digest() -> Column:
-    return F.unhex(F.md5("line"))
+def _hashed_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+    """Reduce each line that is not blank to its place, its digest and the buckets it probes."""
+    line, split = F.col("line"), F.posexplode(F.split("row.text", "\n")).alias("line_no", "line")
+    starts_visibly = F.ascii(line).between(ord("!"), ord("~"))
+    lines = _versions(docs).select(*_PLACE[:2], split).where(starts_visibly | line.rlike(_VISIBLE))
+    is_long = F.length(F.left(line, F.lit(min_near_chars))) == min_near_chars
+    return with_probes(lines, line, max_edits, seed=F.lit(0)).select(
+        *_PLACE,
+        F.xxhash64(line).alias("hash"),
+        F.crc32(line).alias("checksum"),
+        F.when(is_long, F.col("buckets")).alias("buckets"),
+    )
 
 
-def _copies(digests: DataFrame, work: Workspace) -> DataFrame:
+def _copies(hashed: DataFrame, work: Workspace) -> DataFrame:
     """Return the places of all but the first of equal lines. A hot line leaves a task once."""
     place = F.struct(*_PLACE)
-    firsts = digests.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+    firsts = hashed.groupBy(_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     firsts = work.store(firsts.where(F.col("uses") > 1))
-    return digests.join(firsts, "digest").where(place > F.col("first")).select(*_PLACE).distinct()
+    return hashed.join(firsts, _DIGEST).where(place > F.col("first")).select(*_PLACE).distinct()
 
 
-def _suspects(docs: DataFrame, max_edits: int, min_near_chars: int, work: Workspace) -> DataFrame:
+def _suspects(hashed: DataFrame, work: Workspace) -> DataFrame:
     """Probe the segment index by hashes alone; return the lines that meet a different line.
 
     Few do, and only their texts go on to be verified.
     """
-    lines = _lines(_versions(docs)).where(F.length("line") >= min_near_chars)
-    lines = lines.withColumn("identity", F.xxhash64("line"))
-    probes = with_segments(lines, F.col("line"), max_edits, seed=F.lit(0))
-    is_shared = (F.min("identity") < F.max("identity")) & F.bool_or("indexed")
-    buckets = probes.groupBy("bucket").agg(is_shared.alias("shared")).where("shared")
-    met = probes.join(work.store(buckets.select("bucket")), "bucket", "left_semi")
-    return work.store(met.select(*_PLACE).distinct())
+    probes = hashed.withColumn("bucket", F.explode("buckets"))
+    buckets = probes.groupBy("bucket").agg((F.min("hash") < F.max("hash")).alias("shared"))
+    shared = work.broadcast_if_small(buckets.where("shared").select("bucket"))
+    return probes.join(shared, "bucket", "left_semi").select(*_PLACE).distinct()
 
 
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Return ``(id, text)`` of the lines at some places."""
-    wanted = places.groupBy(*_PLACE[:2]).agg(F.collect_list("line_no").alias("numbers"))
+    wanted = places.groupBy(*_PLACE[:2]).agg(F.collect_set("line_no").alias("numbers"))
     texts = _join_on(_versions(docs.select("doc_id", "text")), wanted, _PLACE[:2], "inner")
 
     def pick(lines: Column) -> Column:
