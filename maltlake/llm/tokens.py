@@ -1,17 +1,19 @@
 """Byte-level BPE for whole slices of text, running the tokenizer once per distinct word.
 
-No pre-token reaches from a visible character over the white space behind it. Text can therefore be
-cut before any ASCII white space that follows a visible character, and the ids of the whole are the
-ids of those chunks in a row. A corpus repeats its chunks, so most are looked up and not encoded.
+No pre-token reaches from a visible character over the white space behind it, or from a letter over
+a punctuation mark. Text can therefore be cut at such places, and the ids of the whole are the ids
+of those chunks in a row. A corpus repeats its chunks, so most are looked up and not encoded.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,11 +28,18 @@ from maltlake.llm.batches import offsets_of, ranges, texts_of, utf8_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MAX_KNOWN_BYTES = 16 * 1024 * 1024
-_RUN_CHUNKS = 64
+# A chunk of Latin letters is a single pre-token.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A byte-level vocabulary spells visible bytes as themselves, and the others from U+0100 upward.
+_UNSEEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(2**8, dtype="<u2")
+_SPELLING[_UNSEEN_BYTES] = 0x100 + np.arange(len(_UNSEEN_BYTES))
 # The characters with Unicode's White_Space property: those of ASCII, and the others.
 _ASCII_SPACES = b"\t\n\v\f\r "
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _IS_SPACE = np.isin(np.arange(2**8), list(_ASCII_SPACES))
+_IS_LETTER = np.isin(np.arange(2**8), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(2**8), list(string.punctuation.encode()))
 _MAY_END_WIDE_SPACE = np.isin(
     np.arange(2**16), [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 )
@@ -65,11 +74,12 @@ class Chunks:
     @classmethod
     def of(cls, texts: pa.Array) -> Chunks:
         data, starts = utf8_bytes(texts)
-        is_space = _IS_SPACE[data]
-        cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-        last_two_bytes = data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1]
+        places = np.flatnonzero(data[1:] < ord("A")) + 1
+        byte, last = data[places], data[places - 1]
+        last_two = data[places - 2].astype(np.uint16) << 8 | last
+        is_visible = ~(_IS_SPACE[last] | _MAY_END_WIDE_SPACE[last_two])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[cuts[~_MAY_END_WIDE_SPACE[last_two_bytes]]] = True
+        is_cut[places] = is_visible & _IS_SPACE[byte] | _IS_LETTER[last] & _IS_MARK[byte]
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         return cls(texts_of(data, cuts), np.searchsorted(cuts, starts))
@@ -86,7 +96,6 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        # A byte-level vocabulary spells each byte as one character.
         ids = range(self._tokenizer.get_vocab_size())
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(n) or "") for n in ids])
         self._forget()
@@ -111,20 +120,27 @@ class Encoder:
         numbers = np.full(len(encoded.dictionary), -1)
         numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._known) + np.arange(len(new))
-        self._learn(encoded.dictionary.take(new))
+        is_plain = np.array(pc.match_substring_regex(encoded.dictionary.take(new), _PLAIN_WORD))
+        for places, encode in ((new[is_plain], self._merge), (new[~is_plain], self._tokenize)):
+            numbers[places] = len(self._known) + np.arange(len(places))
+            self._learn(encoded.dictionary.take(places), encode)
         starts, uses = self._offsets[numbers], encoded.indices.to_numpy()
         return starts[uses], (self._offsets[numbers + 1] - starts)[uses]
 
-    def _learn(self, words: pa.Array) -> None:
-        """Encode new chunks many at a time; the bytes of the tokens show where each one ends."""
-        texts = words.to_numpy(zero_copy_only=False)
-        encodings = self._tokenizer.encode_batch_fast(
-            [texts[at : at + _RUN_CHUNKS].tolist() for at in range(0, len(texts), _RUN_CHUNKS)],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+    def _merge(self, words: pa.Array) -> Iterable[int]:
+        """Encode single pre-tokens with the model alone, which takes a third of the time."""
+        data, offsets = utf8_bytes(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        tokenize = self._tokenizer.model.tokenize
+        return [token.id for a, b in pairwise(offsets.tolist()) for token in tokenize(spelled[a:b])]
+
+    def _tokenize(self, words: pa.Array) -> Iterable[int]:
+        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return chain.from_iterable(encoding.ids for encoding in encodings)
+
+    def _learn(self, words: pa.Array, encode: Callable[[pa.Array], Iterable[int]]) -> None:
+        """Remember the ids of new chunks. The bytes of the tokens show where each chunk ends."""
+        ids = np.fromiter(encode(words), np.uint32)
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends)
         self._known = pa.concat_arrays([self._known, words])

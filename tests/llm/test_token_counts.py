@@ -21,7 +21,7 @@ from tests.support import bag
 
 # Pieces around which the tokenizer's splitting rules turn.
 PIECES = [*" \n\t\r\x1c\x85\xa0  　'.1éà😀", "  ", "'s", "ll", "word", " the"]
-PIECES += ["<|endoftext|>"]
+PIECES += ["<|endoftext|>", "!", ",", "×", "ß", "\xad"]
 EDITS = "doc_id bigint, edits array<struct<start: bigint, end: bigint, replacement: string>>"
 
 
@@ -37,6 +37,11 @@ def test_chunks_encode_as_the_whole_text_does(encoder, encode, texts):
     assert [ids[low:high].tolist() for low, high in pairwise(offsets)] == list(map(encode, texts))
 
 
+def test_no_character_up_to_the_last_wide_space_moves_a_cut(encoder, encode):
+    text = "".join(f"a{c}  {c} {c}\n b{c}. x'{c}" for c in map(chr, [*range(0x3001), 0xFEFF]))
+    assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 def test_a_full_memory_is_cleared_without_changing_ids(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_KNOWN_BYTES", 500)
     for text in (prose(Random(seed), 300) for seed in range(3)):
