@@ -6,8 +6,13 @@ import os
 from collections.abc import Callable
 
 import pytest
+from hypothesis import HealthCheck, settings
 from tokenizers import Tokenizer
 
+# The same examples on every run, however busy Spark keeps the machine.
+settings.register_profile("steady", derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def encode() -> Callable[[str | None], list[int]]:
