@@ -71,11 +71,16 @@ class Storage:
 
     def move_contents(self, source: str, destination: str) -> None:
         """Move what ``source`` holds into ``destination``, merging folders that both have."""
+
+        def merge(name: str) -> None:
+            if not self.exists(f"{destination}/{name}"):
+                self.move(f"{source}/{name}", f"{destination}/{name}")
+                return
+            for inner in self.names(f"{source}/{name}"):
+                merge(f"{name}/{inner}")
+
         self._fs.mkdirs(self._path(destination))
-        for name in self.names(source):
-            is_shared = self.exists(f"{destination}/{name}")
-            move = self.move_contents if is_shared else self.move
-            move(f"{source}/{name}", f"{destination}/{name}")
+        concurrently(merge, self.names(source))
 
     def create_work_folder(self, parent: str) -> str:
         """Create a uniquely named folder that table readers ignore, and return its path."""
