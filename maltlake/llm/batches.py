@@ -50,6 +50,8 @@ def map_slices(df: DataFrame, function: Callable[..., Sequence], schema: str) ->
         for batch in batches:
             for part in slices(batch.columns):
                 yield pa.record_batch(list(function(*part)), schema=layout)
+        # The worker may now idle for long, and Arrow would keep its freed memory from the executor.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
