@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from maltlake.changes.latest import DELETE, deciding_changes
 from maltlake.operators.components import connected_components
-from maltlake.operators.groups import with_group_totals
 from maltlake.operators.pointers import follow_pointers
 from maltlake.operators.reuse import Workspace
 
@@ -39,13 +38,16 @@ def link_groups(listings: DataFrame) -> DataFrame:
     """Give each id the ``group_id`` and ``group_size`` of the ids it shares contacts with.
 
     Links carry over any number of steps. Each holder of a contact is linked to its least holder
-    only, so a contact shared by n listings makes n links and not n squared. Phone and site keys
-    cannot be confused, since only the latter hold a dot.
+    only, so a contact shared by n listings makes n links and not n squared. Contacts with one
+    holder, which are most, are left out before the join, and adaptive execution splits a hot one.
+    Phone and site keys cannot be confused, since only the latter hold a dot.
     """
     keys = F.array(phone_key(F.col("phone")), site_key(F.col("website_url")))
     with Workspace(listings.sparkSession) as work:
         contacts = work.store(listings.select("id", F.explode(keys).alias("contact")).dropna())
-        links = with_group_totals(contacts, "contact", member="id", least=F.min("id"))
+        ends = contacts.groupBy("contact").agg(F.min("id").alias("least"), F.max("id").alias("top"))
+        shared = work.broadcast_if_small(ends.where("least < top").drop("top"))
+        links = contacts.join(shared, "contact")
         groups = connected_components(links.select("id", "least").toDF("a", "b"))
     ids = listings.select("id").distinct()
     return ids.join(groups, F.col("id") == F.col("node"), "left").select(
