@@ -11,11 +11,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from maltlake.llm.batches import lists_of, map_slices
+from maltlake.llm.packed import FAN_OUT, PackedEntries, run_offsets, step_spans
 from maltlake.llm.words import scramble, shingle_sets
 
 BLOCK_ENTRIES = 500_000
@@ -38,60 +39,71 @@ def incidence_rows(texts: DataFrame, width: int, with_grams: bool) -> DataFrame:
 
 
 def count_private_grams(
-    texts: DataFrame, width: int, n_entries: int, block_entries: int = BLOCK_ENTRIES
+    texts: DataFrame,
+    width: int,
+    n_entries: int,
+    block_entries: int = BLOCK_ENTRIES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Return ``(doc_id, private)``: how many of its n-grams, at least, no other row has.
 
     The matrix of ``n_entries`` is transposed in blocks of columns, packed into arrays. A slice of
-    rows sends each column once, however many of them have it, so no block is hot. Inside a block,
-    32 bits name a column; a clash can only make the count too low.
+    rows sends each column once, however many of them have it, and so does each further step that
+    more than ``fan_out`` blocks take. No block is hot. Inside a block, 32 bits name a column; a
+    clash can only make the count too low.
     """
     n_blocks = max(math.ceil(n_entries / block_entries), 1)
+    spans = step_spans(n_blocks, fan_out)
+    cell = {"columns": "int", "owners": "long", "is_single": "boolean"}
+    by_column = PackedEntries(cell, _merge_columns, spans)
+    by_row = PackedEntries({"doc_ids": "long", "counts": "int"}, _merge_counts, spans)
 
-    def scatter(doc_ids: pa.Array, bodies: pa.Array) -> tuple:
+    def scatter(doc_ids: pa.Array, bodies: pa.Array) -> list:
         grams, offsets = shingle_sets(bodies, width)
         order = np.argsort(grams.view(np.uint64))
         grams = grams.view(np.uint64)[order]
-        runs = _run_offsets(grams)
+        runs = run_offsets(grams)
         owners = np.repeat(doc_ids.to_numpy(), np.diff(offsets))[order[runs[:-1]]]
         columns = grams[runs[:-1]]
         blocks = ((columns >> 32) * n_blocks >> 32).astype(np.int64)
-        return _packed(blocks, columns.astype(np.int32), owners, np.diff(runs) == 1)
-
-    def find_private(block: pa.Table) -> pa.Table:
-        columns, owners, is_single = (_flat(block, name) for name in block.column_names[1:])
-        order = np.argsort(columns)
-        runs = _run_offsets(columns[order])
-        alone = order[runs[:-1][np.diff(runs) == 1]]
-        doc_ids, counts = np.unique(owners[alone[is_single[alone]]], return_counts=True)
+        entries = blocks, columns.astype(np.int32), owners, np.diff(runs) == 1
+        return by_column.pack(TaskContext.get().partitionId(), entries)
+
+    def find_private(
+        block: int, columns: np.ndarray, owners: np.ndarray, is_single: np.ndarray
+    ) -> list:
+        firsts, is_private = _one_of_each(columns, is_single)
+        doc_ids, counts = np.unique(owners[firsts[is_private]], return_counts=True)
         blocks = (scramble(doc_ids.view(np.uint64)) % n_blocks).astype(np.int64)
         order = np.argsort(blocks, kind="stable")
-        packed = _packed(blocks[order], doc_ids[order], counts[order].astype(np.int32))
-        return pa.table(list(packed), names=["block", "doc_ids", "counts"])
+        return by_row.pack(block, (blocks[order], doc_ids[order], counts[order].astype(np.int32)))
 
-    def add_up(block: pa.Table) -> pa.Table:
-        doc_ids, rows = np.unique(_flat(block, "doc_ids"), return_inverse=True)
-        counts = np.bincount(rows, _flat(block, "counts")).astype(np.int64)
-        return pa.table({"doc_id": doc_ids, "private": counts})
+    def add_up(block: int, doc_ids: np.ndarray, counts: np.ndarray) -> tuple:
+        doc_ids, rows = np.unique(doc_ids, return_inverse=True)
+        return doc_ids, np.bincount(rows, counts).astype(np.int64)
 
-    layout = "block long, columns array<int>, owners array<long>, is_single array<boolean>"
-    blocks = map_slices(texts, scatter, layout).groupBy("block")
-    counts = blocks.applyInArrow(find_private, "block long, doc_ids array<long>, counts array<int>")
-    return counts.groupBy("block").applyInArrow(add_up, "doc_id long, private long")
+    cells = map_slices(texts, scatter, by_column.schema())
+    counts = by_column.per_block(cells, find_private, by_row.schema())
+    return by_row.per_block(counts, add_up, "doc_id long, private long")
 
 
-def _run_offsets(values: np.ndarray) -> np.ndarray:
-    """Return where each run of equal values starts, and where the last one ends."""
-    is_edge = np.ones(len(values) + 1, bool)
-    is_edge[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(is_edge)
+def _one_of_each(columns: np.ndarray, is_single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the place of one entry per column, in their order, and whether one row has it."""
+    order = np.argsort(columns)
+    runs = run_offsets(columns[order])
+    firsts = order[runs[:-1]]
+    return firsts, is_single[firsts] & (np.diff(runs) == 1)
 
 
-def _packed(blocks: np.ndarray, *columns: np.ndarray) -> tuple:
-    """Turn entries that are sorted by block into one row of arrays per block."""
-    runs = _run_offsets(blocks)
-    return pa.array(blocks[runs[:-1]]), *(lists_of(runs, column) for column in columns)
+def _merge_columns(
+    blocks: np.ndarray, columns: np.ndarray, owners: np.ndarray, is_single: np.ndarray
+) -> tuple:
+    firsts, is_single = _one_of_each(blocks << 32 | columns.view(np.uint32), is_single)
+    return blocks[firsts], columns[firsts], owners[firsts], is_single
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(table[name]).to_numpy()
+def _merge_counts(blocks: np.ndarray, doc_ids: np.ndarray, counts: np.ndarray) -> tuple:
+    order = np.lexsort((doc_ids, blocks))
+    starts = run_offsets(doc_ids[order])[:-1]
+    sums = np.add.reduceat(counts[order], starts, dtype=counts.dtype)
+    return blocks[order[starts]], doc_ids[order[starts]], sums

@@ -71,10 +71,12 @@ def test_no_link_between_different_sets_is_lost(spark, corpus):
     assert bag(members) == bag([(doc_id, firsts[own]) for doc_id, own in sets.items()])
 
 
-def test_private_counts_across_many_blocks(spark, corpus):
+@pytest.mark.parametrize("fan_out", [2, 3, 7], ids=["three steps", "two steps", "one step"])
+def test_private_counts_across_many_blocks(spark, corpus, fan_out):
     sets = {doc_id: shingles(text, 3) for doc_id, text in corpus.items()}
     own = {n: len(sets[n].difference(*(sets[m] for m in sets if m != n))) for n in sets}
-    counts = count_private_grams(documents(spark, corpus.items()), 3, 700, block_entries=100)
+    texts = documents(spark, corpus.items())
+    counts = count_private_grams(texts, 3, 700, block_entries=100, fan_out=fan_out)
     assert bag(counts) == bag([(doc_id, count) for doc_id, count in own.items() if count])
 
 
