@@ -23,11 +23,11 @@ def _names(text: str) -> frozenset[str]:
 
 # Elements by how HTML treats them: inside a line, without content, and holding no page text.
 _INLINE = _names(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr"
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
+    "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNSEEN = "script|style|title|textarea|noscript|template|iframe"
+_UNSEEN = "script|style|title|textarea|noscript|template|iframe|svg"
 # Elements that end without an end tag when one of these starts.
 _ENDED_BY = {
     "li": _names("li"),
@@ -71,6 +71,7 @@ N_FEATURES = 2 * len(_MARKS) + _MEASURES + WORD_BUCKETS
 # Every alternative also ends at the end of the page, so broken markup cannot cause backtracking.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    rf"|<(?:{_UNSEEN})(?=[\s/])[^<>]*+(?<=/)>"
     rf"|<(?P<unseen>{_UNSEEN})(?=[\s>]).*?(?:</(?P=unseen)[^>]*+>?|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)"
     r"""(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -121,8 +122,8 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """Return a page's blocks in order, with references decoded and white space made single.
 
-    Scripts, styles, comments and the title give no blocks. Missing end tags are supplied, and
-    stray ones are ignored.
+    Scripts, styles, drawings, comments and the title give no blocks. Missing end tags are
+    supplied, and stray ones are ignored.
     """
     reader, place = _Reader(), 0
     for markup in _MARKUP.finditer(html):

@@ -22,7 +22,7 @@ class Training:
     """How a labeller is trained: Adam with a falling learning rate, on random batches."""
 
     hidden_units: int = 24
-    steps: int = 300
+    steps: int = 600
     batch_sequences: int = 24
     learning_rate: float = 0.02
     seed: int = 0

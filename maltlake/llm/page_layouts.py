@@ -23,6 +23,10 @@ _SEMANTIC_TAGS = {
     "sidebar": ("aside",),
     "form": ("form",),
 }
+# Some sites put everything in one form, or name a wrapper after the furniture inside it.
+_MISLEADING_WRAPPERS = ("form", "div class=has-sidebar", "div class=with-nav", "div class=no-ads")
+# An article's own header holds its title, unlike that of the site.
+_TITLE_WRAPPERS = ("header", "header", "header class=entry-header", "div class=post-header", "div")
 
 
 def compose_page(texts: Sequence[str], random: Random) -> tuple[list[Block], list[bool]]:
@@ -51,21 +55,30 @@ class _Layout:
             return f"<table><tr>{top}<tr>{middle}<tr>{self._some(self._footer, share=0.9)}</table>"
         while self._chance(0.4):
             middle = self._wrap(middle, "main", "div id=content", "div")
+        if self._chance(0.08):
+            middle = self._wrap(middle, *_MISLEADING_WRAPPERS)
         bottom = self._some(self._footer, share=0.9) + self._some(self._notice, share=0.1)
         page = self._wrap(top + middle + bottom, "", "", "div", "div class=page")
-        # Some sites put everything in one form, or name a wrapper after the furniture inside it.
-        misleading = ("form", "div class=has-sidebar", "div class=with-nav", "div class=no-ads")
-        return self._wrap(page, *misleading) if self._chance(0.08) else page
+        return self._wrap(page, *_MISLEADING_WRAPPERS) if self._chance(0.08) else page
 
     def _article(self) -> str:
-        title = self._wrap(self._wrap(self._main(10), "h1", "h1", "h1", "h2"), "", "", "", "header")
+        title = self._wrap(self._main(10), "h1", "h1", "h1 class=entry-title", "h2")
+        if self._chance(0.35):
+            title = self._wrap(title, *_TITLE_WRAPPERS)
         parts = [title if self._chance(0.65) else ""]
         others = ("<div>{}</div>", "{}<br>", "<div><p>{}</p></div>", "<section><p>{}</p></section>")
-        paragraph = self._pick(*["<p>{}</p>"] * 5, *others)
+        usual = self._pick("<p>{}</p>", "{}<br>") if self._uses_table else "<p>{}</p>"
+        paragraph = self._pick(*[usual] * 5, *others)
         variety = self._pick(0, 0.1, 0.4)
         for _ in range(min(int(self._random.lognormvariate(1.7, 1.0)) + 1, 50)):
             is_special = self._chance(variety)
             parts.append(self._special_part() if is_special else paragraph.format(self._prose()))
+        if self._chance(0.1):
+            items = "".join(f"<li>{self._prose()}</li>" for _ in range(self._random.randint(2, 20)))
+            parts.insert(self._random.randint(2, len(parts)), self._wrap(items, "ul", "ol"))
+        if self._chance(0.12):
+            links = self._wrap(self._links(self._pick(2, 8)), "div")
+            parts.insert(self._random.randint(1, len(parts)), links)
         if self._chance(0.25):
             parts[1:] = [self._wrap("".join(parts[1:]), "section", "div", "div class=text")]
         if self._named_share == 1 and not self._uses_table:
@@ -98,7 +111,7 @@ class _Layout:
         return f'{text} <a href="#">{self._words(4)}</a>.' if self._chance(0.1) else text
 
     def _header(self) -> str:
-        name = self._wrap(self._words(3), "h1", "a", "div")
+        name = self._wrap(self._words(3), "h1", "a", "div", "")
         return self._region("header", name + self._some(self._remark, self._menu, self._form))
 
     def _menu(self) -> str:
@@ -110,15 +123,17 @@ class _Layout:
             self._wrap(self._wrap(f"<a>{self._words(8)}</a>", level) + self._remark(), tag)
             for _ in range(self._random.randint(1, 3))
         )
-        body = self._pick(self._links(self._pick(3, 8)), f"<p>{self._text()}</p>", teasers)
+        quote = self._wrap(self._text(), "p", "p", "blockquote", "")
+        body = self._pick(self._links(self._pick(3, 8)), quote, teasers)
         return self._region("sidebar", self._heading() + body + self._some(self._remark))
 
     def _comments(self) -> str:
-        tag = self._pick("div", "div", "li", "article")
+        tag = self._pick("div", "div", "li", "article", "blockquote")
         byline = self._pick("", "<b>{}</b>", '<a href="#">{}</a>', "<h4>{}</h4>")
-        name = ' class="comment"' if self._chance(self._named_share) else ""
+        name = ' class="comment"' if self._chance(self._named_share / 2) else ""
+        body = self._pick("p", "p", "p", "blockquote", "div")
         comments = "".join(
-            self._wrap(f"{byline.format(self._words(2))}<p>{self._text()}</p>", tag + name)
+            self._wrap(byline.format(self._words(2)) + self._wrap(self._text(), body), tag + name)
             for _ in range(self._random.randint(1, 6))
         )
         return self._region("comments", self._heading() + comments)
@@ -153,7 +168,7 @@ class _Layout:
     def _links(self, words: int) -> str:
         links = [f'<a href="#">{self._words(words)}</a>' for _ in range(self._random.randint(2, 7))]
         if self._chance(0.35):
-            return self._pick(" ", " | ").join(links)
+            return self._pick(" ", " | ", "<br>").join(links)
         return "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
 
     def _region(self, kind: str, inner: str) -> str:
