@@ -26,12 +26,14 @@ class Rule:
     """A kind of secret. Its ``group`` is the secret itself, and must end where the match ends.
 
     A match whose secret has fewer than ``min_chars`` is dropped, but still uses up its text.
+    A span covers the secret alone or, with ``whole_match``, also what the match has before it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 # Assignments to well-known names, cloud access key ids, and long runs of hexadecimal digits.
@@ -41,6 +43,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=8,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -95,19 +98,22 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Place a rule's matches by adding up their lengths and those of the gaps between them."""
     pattern = F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
+    def span(end: Column, hit: Column) -> Column:
         return F.struct(
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(hit["match" if rule.whole_match else "secret"])).alias("start"),
             F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(rule.kind).alias("kind"),
+            F.length(hit["secret"]).alias("secret_chars"),
         )
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        spans = F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span)
-        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule.min_chars)
+        secrets = F.regexp_extract_all(text, pattern, rule.group)
+        hits = F.arrays_zip(matches.alias("match"), secrets.alias("secret"))
+        spans = F.zip_with(ends, hits, span)
+        long_enough = F.filter(spans, lambda s: s["secret_chars"] >= rule.min_chars)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), place)

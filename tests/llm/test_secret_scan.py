@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
+from dataclasses import replace
 from hashlib import sha256
 from random import Random
 
@@ -28,7 +29,7 @@ PLAIN_RULES = (
 
 def searched(text: str | None, rules=DEFAULT_RULES) -> list[tuple[str, int, int]]:
     spans = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.whole_match else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -45,10 +46,10 @@ def satisfies(text: str, query: Query) -> bool:
 
 def test_spans_by_hand(spark):
     expected = {
-        f'😀 Token = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43)],
+        f'😀 Token = "{HEX}"': [("assign", 2, 43), ("hex", 11, 43)],
         f"é{KEY}, AKIASHORT": [("access", 1, 21)],
         "token=token = abcdefghij": [],
-        "API_KEY':'made-up-value passwd=short": [("assign", 10, 23)],
+        "API_KEY':'made-up-value passwd=short": [("assign", 0, 23)],
         "see ftp://ann:made-up@host.invalid": [("url_password", 14, 21)],
         "Bearer " + "m" * 20: [("bearer", 7, 27)],
         "eyJmade.eyJup.here": [("web_token", 0, 18)],
@@ -59,6 +60,14 @@ def test_spans_by_hand(spark):
     assert not runs_python(found)
 
 
+def test_spans_of_values_alone_tie_in_the_order_of_the_rules(spark):
+    value, digits = replace(BASE_RULES[0], whole_match=False), BASE_RULES[2]
+    docs = documents(spark, [(1, f'😀 Token = "{HEX}" passwd=short')])
+    spans = [("assign", 11, 43), ("hex", 11, 43)]
+    assert bag(find_secrets(docs, [value, digits])) == bag([(1, spans)])
+    assert bag(find_secrets(docs, [digits, value])) == bag([(1, spans[::-1])])
+
+
 def test_random_and_odd_rows_match_a_full_search(spark):
     random = Random(1)
     parts = ["PassWord", "secret", "apikey", "toKen", "ſecret", "AKIA", "=", ": ", '"', " ", "\n"]
@@ -133,3 +142,21 @@ def test_the_report_on_the_sample_documents(spark, sample_tables):
         expected.append((doc_id, *counts, digest, listed(searched(text))))
     assert any(row[-1] for row in expected)
     assert bag(secret_spans(spark, sample_tables)) == bag(expected)
+
+
+def test_the_report_spans_whole_assignments_but_measures_their_values(spark, tmp_path):
+    cases = [
+        ("token=12345678", (1, 0, 0), "assign:0:14"),
+        ("password = '1234567'", (0, 0, 0), ""),
+        ("secret=x é😀 PASSWD: made-up1 apiKey=made-up2", (2, 0, 0), "assign:12:28,assign:29:44"),
+        (f'{{"api_key": "{KEY}"}}', (1, 1, 0), "assign:2:33,access:13:33"),
+        (f"{HEX}apikey={HEX}", (1, 0, 2), "hex:0:33,assign:32:71,hex:39:71"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert bag(secret_spans(spark, str(tmp_path))) == bag(expected)
