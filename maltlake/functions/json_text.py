Skip pattern matching for ordinary bronze lines and values

Symptom: resume_failed_refresh spends about 70% of its CPU in the stage that parses bronze, which runs for each of two failed tries and again on the restart.
Evidence: Besides parsing, that stage ran twelve regular expressions per row, two on the whole line and one on each text field. On 827,200 listings the query took 53.0 and 56.3 CPU seconds in two runs.
Fix: Plain comparisons now settle lines that open with a brace and values that cannot be a respelled number or nested value, and a pattern runs only on the rest. The same lines are accepted and the same values keep their spelling.
Effect: at 1 GB of input CPU 813 -> 938 s, shuffle 4.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 10.46 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3345 -> 2332 s, shuffle 18.17 -> 10.40 GB, spill 0.00 -> 0.00 GB, read 46.07 -> 28.75 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 962 -> 958 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 10.76 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -26,8 +26,7 @@ _NUMBER = "maltlake:number"
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _INTEGER = r"\A-?\d+\z"
-# What Spark may have respelled when it read a value as text: a nested one, a fraction or -0.
-_RESPELLED = r'\A(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z)'
+_FRACTION = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -104,7 +103,7 @@ def field_text(value: Column, text: Column, *path: str) -> Column:
     Spark would turn the number ``0.0001`` into ``1.0E-4``. The rare values that could have been
     changed like that are read again from the text.
     """
-    return F.when(value.rlike(_RESPELLED), written_text(text, *path)).otherwise(value)
+    return F.when(_may_be_respelled(value), written_text(text, *path)).otherwise(value)
 
 
 def is_integer_text(text: Column) -> Column:
@@ -151,6 +150,17 @@ def field_kinds(shape: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == size, fields).otherwise(latest)
 
 
+def _may_be_respelled(value: Column) -> Column:
+    """Tell whether Spark may have respelled a value read as text: a nested one, a fraction or -0.
+
+    Every text field of every record is asked, so plain comparisons come before the pattern.
+    """
+    is_nested = value.startswith("[") | value.startswith("{")
+    # The minus sign and the digits sort before the colon, and letters after it.
+    is_fraction = (value < ":") & value.contains(".") & value.rlike(_FRACTION)
+    return is_nested | is_fraction | value.isin("0", '"Infinity"', '"-Infinity"')
+
+
 def _parse_whole(text: Column, data_type: str) -> Column:
     """Parse a text as the first of two members, which works only if nothing trails its value."""
     enclosed = F.concat(F.lit(f'{{"members":{{"{_START}":'), text, F.lit(f',"{_END}":null}}}}'))

@@ -143,7 +143,7 @@ def _read_lines(
     lines = _text_lines(spark, path)
     folder_keys = lines.columns[1:]
     schema = StructType([field for field in schema if field.name not in folder_keys])
-    is_object = F.col("value").rlike(r"\A\s*\{")
+    is_object = _opens_object_or_matches(r"\A\s*\{")
     record = F.when(is_object, F.from_json("value", schema, {"mode": mode}))
     return _unfold(lines, record, schema, reserved=(), keep=folder_keys)
 
@@ -166,7 +166,13 @@ def _read_envelopes(
 
 
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    return spark.read.text(path).where(_opens_object_or_matches(r"\S"))
+
+
+def _opens_object_or_matches(pattern: str) -> Column:
+    """Settle the usual line by its first byte, since any match decodes the whole line first."""
+    line = F.col("value")
+    return line.startswith("{") | line.rlike(pattern)
 
 
 def _unfold(

@@ -130,3 +130,12 @@ def test_fields_are_text_as_written_and_ids_are_64_bit_integers(spark):
     }
     lines = spark.createDataFrame([(payload,) for payload in expected], "payload string")
     assert {r.payload: (r.id, r.state) for r in with_fields(lines, ["state"]).collect()} == expected
+
+
+def test_numbers_keep_their_spelling_and_strings_like_them_stay_as_they_are(spark):
+    bare = ["0", "-0", "-7", "1.50", "-0.0001", "9e99", "1e400", "-1e400", "[1.50]", '{"a":-0}']
+    strings = ["", ".", "0", "-", "1.", "9.0E9", "1.2.3", "4 Elm St.", "[1, 2", "{ }", '"Infinity"']
+    expected = {"null": None} | {text: text for text in bare} | {json.dumps(s): s for s in strings}
+    rows = [(written, f'{{"state": {written}}}') for written in expected]
+    lines = spark.createDataFrame(rows, "written string, payload string")
+    assert {row.written: row.state for row in with_fields(lines, ["state"]).collect()} == expected

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from maltlake.errors import (
     EmptyTableError,
@@ -126,6 +127,25 @@ def test_a_torn_line_fails_the_load_even_with_a_schema(spark, lake):
         build_silver(spark, lake.bronze, lake.silver, schema=rows.schema)
 
 
+def test_indented_repeated_and_empty_records_stay_and_blank_lines_go(spark, lake, tmp_path):
+    ohio, bronze = '{"id":1,"name":"","state":"Ohio"}', tmp_path / "raw.json"
+    lines = [ohio, "", ohio, " \t", f" \t{ohio}", "{}", '{"id":1,"name":null,"state":null}']
+    bronze.write_text("\n".join(lines))
+    schema = StructType.fromDDL("id bigint, name string, state string")
+    assert build_silver(spark, str(bronze), lake.silver, schema=schema) == 5
+    assert bag(read_partitioned(spark, lake.silver)) == bag(
+        [*[(1, "", "Ohio")] * 3, (None, None, "Unknown"), (1, None, "Unknown")]
+    )
+
+
+@pytest.mark.parametrize("line", ["null", "7", '[{"id":2}]', "{", ' {"id":', '\xa0{"id":2}'])
+def test_a_line_that_is_no_object_fails_the_load(spark, lake, tmp_path, line):
+    bronze, schema = tmp_path / "raw.json", StructType.fromDDL("id bigint, state string")
+    bronze.write_text(f'{{"id":1}}\n{line}', encoding="utf-8")
+    with pytest.raises(UnreadableJsonError):
+        build_silver(spark, str(bronze), lake.silver, schema=schema)
+
+
 def test_a_column_of_nulls_survives_landing_and_inference(spark, lake):
     rows = spark.createDataFrame([("Ohio", None)], "state string, fax string")
     publish_json_rows(rows, lake.bronze)

@@ -18,6 +18,8 @@ from maltlake.quality.queries import audit_sample_by_state, check_quality_rules
 from maltlake.reports.queries import gold_by_country, gold_type_shares, top_cities_per_state
 from maltlake.schemas.queries import infer_bronze_schema, validate_bronze_files
 from maltlake.session import settings
+from maltlake.sinks.tables import publish_json_rows
+from maltlake.sources.json_files import read_json
 from maltlake.sources.queries import page_overlap_audit, page_scan_outcomes, paged_addresses
 from maltlake.sources.scans import completed_records, scan_outcomes
 from maltlake.sources.tables import read_table
@@ -64,6 +66,15 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(spark, odd_tables):
     assert plan.count("from_json(StructField(members") == 1
 
 
+def test_reading_bronze_tries_a_plain_comparison_before_every_pattern(spark, lake):
+    rows = spark.createDataFrame([(1, "Oar", "Ohio")], "id bigint, name string, state string")
+    publish_json_rows(rows, lake.bronze)
+    plan = final_plan(read_json(spark, lake.bronze, schema=rows.schema))
+    guarded = re.findall(r"(?:StartsWith\([^()]*\) OR|Contains\([^()]*\)+ AND) RLIKE", plan)
+    assert len(guarded) == plan.count("RLIKE") > 0
+    assert plan.count("FileScan") == plan.count("from_json(StructField(id") == 1
+
+
 def test_totals_are_joined_back_to_a_hot_group_in_many_tasks(spark):
     rows = spark.range(40_000).withColumn("key", F.least("id", F.lit(100)))
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": False}):
