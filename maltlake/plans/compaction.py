@@ -15,6 +15,8 @@ from maltlake.sources.tables import read_partitioned
 MAX_FILE_ROWS = 500_000
 
 _MAX_BROADCAST_FILES = 200_000
+# Ending of the label under which a folder's files are counted.
+_FILES = "/maltlake:files"
 
 
 def compact(spark: SparkSession, path: str, key: str, max_rows: int = MAX_FILE_ROWS) -> DataFrame:
@@ -52,12 +54,27 @@ def compact(spark: SparkSession, path: str, key: str, max_rows: int = MAX_FILE_R
 
 
 def folder_stats(table: DataFrame, key: str) -> DataFrame:
-    """Give each folder of a stored table its ``row_count``, ``distinct_ids`` and ``files``."""
-    files = count_by(table.select(key, "_metadata.file_path").distinct(), [key], "files")
-    rows = table.groupBy(key).agg(
-        F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
+    """Give each folder of a stored table its ``row_count``, ``distinct_ids`` and ``files``.
+
+    One scan of whole folders gives all three. Each file's first row is counted again under a label
+    of its own, since a counter for files would take memory for every id. Files without rows and
+    the folder of null keys are left out.
+    """
+    name, key_type = F.col(key).cast("string"), table.select(key).schema[0].dataType
+    is_first = F.col("_metadata.row_index") == 0
+    labels = F.when(is_first, F.array(name, F.concat(name, F.lit(_FILES)))).otherwise(F.array(name))
+    labelled = table.where(name.isNotNull()).select(F.explode(labels).alias("_label"), "id")
+    counts = labelled.groupBy("_label").agg(
+        F.count("*").alias("_count"), F.count_distinct("id").alias("_ids")
+    )
+
+    folder = F.replace("_label", F.lit(_FILES)).cast(key_type).alias(key)
+    counts_files = F.col("_label").endswith(_FILES)
+    return counts.groupBy(folder).agg(
+        F.sum(F.when(~counts_files, F.col("_count"))).alias("row_count"),
+        F.sum(F.when(~counts_files, F.col("_ids"))).alias("distinct_ids"),
+        F.sum(F.when(counts_files, F.col("_count"))).alias("files"),
     )
-    return rows.join(files, key)
 
 
 def _plan_files(rows: DataFrame, key: str, max_rows: int) -> DataFrame:

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from maltlake.plans.compaction import compact, folder_stats
+from maltlake.session import settings
 from maltlake.sinks.writers import write_partitioned
 from maltlake.sources.tables import read_partitioned
-from tests.support import bag, data_files, failing_moves
+from tests.support import bag, data_files, failing_moves, final_plan
 
 SIZES = {"one": 1, "01": 9, "a=b é": 10, "just over": 11, "full files": 40, "hot": 333}
 LIMIT = 10
@@ -25,6 +29,13 @@ def fragmented(spark, lake) -> str:
     return lake.silver
 
 
+def write_ids(folder: Path, *files: list[int | None]) -> None:
+    folder.mkdir(parents=True)
+    for number, ids in enumerate(files):
+        rows = pa.table({"id": pa.array(ids, pa.int64())})
+        pq.write_table(rows, folder / f"part-{number}.parquet", row_group_size=100)
+
+
 def test_each_folder_gets_the_fewest_files_and_keeps_its_rows(spark, fragmented):
     columns = ("id", "tags_0", "tags_1", "state")
     rows = bag(read_partitioned(spark, fragmented).select(*columns))
@@ -52,3 +63,26 @@ def test_the_old_files_stay_if_compaction_fails(spark, fragmented):
     with failing_moves({4}), pytest.raises(OSError, match="refused"):
         compact(spark, fragmented, "state", LIMIT)
     assert data_files(fragmented) == before
+
+
+def test_folders_are_measured_in_one_scan_with_one_counter_per_id(spark, fragmented):
+    plan = final_plan(folder_stats(read_partitioned(spark, fragmented), "state"))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "functions=[partial_count(1)]" in plan
+
+
+def test_null_ids_count_as_rows_but_null_keys_and_empty_files_do_not_count(spark, lake):
+    write_ids(Path(lake.silver, "state=Ohio"), [1, 1, 2], [1], [None, 2], [])
+    write_ids(Path(lake.silver, "state=Ohio%2F"), [None, None])
+    write_ids(Path(lake.silver, "state=Utah"), [])
+    write_ids(Path(lake.silver, "state=__HIVE_DEFAULT_PARTITION__"), [3])
+    stats = folder_stats(read_partitioned(spark, lake.silver), "state")
+    assert bag(stats) == bag([("Ohio", 6, 2, 3), ("Ohio/", 2, 0, 1)])
+
+
+def test_a_file_read_by_several_tasks_counts_once_and_its_key_keeps_its_type(spark, lake):
+    write_ids(Path(lake.silver, "year=2025"), list(range(2_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = read_partitioned(spark, lake.silver, "id bigint, year int")
+        assert len(bag(table.select(F.spark_partition_id()))) > 1
+        assert bag(folder_stats(table, "year")) == bag([(2025, 2_000, 2_000, 1)])
